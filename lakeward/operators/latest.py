@@ -60,3 +60,20 @@ def merge_latest(spark: SparkSession, table: str, updates: DataFrame, keys: list
         combined = updates
     merged = latest_by_key(combined, keys, list(order), [c for c in combined.columns if c not in keys])
     return save_table(spark, merged.select(*combined.columns), table, purpose=purpose, comment=comment)
+
+
+def merge_in_portions(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], order: list[str],
+                      landed_at: str, purpose: str, comment: str | None = None) -> DataFrame:
+    """Rebuild ``table`` from nothing by merging ``updates`` in two portions:
+    rows landed up to the median landing time, then the rest.
+
+    The result equals merging everything at once; running it this way keeps
+    the incremental merge path exercised on every run.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    cutoff = updates.agg(F.percentile_approx(landed_at, 0.5)).collect()[0][0]
+    if cutoff is None:
+        return merge_latest(spark, table, updates, keys, order, purpose, comment)
+    merge_latest(spark, table, updates.where(F.col(landed_at) <= F.lit(cutoff)), keys, order, purpose, comment)
+    rest = updates.where(~(F.col(landed_at) <= F.lit(cutoff)) | F.col(landed_at).isNull())
+    return merge_latest(spark, table, rest, keys, order, purpose, comment)

@@ -60,3 +60,33 @@ def daily_action_counts(events: DataFrame) -> DataFrame:
     """Distinct events and users per UTC day and normalized action (batch form)."""
     return events.groupBy(utc_date("event_time").alias("day"), normalize_action("action").alias("action")).agg(
         F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+_FIRST_COPIES_SQL = """
+WITH f AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, source_file) AS rn
+             FROM activity_feed) WHERE rn = 1)"""
+
+ACTIVITY_LATE_ARRIVALS_SQL = _FIRST_COPIES_SQL + """
+SELECT event_id, user_id, event_time, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(event_time)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM f WHERE epoch_us(landed_at) - epoch_us(event_time) > 86400000000
+"""
+
+SESSION_SUMMARY_SQL = _FIRST_COPIES_SQL + """
+SELECT session_id, MAX(user_id) AS user_id, MIN(event_time) AS first_event_at, MAX(event_time) AS last_event_at,
+       CAST(floor((epoch_us(MAX(event_time)) - epoch_us(MIN(event_time))) / 1000000.0) AS BIGINT) AS duration_seconds,
+       CAST(COUNT(*) AS BIGINT) AS events, CAST(count_if(lower(trim(action)) = 'purchase') AS BIGINT) AS purchases
+FROM f GROUP BY session_id
+"""
+
+FIRST_COPIES_SQL = _FIRST_COPIES_SQL + "\nSELECT * FROM f"
+
+DAILY_ACTION_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, lower(trim(action)) AS action,
+       CAST(COUNT(DISTINCT event_id) AS BIGINT) AS events, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS users
+FROM activity_feed GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeward.functions.dates import epoch_seconds_text
-from lakeward.operators.latest import latest_by_key, merge_latest
+from lakeward.operators.latest import latest_by_key, merge_in_portions, merge_latest
 from lakeward.sources.tables import CUSTOMER_FEED, read_table
 
 CURRENT_COLUMNS = ["customer_id", "customer_name", "state", "city", "postcode", "street", "number", "unit",
@@ -40,7 +40,11 @@ def merge_customers(spark: SparkSession, feed: DataFrame, table: str = "customer
 
 
 def customers_current_upsert(spark: SparkSession, tables_dir: str, table: str = "customers_current") -> DataFrame:
-    return merge_customers(spark, _feed(spark, tables_dir), table).select(*CURRENT_COLUMNS)
+    """Build the current customers table by merging the feed in landing order."""
+    merged = merge_in_portions(spark, table, customer_updates(_feed(spark, tables_dir)), keys=["customer_id"],
+                               order=["valid_from_seconds", "updated_at", "source_file"], landed_at="updated_at",
+                               purpose="customers_current", comment="Current version of each customer")
+    return merged.select(*CURRENT_COLUMNS)
 
 
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +63,32 @@ def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("customer_id", F.timestamp_seconds("valid_from_s").alias("valid_from"),
                     F.timestamp_seconds("_next").alias("valid_until"), F.col("_next").isNull().alias("is_current"),
                     "customer_name", "state", "city"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+CUSTOMERS_CURRENT_UPSERT_SQL = """
+SELECT trim(customer_id) AS customer_id, customer_name, state, city, postcode, street, number, unit, ship_to_address,
+       valid_from, units_purchased, loyalty_segment, landed_at AS updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trim(customer_id)
+                                   ORDER BY TRY_CAST(trim(valid_from) AS BIGINT) DESC NULLS LAST,
+                                            landed_at DESC, source_file DESC, customer_name DESC NULLS LAST,
+                                            state DESC NULLS LAST, city DESC NULLS LAST, postcode DESC NULLS LAST,
+                                            street DESC NULLS LAST, number DESC NULLS LAST, unit DESC NULLS LAST,
+                                            ship_to_address DESC NULLS LAST, valid_from DESC NULLS LAST,
+                                            units_purchased DESC NULLS LAST, loyalty_segment DESC NULLS LAST) AS rn
+      FROM customer_feed)
+WHERE rn = 1
+"""
+
+CUSTOMER_VERSIONS_SQL = """
+WITH f AS (SELECT trim(customer_id) AS customer_id, TRY_CAST(trim(valid_from) AS BIGINT) AS vf, landed_at,
+                  source_file, customer_name, state, city FROM customer_feed),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, vf
+                                                  ORDER BY landed_at DESC, source_file DESC) AS rn
+                     FROM f WHERE vf IS NOT NULL) WHERE rn = 1)
+SELECT customer_id, to_timestamp(vf) AS valid_from, to_timestamp(lead(vf) OVER w) AS valid_until,
+       lead(vf) OVER w IS NULL AS is_current, customer_name, state, city
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY vf)
+"""

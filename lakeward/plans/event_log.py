@@ -89,3 +89,180 @@ def project_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_running_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.running_progress(_events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the same event log, used by the tests as an
+# independent statement of each report.  Pipeline 'markets_ingest' and table
+# 'raw_farmers_market' are the jobs' defaults.
+
+# A details text counts only when it is one complete JSON object.
+_DETAILS_OK = "CASE WHEN json_valid(details) THEN json_type(details) = 'OBJECT' ELSE false END"
+_EXPECTATIONS_JSON = "json_extract(details, '$.flow_progress.data_quality.expectations')"
+_EXPECTATIONS_TYPE = ("'[{\"name\":\"VARCHAR\",\"dataset\":\"VARCHAR\",\"passed_records\":\"BIGINT\","
+                      "\"failed_records\":\"BIGINT\"}]'")
+_STATUS = "json_extract_string(details, '$.flow_progress.status')"
+_ROWS = "TRY_CAST(json_extract_string(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT)"
+_DROPPED = "TRY_CAST(json_extract_string(details, '$.flow_progress.data_quality.dropped_records') AS BIGINT)"
+
+FLOW_PROGRESS_HISTORY_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (id) * FROM pipeline_events
+            WHERE origin.pipeline_name = 'markets_ingest' AND event_type = 'flow_progress'),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev)
+SELECT id, "timestamp", origin.flow_name AS flow_name,
+       CASE WHEN ok THEN {_ROWS} END AS num_output_rows,
+       CASE WHEN ok THEN {_STATUS} END AS status,
+       CASE WHEN ok THEN {_DROPPED} END AS dropped_records,
+       CASE WHEN ok THEN CAST({_EXPECTATIONS_JSON} AS VARCHAR) END AS expectations
+FROM p ORDER BY "timestamp" DESC, id DESC
+"""
+
+LATEST_UPDATE_SQL = """
+SELECT pe.origin.update_id AS id FROM pipeline_events pe
+WHERE pe.origin.pipeline_name = 'markets_ingest' AND pe.event_type = 'create_update'
+ORDER BY pe."timestamp" DESC, pe.id DESC LIMIT 1
+"""
+
+_LATEST_RUNNING = f"""
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM pipeline_events
+      WHERE origin.pipeline_name = 'markets_ingest' AND event_type = 'flow_progress'),
+r AS (SELECT * FROM p WHERE (CASE WHEN ok THEN {_STATUS} END) = 'RUNNING'
+      ORDER BY "timestamp" DESC, id DESC LIMIT 1)"""
+
+LATEST_RUNNING_PROGRESS_SQL = f"""
+WITH {_LATEST_RUNNING}
+SELECT id, "timestamp", origin.update_id AS update_id, origin.flow_name AS flow_name,
+       {_ROWS} AS num_output_rows, {_STATUS} AS status, {_DROPPED} AS dropped_records,
+       CAST({_EXPECTATIONS_JSON} AS VARCHAR) AS expectations
+FROM r
+"""
+
+LATEST_EXPECTATIONS_SQL = f"""
+WITH {_LATEST_RUNNING},
+x AS (SELECT id, unnest(from_json({_EXPECTATIONS_JSON}, {_EXPECTATIONS_TYPE})) AS e FROM r)
+SELECT id, e.name AS name, e.dataset AS dataset, e.passed_records AS passed_records,
+       e.failed_records AS failed_records
+FROM x
+"""
+
+EXPECTATION_HISTORY_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (id) * FROM pipeline_events),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev
+      WHERE event_type = 'flow_progress' AND origin.update_id IS NOT NULL),
+x AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS update_id,
+             unnest(from_json(CASE WHEN ok THEN {_EXPECTATIONS_JSON} END, {_EXPECTATIONS_TYPE})) AS e FROM p),
+t AS (SELECT pipeline_name, update_id, e.dataset AS dataset, e.name AS expectation,
+             CAST(SUM(e.passed_records) AS BIGINT) AS passing_records,
+             CAST(SUM(e.failed_records) AS BIGINT) AS failing_records
+      FROM x GROUP BY pipeline_name, update_id, e.dataset, e.name),
+s AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS update_id,
+             MIN("timestamp") AS update_started_at
+      FROM ev WHERE event_type = 'create_update' AND origin.update_id IS NOT NULL
+      GROUP BY origin.pipeline_name, origin.update_id)
+SELECT t.pipeline_name, t.update_id, t.dataset, t.expectation, t.passing_records, t.failing_records,
+       CASE WHEN t.passing_records + t.failing_records <> 0
+            THEN t.failing_records::DOUBLE / (t.passing_records + t.failing_records) END AS fail_rate,
+       s.update_started_at
+FROM t LEFT JOIN s ON s.pipeline_name IS NOT DISTINCT FROM t.pipeline_name AND s.update_id = t.update_id
+"""
+
+UPDATE_OUTCOMES_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (id) * FROM pipeline_events WHERE origin.update_id IS NOT NULL),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev),
+f AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS update_id, origin.flow_name AS flow_name,
+             id, "timestamp", event_type,
+             CASE WHEN ok THEN {_STATUS} END AS status,
+             CASE WHEN ok THEN {_ROWS} END AS num_output_rows,
+             CASE WHEN ok THEN json_extract_string(details, '$.update_progress.state') END AS state
+      FROM p),
+fin AS (SELECT pipeline_name, update_id, "timestamp" AS ended_at, state AS final_state,
+               row_number() OVER (PARTITION BY pipeline_name, update_id ORDER BY "timestamp" DESC, id DESC) AS rn
+        FROM f WHERE event_type = 'update_progress' AND state IN ('COMPLETED', 'FAILED')),
+a AS (SELECT pipeline_name, update_id,
+             MIN(CASE WHEN event_type = 'create_update' THEN "timestamp" END) AS started_at,
+             CAST(count_if(event_type = 'flow_progress' AND status = 'RUNNING') AS BIGINT) AS batches,
+             CAST(COALESCE(SUM(CASE WHEN event_type = 'flow_progress' AND status = 'RUNNING'
+                                    THEN num_output_rows END), 0) AS BIGINT) AS output_rows,
+             CAST(COUNT(DISTINCT CASE WHEN event_type = 'flow_progress' AND status = 'FAILED'
+                                      THEN flow_name END) AS BIGINT) AS failed_flows
+      FROM f GROUP BY pipeline_name, update_id)
+SELECT a.pipeline_name, a.update_id, a.started_at, fin.ended_at, fin.final_state, a.batches, a.output_rows,
+       a.failed_flows
+FROM a LEFT JOIN fin ON fin.pipeline_name IS NOT DISTINCT FROM a.pipeline_name AND fin.update_id = a.update_id
+                    AND fin.rn = 1
+"""
+
+MALFORMED_EVENT_DETAILS_SQL = f"""
+SELECT DISTINCT ON (id) id, "timestamp", event_type, origin.pipeline_name AS pipeline_name, details
+FROM pipeline_events WHERE NOT COALESCE({_DETAILS_OK}, false)
+"""
+
+DEDUPE_EVENT_LOG_SQL = "SELECT DISTINCT * FROM pipeline_events"
+
+RULE_FAILURE_DAILY_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (id) * FROM pipeline_events WHERE event_type = 'flow_progress'),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev),
+r AS (SELECT * FROM p WHERE (CASE WHEN ok THEN {_STATUS} END) = 'RUNNING'),
+x AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+             unnest(from_json({_EXPECTATIONS_JSON}, {_EXPECTATIONS_TYPE})) AS e FROM r),
+t AS (SELECT day, e.dataset AS dataset, e.name AS expectation,
+             CAST(SUM(e.passed_records) AS BIGINT) AS passing_records,
+             CAST(SUM(e.failed_records) AS BIGINT) AS failing_records
+      FROM x GROUP BY day, e.dataset, e.name)
+SELECT *, CASE WHEN passing_records + failing_records <> 0
+               THEN failing_records::DOUBLE / (passing_records + failing_records) END AS fail_rate
+FROM t
+"""
+
+LATEST_UPDATE_SUMMARY_SQL = f"""
+WITH c AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS latest_update_id,
+                  "timestamp" AS started_at,
+                  row_number() OVER (PARTITION BY origin.pipeline_name ORDER BY "timestamp" DESC, id DESC) AS rn
+           FROM pipeline_events WHERE event_type = 'create_update'),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM pipeline_events WHERE event_type = 'update_progress'),
+s AS (SELECT *, CASE WHEN ok THEN json_extract_string(details, '$.update_progress.state') END AS state FROM p),
+f AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS update_id, state AS final_state,
+             row_number() OVER (PARTITION BY origin.pipeline_name, origin.update_id
+                                ORDER BY "timestamp" DESC, id DESC) AS rn
+      FROM s WHERE state IN ('COMPLETED', 'FAILED'))
+SELECT c.pipeline_name, c.latest_update_id, c.started_at, f.final_state
+FROM c LEFT JOIN f ON f.pipeline_name IS NOT DISTINCT FROM c.pipeline_name
+                  AND f.update_id = c.latest_update_id AND f.rn = 1
+WHERE c.rn = 1
+"""
+
+EXPECTATION_TOTALS_SQL = f"""
+WITH lu AS (SELECT pe.origin.update_id AS latest_id FROM pipeline_events pe
+            WHERE pe.origin.pipeline_name = 'markets_ingest' AND pe.event_type = 'create_update'
+            ORDER BY pe."timestamp" DESC, pe.id DESC LIMIT 1),
+ev AS (SELECT DISTINCT ON (e.id) e.* FROM pipeline_events e JOIN lu ON e.origin.update_id = lu.latest_id
+       WHERE e.origin.pipeline_name = 'markets_ingest' AND e.event_type = 'flow_progress'),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev),
+x AS (SELECT unnest(from_json(CASE WHEN ok THEN {_EXPECTATIONS_JSON} END, {_EXPECTATIONS_TYPE})) AS e FROM p)
+SELECT e.dataset AS dataset, e.name AS expectation, CAST(SUM(e.passed_records) AS BIGINT) AS passing_records,
+       CAST(SUM(e.failed_records) AS BIGINT) AS failing_records
+FROM x GROUP BY e.dataset, e.name
+"""
+
+EVENT_LOG_SCAN_SQL = """
+SELECT * FROM pipeline_events
+WHERE origin.pipeline_id IN (SELECT origin.pipeline_id FROM pipeline_events
+                             WHERE origin.flow_name = 'raw_farmers_market')
+"""
+
+FILTER_RUNNING_PROGRESS_SQL = f"""
+WITH p AS (SELECT *, {_DETAILS_OK} AS ok FROM pipeline_events WHERE event_type = 'flow_progress')
+SELECT id, "timestamp", event_type, level, message, origin, details, error
+FROM p WHERE (CASE WHEN ok THEN {_STATUS} END) = 'RUNNING'
+"""
+
+PROJECT_EVENT_FIELDS_SQL = f"""
+WITH p AS (SELECT *, {_DETAILS_OK} AS ok FROM pipeline_events)
+SELECT id, "timestamp", event_type, origin.pipeline_name AS pipeline_name, origin.update_id AS update_id,
+       origin.flow_name AS flow_name,
+       CASE WHEN ok THEN {_ROWS} END AS num_output_rows,
+       CASE WHEN ok THEN {_STATUS} END AS status,
+       CASE WHEN ok THEN {_DROPPED} END AS dropped_records,
+       CASE WHEN ok THEN CAST({_EXPECTATIONS_JSON} AS VARCHAR) END AS expectations
+FROM p
+"""

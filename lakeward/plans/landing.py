@@ -81,3 +81,18 @@ def drift_by_file(df: DataFrame, table_name: str) -> DataFrame:
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [drift_by_file(read_table(spark, tables_dir, t), t) for t in DRIFT_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+LANDING_FILE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, source_file, CAST(COUNT(*) AS BIGINT) AS rows, MIN(landed_at) AS first_landed_at, "
+    f"MAX(landed_at) AS last_landed_at FROM {t} GROUP BY source_file"
+    for t in LANDED_TABLES)
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT COUNT(*) FROM {t}) AS BIGINT) AS rows, "
+    f"CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
+    f"CAST((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS duplicate_rows"
+    for t in DUPLICATE_REPORT_TABLES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import parse_us_date
 from lakeward.functions.text import sanitize_identifier as identifier_of
 from lakeward.functions.text import strip_symbol as without_symbol
-from lakeward.operators.latest import merge_latest
+from lakeward.operators.latest import merge_in_portions
 from lakeward.operators.sample import sample_capped
 from lakeward.sources.tables import MARKET_ROWS, read_table
 
@@ -55,8 +55,9 @@ def market_directory_current(spark: SparkSession, tables_dir: str, table: str =
     rows = _markets(spark, tables_dir)
     updates = rows.select("FMID", "MarketName", without_symbol("Website").alias("Website"), "city", "State",
                           "updateTime", F.col("landed_at").alias("updated_at"), "source_file")
-    merged = merge_latest(spark, table, updates, keys=["FMID"], order=["updated_at", "source_file"],
-                          purpose="market_directory", comment="Latest landed version of each market")
+    merged = merge_in_portions(spark, table, updates, keys=["FMID"], order=["updated_at", "source_file"],
+                               landed_at="updated_at", purpose="market_directory",
+                               comment="Latest landed version of each market")
     return merged.select("FMID", "MarketName", "Website", "city", "State", "updateTime", "updated_at")
 
 
@@ -64,3 +65,36 @@ def sample_capped_markets(spark: SparkSession, tables_dir: str, fraction: float
                           seed: int = 7) -> DataFrame:
     """A seeded Bernoulli sample of market rows, at most ``cap`` of them."""
     return sample_capped(_markets(spark, tables_dir), fraction, cap, seed)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+STRIP_SYMBOL_SQL = "SELECT FMID, source_file, replace(Website, '@', '') AS Website FROM market_rows"
+
+SANITIZE_IDENTIFIER_SQL = """
+SELECT FMID, MarketName, regexp_replace(MarketName, '[^a-zA-Z0-9]', '_', 'g') AS identifier FROM market_rows
+"""
+
+PARSE_UPDATE_DATE_SQL = """
+SELECT FMID, updateTime, CAST(try_strptime(updateTime, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS update_date
+FROM market_rows
+"""
+
+MARKET_DUPLICATE_VERSIONS_SQL = """
+SELECT FMID, CAST(COUNT(*) AS BIGINT) AS copies,
+       CAST(COUNT(DISTINCT (FMID, MarketName, Website, Facebook, Twitter, Youtube, OtherMedia, street, city, County,
+                            State, zip, x, y, Location, Organic, Credit, updateTime, added_col)) AS BIGINT) AS versions,
+       MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at
+FROM market_rows GROUP BY FMID HAVING COUNT(*) > 1
+"""
+
+MARKET_DIRECTORY_CURRENT_SQL = """
+SELECT FMID, MarketName, replace(Website, '@', '') AS Website, city, State, updateTime, landed_at AS updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY FMID
+                                   ORDER BY landed_at DESC, source_file DESC, MarketName DESC NULLS LAST,
+                                            replace(Website, '@', '') DESC NULLS LAST, city DESC NULLS LAST,
+                                            State DESC NULLS LAST, updateTime DESC NULLS LAST) AS rn
+      FROM market_rows)
+WHERE rn = 1
+"""

@@ -96,3 +96,47 @@ def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str, r
     customer = F.regexp_replace(F.trim("CustomerID"), r"\.0$", "")
     return (lines.groupBy(normalize_label("Country").alias("country"))
             .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct(customer, rsd).alias("customers")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+_SILVER_SQL = r"""
+WITH d AS (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+                  MIN(landed_at) AS first_landed_at
+           FROM invoice_lines
+           GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country),
+s AS (SELECT trim(InvoiceNo) AS invoice_no, starts_with(trim(InvoiceNo), 'C') AS is_cancellation,
+             upper(trim(replace(StockCode, '@', ''))) AS stock_code, trim(Description) AS description,
+             TRY_CAST(trim(Quantity) AS INTEGER) AS quantity, TRY_CAST(trim(UnitPrice) AS DECIMAL(12,2)) AS unit_price,
+             try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS invoice_ts,
+             TRY_CAST(regexp_replace(trim(CustomerID), '\.0$', '') AS BIGINT) AS customer_id,
+             upper(trim(Country)) AS country, first_landed_at
+      FROM d),
+silver AS (SELECT invoice_no, is_cancellation, stock_code, description, quantity, unit_price, invoice_ts,
+                  customer_id, country, TRY_CAST(quantity * unit_price AS DECIMAL(18,2)) AS amount, first_landed_at
+           FROM s)"""
+
+RETAIL_SILVER_TYPED_SQL = _SILVER_SQL + "\nSELECT * FROM silver"
+
+RETAIL_REVENUE_BY_COUNTRY_MONTH_SQL = _SILVER_SQL + """
+SELECT country, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(DISTINCT invoice_no) AS BIGINT) AS invoices, CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM silver WHERE invoice_ts IS NOT NULL GROUP BY country, CAST(date_trunc('month', invoice_ts) AS DATE)
+"""
+
+RETAIL_CUSTOMER_TOTALS_SQL = _SILVER_SQL + """
+SELECT customer_id, CAST(COUNT(DISTINCT invoice_no) AS BIGINT) AS invoices,
+       CAST(COUNT(DISTINCT CASE WHEN is_cancellation THEN invoice_no END) AS BIGINT) AS cancelled_invoices,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(20,2)) AS revenue,
+       MIN(invoice_ts) AS first_invoice_at, MAX(invoice_ts) AS last_invoice_at
+FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+TOP_STOCK_CODES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, stock_code) AS INTEGER) AS rank, stock_code, lines
+FROM (SELECT upper(trim(replace(StockCode, '@', ''))) AS stock_code, CAST(COUNT(*) AS BIGINT) AS lines
+      FROM invoice_lines WHERE StockCode IS NOT NULL GROUP BY 1)
+ORDER BY lines DESC, stock_code LIMIT 20
+"""

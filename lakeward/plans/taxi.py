@@ -78,3 +78,31 @@ def profile_taxi_columns(spark: SparkSession, tables_dir: str, exact: bool = Fal
 def profile_invoice_columns(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame:
     """Profile of every raw invoice line column, values taken as they are."""
     return profile_columns(read_table(spark, tables_dir, INVOICE_LINES), exact=exact)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+
+_PICKUP = "try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')"
+_DROPOFF = "try_strptime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S')"
+
+TAXI_DAILY_ZONE_STATS_SQL = f"""
+SELECT CAST({_PICKUP} AS DATE) AS day, PULocationID, CAST(COUNT(*) AS BIGINT) AS trips,
+       CAST(SUM(passenger_count) AS BIGINT) AS passengers, SUM(fare_amount) AS fare_total,
+       AVG(trip_distance) AS distance_mean, SUM(tip_amount) AS tip_total
+FROM taxi_trips WHERE {_PICKUP} IS NOT NULL GROUP BY CAST({_PICKUP} AS DATE), PULocationID
+"""
+
+_PARTS = " + ".join(f"COALESCE({c}, 0)" for c in TOTAL_PARTS)
+
+TAXI_TRIP_ANOMALIES_SQL = f"""
+WITH t AS (SELECT PULocationID,
+                  COALESCE(fare_amount < 0 OR total_amount < 0, false) AS negative_amount,
+                  COALESCE(trip_distance < 0, false) AS negative_distance,
+                  COALESCE({_DROPOFF} < {_PICKUP}, false) AS reversed_times,
+                  COALESCE(round(COALESCE(total_amount, 0) - ({_PARTS}), 2) <> 0, false) AS total_mismatch
+           FROM taxi_trips)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS check_name, PULocationID, CAST(count_if({c}) AS BIGINT) AS rows FROM t "
+    f"GROUP BY PULocationID HAVING count_if({c}) > 0"
+    for c in ("negative_amount", "negative_distance", "reversed_times", "total_mismatch"))
