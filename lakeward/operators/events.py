@@ -28,9 +28,17 @@ def of_pipeline(events: DataFrame, pipeline: str | None) -> DataFrame:
     return events.where(F.col("origin.pipeline_name") == pipeline)
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
-    """Each event once: rows with the same id are copies of one event."""
-    return events.dropDuplicates(["id"])
+def dedupe_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each event once.
+
+    Rows with the same id are copies of one event, so de-duplicating whole
+    rows is exact.  Projecting the needed ``columns`` first keeps the shuffle
+    narrow, and a row-level ``distinct`` is a hash aggregate, where keeping
+    one row per id would need a sort-based one.
+    """
+    if columns is not None:
+        events = events.select(*columns)
+    return events.distinct()
 
 
 def event_log_scan(events: DataFrame, table: str) -> DataFrame:
@@ -58,7 +66,8 @@ def running_progress(events: DataFrame) -> DataFrame:
 
 def flow_progress_history(events: DataFrame, pipeline: str) -> DataFrame:
     """A pipeline's flow progress events, each once, newest first."""
-    progress = dedupe_events(of_pipeline(events, pipeline).where(F.col("event_type") == FLOW_PROGRESS))
+    progress = dedupe_events(of_pipeline(events, pipeline).where(F.col("event_type") == FLOW_PROGRESS),
+                             ["id", "timestamp", "origin", "details"])
     return (with_details(progress)
             .select("id", "timestamp", F.col("origin.flow_name").alias("flow_name"),
                     "num_output_rows", "status", "dropped_records", "expectations")
@@ -104,7 +113,7 @@ def expectation_totals(events: DataFrame, pipeline: str) -> DataFrame:
     latest = latest_update(events, pipeline)
     progress = of_pipeline(events, pipeline).where(F.col("event_type") == FLOW_PROGRESS)
     progress = progress.join(F.broadcast(latest), progress["origin.update_id"] == latest["id"], "left_semi")
-    rows = _expectation_rows(with_details(dedupe_events(progress)))
+    rows = _expectation_rows(with_details(dedupe_events(progress, ["id", "details"])))
     return (rows.groupBy("dataset", F.col("name").alias("expectation"))
             .agg(F.sum("passed_records").cast("bigint").alias("passing_records"),
                  F.sum("failed_records").cast("bigint").alias("failing_records")))
@@ -118,7 +127,8 @@ def _fail_rate(passed: str, failed: str) -> F.Column:
 def expectation_history(events: DataFrame) -> DataFrame:
     """Totals per pipeline, update, dataset and rule over the whole log, with the
     update's start time from its ``create_update`` event."""
-    events = dedupe_events(events.where(F.col("event_type").isin(FLOW_PROGRESS, CREATE_UPDATE)))
+    events = dedupe_events(events.where(F.col("event_type").isin(FLOW_PROGRESS, CREATE_UPDATE)),
+                           ["id", "timestamp", "event_type", "origin", "details"])
     keyed = events.select("*", F.col("origin.pipeline_name").alias("pipeline_name"),
                           F.col("origin.update_id").alias("update_id")).where(F.col("update_id").isNotNull())
     progress = with_details(keyed.where(F.col("event_type") == FLOW_PROGRESS))
@@ -137,7 +147,8 @@ def expectation_history(events: DataFrame) -> DataFrame:
 
 def rule_failure_daily(events: DataFrame) -> DataFrame:
     """Daily pass and fail totals per dataset and rule from RUNNING progress events."""
-    progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS)))
+    progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS),
+                                          ["id", "timestamp", "details"]))
     rows = _expectation_rows(progress.where(F.col("status") == RUNNING))
     return (rows.groupBy(utc_date("timestamp").alias("day"), "dataset", F.col("name").alias("expectation"))
             .agg(F.sum("passed_records").cast("bigint").alias("passing_records"),
@@ -171,7 +182,8 @@ def latest_update_summary(events: DataFrame) -> DataFrame:
 
 def update_outcomes(events: DataFrame) -> DataFrame:
     """One summary row per pipeline update: start, end, final state, batches, rows written."""
-    events = dedupe_events(events.where(F.col("origin.update_id").isNotNull()))
+    events = dedupe_events(events.where(F.col("origin.update_id").isNotNull()),
+                           ["id", "timestamp", "event_type", "origin", "details"])
     parsed = with_details(events).select(
         F.col("origin.pipeline_name").alias("pipeline_name"), F.col("origin.update_id").alias("update_id"),
         F.col("origin.flow_name").alias("flow_name"), "id", "timestamp", "event_type", "status",
@@ -198,7 +210,8 @@ def flow_volume_outliers(events: DataFrame, threshold: float = 3.0) -> DataFrame
     Statistics come from one aggregate per flow, joined back on the flow key;
     no window holds a whole flow in one task.
     """
-    progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS)))
+    progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS),
+                                          ["id", "timestamp", "origin", "details"]))
     batches = progress.where((F.col("status") == RUNNING) & F.col("num_output_rows").isNotNull()).select(
         "id", F.col("origin.pipeline_name").alias("pipeline_name"), F.col("origin.flow_name").alias("flow_name"),
         F.col("origin.update_id").alias("update_id"), "timestamp", "num_output_rows")
@@ -215,6 +228,6 @@ def flow_volume_outliers(events: DataFrame, threshold: float = 3.0) -> DataFrame
 
 def malformed_event_details(events: DataFrame) -> DataFrame:
     """Events whose ``details`` is not one complete JSON object (NULL counts), each once."""
-    parsed = with_details(dedupe_events(events))
+    parsed = with_details(dedupe_events(events, ["id", "timestamp", "event_type", "origin", "details"]))
     return parsed.where(~F.col("details_valid")).select(
         "id", "timestamp", "event_type", F.col("origin.pipeline_name").alias("pipeline_name"), "details")

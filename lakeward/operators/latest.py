@@ -11,10 +11,12 @@ same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.sinks.tables import save_table
+from lakeward.session import new_run_folder
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str],
@@ -44,22 +46,56 @@ def earliest_by_key(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def merge_latest(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
-                 order: list[str], purpose: str, comment: str | None = None) -> DataFrame:
+                 order: list[str], purpose: str, comment: str | None = None,
+                 buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` into catalog table ``table``, keeping the newest row per key.
 
     ``order`` names columns present in both the table and the updates; a row
     replaces the stored one only when it is greater on them, so a late-landing
-    older version never overwrites a newer one.  The merged table is written
-    to a new folder (the previous version stays readable until the name
-    moves) and returned.
+    older version never overwrites a newer one.
+
+    The table is stored bucketed by the key.  A merge first reduces the
+    updates to one winner per key, then full-outer-joins the stored table
+    with them: the stored side is already partitioned by the key, so only the
+    (small) update side is shuffled, and the result is written back bucketed
+    without another exchange.  The new version is written beside the old one
+    and the name then moves to it.
     """
+    payload = [c for c in updates.columns if c not in keys]
+    winners = latest_by_key(updates, keys, list(order), payload).select(*updates.columns)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.catalog.tableExists(table):
         current = spark.table(table)
-        combined = current.unionByName(updates.select(*current.columns))
+        joined = current.alias("c").join(winners.alias("u"), on=keys, how="full_outer")
+        take = _update_wins(keys, list(order) + [c for c in payload if c not in order])
+        merged = joined.select(*keys, *[F.when(take, F.col(f"u.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+                                        for c in payload])
     else:
-        combined = updates
-    merged = latest_by_key(combined, keys, list(order), [c for c in combined.columns if c not in keys])
-    return save_table(spark, merged.select(*combined.columns), table, purpose=purpose, comment=comment)
+        merged = winners
+    return _save_bucketed(spark, merged.select(*updates.columns), table, keys, buckets, purpose, comment)
+
+
+def _update_wins(keys: list[str], order: list[str]) -> Column:
+    """In a full outer join of stored rows ``c`` with update winners ``u``:
+    take the update when there is no stored row or the update orders higher
+    (on ``order``, then on the remaining columns, as :func:`latest_by_key`)."""
+    stored_missing = F.coalesce(*[F.col(f"c.{k}").isNull() for k in keys])
+    update_present = F.coalesce(*[F.col(f"u.{k}").isNotNull() for k in keys])
+    newer = F.struct(*[F.col(f"u.{o}") for o in order]) > F.struct(*[F.col(f"c.{o}") for o in order])
+    return update_present & (stored_missing | F.coalesce(newer, F.lit(False)))
+
+
+def _save_bucketed(spark: SparkSession, df: DataFrame, table: str, keys: list[str], buckets: int,
+                   purpose: str, comment: str | None) -> DataFrame:
+    staged = f"{table}_next_{uuid.uuid4().hex[:8]}"
+    location = new_run_folder(spark, purpose)
+    (df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", location).saveAsTable(staged))
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    if comment:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{comment.replace(chr(39), chr(92) + chr(39))}')")
+    return spark.table(table)
 
 
 def merge_in_portions(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], order: list[str],
