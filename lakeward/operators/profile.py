@@ -1,9 +1,13 @@
-"""Column profiles: one summary row per column, from one aggregate pass.
+"""Column profiles: one summary row per column, from one pass over the table.
 
-All statistics of all columns are computed by a single ``agg`` (partial on each
-partition, merged after one small shuffle) and turned into rows with
-``inline``; nothing is collected.  Distinct counts are HyperLogLog++ sketches
-by default and exact on request.
+Each row is unpivoted into one entry per column (column index, the value as a
+double when numeric, as text when a string, and as text for distinct
+counting), and a single aggregate grouped by the column index computes every
+statistic.  Grouping by column keeps each HyperLogLog++ sketch in its own
+small buffer and lets partial aggregation reduce every partition to one row
+per column before the shuffle, so the exchange is tiny whatever the table
+size.  Distinct counts are approximate by default and exact on request (the
+exact form shuffles the distinct (column, value) pairs).
 """
 
 from __future__ import annotations
@@ -18,8 +22,23 @@ PROFILE_COLUMNS = ["column_name", "data_type", "rows", "nulls", "null_fraction",
                    "max_num", "mean", "stddev", "min_text", "max_text", "min_length", "max_length"]
 
 
-def _null(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)
+def _entry(index: int, field: T.StructField) -> Column:
+    c = F.col(f"`{field.name}`")
+    numeric = isinstance(field.dataType, NUMERIC_TYPES)
+    text = isinstance(field.dataType, T.StringType)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        # -0.0 and 0.0 are one value, as in grouping
+        key = F.when(c == 0, F.lit("0.0")).otherwise(c.cast("string"))
+    elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        key = F.to_json(c)
+    else:
+        key = c.cast("string")
+    return F.struct(
+        F.lit(index).alias("i"),
+        key.alias("k"),
+        (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
+        (c if text else F.lit(None).cast("string")).alias("txt"),
+    )
 
 
 def profile_columns(df: DataFrame, exact: bool = False, rsd: float = 0.02) -> DataFrame:
@@ -30,38 +49,29 @@ def profile_columns(df: DataFrame, exact: bool = False, rsd: float = 0.02) -> Da
     text the least and greatest value (code-point order) and the shortest and
     longest length in characters.  Statistics that do not apply are NULL.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count(c).alias(f"_nn{i}"))
-        distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
-        aggs.append(distinct.alias(f"_d{i}"))
-        if isinstance(field.dataType, NUMERIC_TYPES):
-            aggs += [F.min(c).cast("double").alias(f"_min{i}"), F.max(c).cast("double").alias(f"_max{i}"),
-                     F.avg(c).cast("double").alias(f"_avg{i}"), F.stddev_samp(c).cast("double").alias(f"_sd{i}")]
-        elif isinstance(field.dataType, T.StringType):
-            aggs += [F.min(c).alias(f"_mint{i}"), F.max(c).alias(f"_maxt{i}"),
-                     F.min(F.char_length(c)).alias(f"_minl{i}"), F.max(F.char_length(c)).alias(f"_maxl{i}")]
-    summary = df.agg(*aggs)
-    entries = []
-    for i, field in enumerate(df.schema.fields):
-        numeric = isinstance(field.dataType, NUMERIC_TYPES)
-        text = isinstance(field.dataType, T.StringType)
-        nulls = F.col("_rows") - F.col(f"_nn{i}")
-        entries.append(F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            nulls.alias("nulls"),
-            F.when(F.col("_rows") > 0, nulls.cast("double") / F.col("_rows").cast("double")).alias("null_fraction"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-            (F.col(f"_min{i}") if numeric else _null("double")).alias("min_num"),
-            (F.col(f"_max{i}") if numeric else _null("double")).alias("max_num"),
-            (F.col(f"_avg{i}") if numeric else _null("double")).alias("mean"),
-            (F.col(f"_sd{i}") if numeric else _null("double")).alias("stddev"),
-            (F.col(f"_mint{i}") if text else _null("string")).alias("min_text"),
-            (F.col(f"_maxt{i}") if text else _null("string")).alias("max_text"),
-            (F.col(f"_minl{i}").cast("int") if text else _null("int")).alias("min_length"),
-            (F.col(f"_maxl{i}").cast("int") if text else _null("int")).alias("max_length"),
-        ))
-    return summary.select(F.inline(F.array(*entries))).select(*PROFILE_COLUMNS)
+    fields = df.schema.fields
+    if not fields:
+        return df.sparkSession.createDataFrame([], "column_name string").select(
+            *[F.lit(None).alias(c) for c in PROFILE_COLUMNS]).limit(0)
+    entries = df.select(F.inline(F.array(*[_entry(i, f) for i, f in enumerate(fields)])), F.lit(1).alias("w"))
+    # One empty entry per column, so an empty table still gets a row per column.
+    seeds = df.sparkSession.range(len(fields)).select(
+        F.col("id").cast("int").alias("i"), F.lit(None).cast("string").alias("k"),
+        F.lit(None).cast("double").alias("num"), F.lit(None).cast("string").alias("txt"), F.lit(0).alias("w"))
+    distinct = F.count_distinct("k") if exact else F.approx_count_distinct("k", rsd)
+    stats = entries.unionByName(seeds).groupBy("i").agg(
+        F.sum("w").cast("bigint").alias("rows"), F.count("k").alias("_non_null"), distinct.alias("distinct_count"),
+        F.min("num").alias("min_num"), F.max("num").alias("max_num"), F.avg("num").alias("mean"),
+        F.stddev_samp("num").alias("stddev"), F.min("txt").alias("min_text"), F.max("txt").alias("max_text"),
+        F.min(F.char_length("txt")).cast("int").alias("min_length"),
+        F.max(F.char_length("txt")).cast("int").alias("max_length"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    nulls = F.col("rows") - F.col("_non_null")
+    return stats.select(
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        F.element_at(types, F.col("i") + 1).alias("data_type"),
+        "rows", nulls.alias("nulls"),
+        F.when(F.col("rows") > 0, nulls.cast("double") / F.col("rows").cast("double")).alias("null_fraction"),
+        F.col("distinct_count").cast("bigint").alias("distinct_count"),
+        "min_num", "max_num", "mean", "stddev", "min_text", "max_text", "min_length", "max_length")
