@@ -72,6 +72,18 @@ def test_rescue_ingestion_rules_events_and_reruns(spark, tmp_path):
     assert [(r["p"], r["f"]) for r in second_totals] == [(1, 1)]
 
 
+def test_column_spelling_differs_only_in_case_within_one_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    _land(spark, [("a.org", "OH")], STRINGS, landing)
+    lower = T.StructType([T.StructField("website", T.StringType()), T.StructField("State", T.StringType())])
+    _land(spark, [("b@", "NY")], lower, landing)
+    ing = ingest.Ingestion(str(landing), "parquet", _name(), str(tmp_path / "state"), "p_case", schema=STRINGS,
+                           rules=CHECK)
+    assert ingest.run(spark, ing).batches == 1
+    rows = {(r["Website"], r["_rescued"]) for r in ingest.table_rows(spark, ing).collect()}
+    assert rows == {("a.org", None), ("b@", None)}
+
+
 def test_a_restart_in_a_new_table_registration_reads_only_new_files(spark, tmp_path):
     landing = tmp_path / "landing"
     _land(spark, [("a", "OH")], STRINGS, landing)
@@ -196,3 +208,29 @@ def test_merge_is_order_independent(spark):
         one = merge_latest(spark, name_one, spark.createDataFrame([row], schema), ["k"], ["at", "f"], "merge_one")
     assert sorted(all_at_once.collect()) == sorted(one.collect())
     assert sorted((r["k"], r["v"]) for r in one.collect()) == [(1, "new"), (2, "y")]
+
+
+def test_a_failure_after_the_data_write_is_recovered_without_duplicates(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    _land(spark, [("a.org", "OH"), ("b", "NY")], STRINGS, landing)
+    ing = ingest.Ingestion(str(landing), "parquet", _name(), str(tmp_path / "state"), "p_crash", schema=STRINGS,
+                           rules=CHECK)
+    real_append = ingest.append_events
+    calls = {"progress": 0}
+
+    def flaky(spark_, path, events):
+        if any(e["event_type"] == "flow_progress" and "RUNNING" in e["details"] for e in events):
+            calls["progress"] += 1
+            if calls["progress"] == 1:
+                raise RuntimeError("simulated loss right after the batch was published")
+        return real_append(spark_, path, events)
+
+    monkeypatch.setattr(ingest, "append_events", flaky)
+    with pytest.raises(Exception):
+        ingest.run(spark, ing)
+    monkeypatch.setattr(ingest, "append_events", real_append)
+    ingest.run(spark, ing)
+    assert ingest.table_rows(spark, ing).count() == 2
+    running = (read_events(spark, ing.log_path).where("event_type = 'flow_progress'")
+               .where(F.get_json_object("details", "$.flow_progress.status") == "RUNNING"))
+    assert running.select("id").distinct().count() == 1
