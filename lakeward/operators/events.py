@@ -104,15 +104,20 @@ def _expectation_rows(progress: DataFrame) -> DataFrame:
     return progress.select("*", F.inline("expectation_items"))
 
 
-def expectation_totals(events: DataFrame, pipeline: str) -> DataFrame:
-    """Passed and failed totals per dataset and rule over the latest update.
+def events_of_latest_update(events: DataFrame, pipeline: str) -> DataFrame:
+    """The pipeline's flow progress events that belong to its latest update.
 
     The latest update is one row (a top-1), so joining to it is a broadcast
     of a proven single row.
     """
     latest = latest_update(events, pipeline)
     progress = of_pipeline(events, pipeline).where(F.col("event_type") == FLOW_PROGRESS)
-    progress = progress.join(F.broadcast(latest), progress["origin.update_id"] == latest["id"], "left_semi")
+    return progress.join(F.broadcast(latest), progress["origin.update_id"] == latest["id"], "left_semi")
+
+
+def expectation_totals(events: DataFrame, pipeline: str) -> DataFrame:
+    """Passed and failed totals per dataset and rule over the latest update."""
+    progress = events_of_latest_update(events, pipeline)
     rows = _expectation_rows(with_details(dedupe_events(progress, ["id", "details"])))
     return (rows.groupBy("dataset", F.col("name").alias("expectation"))
             .agg(F.sum("passed_records").cast("bigint").alias("passing_records"),

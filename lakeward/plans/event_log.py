@@ -36,6 +36,11 @@ def latest_expectations(spark: SparkSession, tables_dir: str, pipeline: str = DE
     return ops.latest_expectations(_events(spark, tables_dir), pipeline)
 
 
+def events_of_latest_update(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """The pipeline's flow progress events of its latest update, columns unchanged."""
+    return ops.events_of_latest_update(_events(spark, tables_dir), pipeline)
+
+
 def expectation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.expectation_history(_events(spark, tables_dir))
 
@@ -244,6 +249,14 @@ SELECT e.dataset AS dataset, e.name AS expectation, CAST(SUM(e.passed_records) A
 FROM x GROUP BY e.dataset, e.name
 """
 
+EVENTS_OF_LATEST_UPDATE_SQL = """
+WITH lu AS (SELECT pe.origin.update_id AS latest_id FROM pipeline_events pe
+            WHERE pe.origin.pipeline_name = 'markets_ingest' AND pe.event_type = 'create_update'
+            ORDER BY pe."timestamp" DESC, pe.id DESC LIMIT 1)
+SELECT e.* FROM pipeline_events e JOIN lu ON e.origin.update_id = lu.latest_id
+WHERE e.origin.pipeline_name = 'markets_ingest' AND e.event_type = 'flow_progress'
+"""
+
 EVENT_LOG_SCAN_SQL = """
 SELECT * FROM pipeline_events
 WHERE origin.pipeline_id IN (SELECT origin.pipeline_id FROM pipeline_events

@@ -57,6 +57,25 @@ def fault_waves(source: DataFrame, scenario: Scenario, fraction: float, cap: int
     return wave1, wave2.withColumn(EXTRA_COLUMN, F.lit(EXTRA_VALUE))
 
 
+def land_fault_waves(spark: SparkSession, source: DataFrame, scenario: Scenario, landing: str, fraction: float,
+                     cap: int, seed: int) -> None:
+    """Append the untouched wave, then the corrupted one, to a landing folder."""
+    wave1, wave2 = fault_waves(source, scenario, fraction, cap, seed)
+    wave1.write.mode("append").parquet(landing)
+    wave2.write.mode("append").parquet(landing)
+
+
+def inject_faults(spark: SparkSession, tables_dir: str, seed: int = 7, fraction: float = 0.01,
+                  cap: int = 10) -> DataFrame:
+    """Land an untouched and a corrupted market sample into a fresh folder and
+    return what landed, read back with the union of both waves' columns."""
+    root = new_run_folder(spark, "inject_faults")
+    landing = join_path(root, "landing")
+    land_fault_waves(spark, read_table(spark, tables_dir, MARKETS.source_table), MARKETS, landing, fraction, cap,
+                     seed)
+    return spark.read.option("mergeSchema", "true").parquet(landing)
+
+
 def functional_check(spark: SparkSession, tables_dir: str, scenario: Scenario, seed: int = 7,
                      fraction: float = 0.001, cap: int = 10) -> DataFrame:
     """Reset, land both waves, ingest them once and report that update."""
@@ -66,9 +85,7 @@ def functional_check(spark: SparkSession, tables_dir: str, scenario: Scenario, s
     root = new_run_folder(spark, f"functional_{scenario.flow.table}")
     landing = join_path(root, "landing")
     spark.sql(f"DROP TABLE IF EXISTS {scenario.flow.table}")
-    wave1, wave2 = fault_waves(source, scenario, fraction, cap, seed)
-    wave1.write.mode("append").parquet(landing)
-    wave2.write.mode("append").parquet(landing)
+    land_fault_waves(spark, source, scenario, landing, fraction, cap, seed)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in scenario.data_columns])
     ingestion = bronze.make_ingestion(spark, scenario.flow, landing, join_path(root, "state"), rules=rules,
                                       schema=schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.dates import parse_us_date
 from lakeward.functions.text import sanitize_identifier as identifier_of
+from lakeward.functions.text import append_symbol as with_symbol
 from lakeward.functions.text import strip_symbol as without_symbol
 from lakeward.operators.latest import merge_in_portions
 from lakeward.operators.sample import sample_capped
@@ -26,6 +27,11 @@ def strip_symbol(spark: SparkSession, tables_dir: str, symbol: str = "@") -> Dat
     return _markets(spark, tables_dir).select("FMID", "source_file", without_symbol("Website", symbol).alias("Website"))
 
 
+def append_symbol(spark: SparkSession, tables_dir: str, symbol: str = "@") -> DataFrame:
+    """Market websites with '@' appended, the corruption a fault-injection wave applies."""
+    return _markets(spark, tables_dir).select("FMID", "source_file", with_symbol("Website", symbol).alias("Website"))
+
+
 def sanitize_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market names as identifiers: each non-ASCII-alphanumeric character becomes '_'."""
     return _markets(spark, tables_dir).select("FMID", "MarketName", identifier_of("MarketName").alias("identifier"))
@@ -72,6 +78,8 @@ def sample_capped_markets(spark: SparkSession, tables_dir: str, fraction: float
 
 STRIP_SYMBOL_SQL = "SELECT FMID, source_file, replace(Website, '@', '') AS Website FROM market_rows"
 
+APPEND_SYMBOL_SQL = "SELECT FMID, source_file, Website || '@' AS Website FROM market_rows"
+
 SANITIZE_IDENTIFIER_SQL = """
 SELECT FMID, MarketName, regexp_replace(MarketName, '[^a-zA-Z0-9]', '_', 'g') AS identifier FROM market_rows
 """
