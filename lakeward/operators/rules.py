@@ -60,16 +60,23 @@ def rules_by_tag(rules: DataFrame, rule_set: str, tag: str) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame, rule_set: str | None = None, tag: str | None = None) -> list[Rule]:
-    """Bring the (small) rule table to the driver, checking its size."""
+    """Bring the (small) rule table to the driver, checking its size.
+
+    Rules keep the order in which the rule table lists them (its first
+    occurrence, for a rule listed twice), so per-rule columns come out in a
+    stable, familiar order.
+    """
+    rules = rules.withColumn("_pos", F.monotonically_increasing_id())
     if rule_set is not None:
         rules = rules.where(F.col("rule_set") == rule_set)
     if tag is not None:
         rules = rules.where(F.col("tag") == tag)
-    rows = rules.select("rule_set", "tag", "name", "constraint").distinct().limit(MAX_RULES + 1).collect()
+    unique = rules.groupBy("rule_set", "tag", "name", "constraint").agg(F.min("_pos").alias("_pos"))
+    rows = unique.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise RuleError(f"more than {MAX_RULES} rules selected")
-    return sorted((Rule(r["rule_set"], r["tag"], r["name"], r["constraint"]) for r in rows),
-                  key=lambda r: (r.rule_set, r.tag, r.name, r.constraint))
+    rows = sorted(rows, key=lambda r: r["_pos"])
+    return [Rule(r["rule_set"], r["tag"], r["name"], r["constraint"]) for r in rows]
 
 
 def rules_for_dataset(rules: DataFrame, rule_set: str, tag: str) -> list[Rule]:

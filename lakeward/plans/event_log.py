@@ -279,3 +279,18 @@ SELECT id, "timestamp", event_type, origin.pipeline_name AS pipeline_name, origi
        CASE WHEN ok THEN CAST({_EXPECTATIONS_JSON} AS VARCHAR) END AS expectations
 FROM p
 """
+
+FLOW_VOLUME_OUTLIERS_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (id) * FROM pipeline_events WHERE event_type = 'flow_progress'),
+p AS (SELECT *, {_DETAILS_OK} AS ok FROM ev),
+b AS (SELECT id, origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name,
+             origin.update_id AS update_id, "timestamp", CASE WHEN ok THEN {_ROWS} END AS num_output_rows
+      FROM p WHERE (CASE WHEN ok THEN {_STATUS} END) = 'RUNNING'),
+s AS (SELECT pipeline_name, flow_name, COUNT(*) AS n, AVG(num_output_rows) AS mean,
+             STDDEV_SAMP(num_output_rows) AS sd
+      FROM b WHERE num_output_rows IS NOT NULL GROUP BY pipeline_name, flow_name)
+SELECT b.id, b.pipeline_name, b.flow_name, b.update_id, b."timestamp", b.num_output_rows,
+       (b.num_output_rows - s.mean) / s.sd AS z
+FROM b JOIN s ON s.pipeline_name = b.pipeline_name AND s.flow_name = b.flow_name
+WHERE b.num_output_rows IS NOT NULL AND s.n >= 2 AND s.sd > 0 AND abs(b.num_output_rows - s.mean) > 3 * s.sd
+"""

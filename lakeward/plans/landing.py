@@ -96,3 +96,34 @@ DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
     f"CAST((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS duplicate_rows"
     for t in DUPLICATE_REPORT_TABLES)
+
+
+def _drift_sql(table: str, columns: list[str]) -> str:
+    present = ", ".join(f"bool_or({c} IS NOT NULL) AS {c}" for c in columns)
+    unpivot = "\nUNION ALL ".join(f"SELECT '{c}' AS column_name, first_landed_at, source_file FROM f WHERE {c}"
+                                  for c in columns)
+    return f"""(WITH f AS (SELECT source_file, MIN(landed_at) AS first_landed_at, {present}
+           FROM {table} GROUP BY source_file),
+t AS (SELECT first_landed_at, source_file FROM f ORDER BY first_landed_at, source_file LIMIT 1),
+p AS ({unpivot}),
+c AS (SELECT column_name, arg_min(source_file, (first_landed_at, source_file)) AS source_file,
+             MIN(first_landed_at) AS first_landed_at FROM p GROUP BY column_name)
+SELECT '{table}' AS table_name, c.source_file, c.first_landed_at, list_sort(list(c.column_name)) AS new_columns
+FROM c, t WHERE NOT (c.source_file = t.source_file AND c.first_landed_at = t.first_landed_at)
+GROUP BY c.source_file, c.first_landed_at)"""
+
+
+# Data columns of the drift tables, as landed.
+_DRIFT_COLUMNS = {
+    MARKET_ROWS: ["FMID", "MarketName", "Website", "Facebook", "Twitter", "Youtube", "OtherMedia", "street", "city",
+                  "County", "State", "zip", "x", "y", "Location", "Organic", "Credit", "updateTime", "added_col"],
+    INVOICE_LINES: ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID",
+                    "Country", "added_col"],
+    TAXI_TRIPS: ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+                 "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+                 "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+                 "congestion_surcharge", "airport_fee"],
+}
+
+SCHEMA_DRIFT_BY_FILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_drift_sql(t, cols)}" for t, cols in _DRIFT_COLUMNS.items())
