@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.functions.event_log import EVENT_LOG_SCHEMA
 from lakeward.operators.conform import (
     RESCUED_COLUMN, apply_hints, conform_fixed, conform_rescue, evolve_schema,
 )
@@ -274,5 +273,4 @@ def events(spark: SparkSession, ing: Ingestion) -> DataFrame:
     return read_events(spark, ing.log_path)
 
 
-__all__ = ["Ingestion", "RunResult", "run", "table_rows", "events", "IngestionError", "EVENT_LOG_SCHEMA",
-           "RESCUE", "EVOLVE", "FIXED"]
+__all__ = ["Ingestion", "RunResult", "run", "table_rows", "events", "IngestionError", "RESCUE", "EVOLVE", "FIXED"]
