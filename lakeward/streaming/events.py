@@ -1,12 +1,13 @@
 """Streaming jobs over landed event files: de-duplication and exact counts.
 
 * :func:`dedupe_stream` appends each event once, from its earliest-landed
-  copy.  Inside a micro-batch the earliest copy per key is an aggregate; a key
-  already stored is found by a semi-join of the stored keys against the
-  batch's keys (Spark can pre-filter the stored side with a runtime Bloom
-  filter built from the small batch side), then an anti-join.  The stored
-  table is the durable set of seen keys, so a restart neither loses nor
-  repeats an event.
+  copy, in two streaming stages.  The first reduces each landing micro-batch
+  to its earliest copy per key (an aggregate) and writes that as one file per
+  batch.  The second streams those files one at a time, oldest first, through
+  Spark's state-store ``dropDuplicates``: the state holds every key seen, so
+  a copy landing in any later batch adds nothing, and each batch costs work
+  proportional to the batch, not to everything stored.  Both stages commit
+  exactly once, so a restart neither loses nor repeats an event.
 * :func:`distinct_counts_stream` keeps exact distinct counts per group with
   Spark's state store: a streaming ``dropDuplicates`` remembers every
   (kind, key, group) pair once, and a ``complete``-mode aggregate re-emits the
@@ -16,6 +17,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +26,7 @@ from pyspark.sql import types as T
 from lakeward.operators.latest import earliest_by_key
 from lakeward.session import join_path
 from lakeward.sinks import fs
-from lakeward.sinks.batches import (
-    append_batch, committed_note, ensure_batch_table, register_batch, table_rows,
-)
+from lakeward.sinks.batches import append_batch, ensure_batch_table, table_rows
 from lakeward.sinks.tables import register_table
 
 
@@ -47,25 +48,41 @@ def _drain(stream_writer, checkpoint: str) -> None:
 def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, schema: T.StructType,
                   key: str, order: list[str], max_files_per_trigger: int | None = 1000,
                   comment: str | None = None) -> DataFrame:
-    """Stream landed rows into ``table`` holding each ``key`` once (earliest by ``order``)."""
+    """Stream landed rows into ``table`` holding each ``key`` once (earliest by ``order``).
+
+    Files must land in ``order`` (a file stream takes the oldest files first).
+    For large key sets use the RocksDB state store provider.
+    """
+    columns = [f.name for f in schema.fields]
+    payload = [c for c in columns if c != key]
+    firsts_dir = join_path(root, "batch_firsts")
+    firsts_staging = join_path(root, "batch_firsts_staging")
+
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        target = join_path(firsts_dir, f"batch-{batch_id:012d}.parquet")
+        if fs.exists(spark, target):
+            return
+        staged = join_path(firsts_staging, f"{batch_id}-{uuid.uuid4().hex}")
+        firsts = earliest_by_key(batch, [key], order, payload).select(*columns)
+        firsts.coalesce(1).write.format("parquet").save(staged)
+        part = [n for n in fs.list_names(spark, staged) if n.endswith(".parquet")]
+        if part:
+            fs.rename(spark, join_path(staged, part[0]), target)
+
+    stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
+    _drain(stream.writeStream.foreachBatch(reduce_batch), join_path(root, "checkpoint_reduce"))
+
     location = join_path(root, "table")
     staging = join_path(root, "staging")
     ensure_batch_table(spark, table, location, schema, comment)
-    payload = [f.name for f in schema.fields if f.name != key]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        done, _ = committed_note(spark, location, batch_id)
-        if done:
-            register_batch(spark, table, location, batch_id)
-            return
-        firsts = earliest_by_key(batch, [key], order, payload)
-        stored = table_rows(spark, table).select(key)
-        seen = stored.join(firsts.select(key), key, "left_semi")
-        fresh = firsts.join(seen, key, "left_anti").select(*[f.name for f in schema.fields])
-        append_batch(spark, table, location, staging, fresh, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(spark, table, location, staging, batch.select(*columns), batch_id)
 
-    stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    _drain(stream.writeStream.foreachBatch(process), join_path(root, "checkpoint"))
+    if fs.exists(spark, firsts_dir):
+        firsts_stream = file_stream(spark, firsts_dir, schema, max_files_per_trigger=1)
+        unique = firsts_stream.dropDuplicates([key])
+        _drain(unique.writeStream.foreachBatch(append), join_path(root, "checkpoint_unique"))
     return table_rows(spark, table)
 
 

@@ -234,3 +234,20 @@ def test_a_failure_after_the_data_write_is_recovered_without_duplicates(spark, t
     running = (read_events(spark, ing.log_path).where("event_type = 'flow_progress'")
                .where(F.get_json_object("details", "$.flow_progress.status") == "RUNNING"))
     assert running.select("id").distinct().count() == 1
+
+
+def test_dedupe_stream_restart_reads_only_new_files(spark, tmp_path):
+    from datetime import datetime
+    landing, root, name = tmp_path / "landing", str(tmp_path / "state"), _name()
+    t = datetime(2024, 1, 1)
+    _land(spark, [("e1", 1, "view", t, "f1", datetime(2024, 1, 2)), ("e2", 2, "view", t, "f1", datetime(2024, 1, 2))],
+          ACTIVITY, landing / "w0")
+    first = dedupe_stream(spark, str(landing), root, name, ACTIVITY, "event_id", ["landed_at", "source_file"])
+    assert first.count() == 2
+    _land(spark, [("e1", 1, "view", t, "f2", datetime(2024, 1, 5)), ("e3", 3, "view", t, "f2", datetime(2024, 1, 5))],
+          ACTIVITY, landing / "w1")
+    second = dedupe_stream(spark, str(landing), root, name, ACTIVITY, "event_id", ["landed_at", "source_file"])
+    assert sorted((r["event_id"], r["source_file"]) for r in second.collect()) == [
+        ("e1", "f1"), ("e2", "f1"), ("e3", "f2")]
+    again = dedupe_stream(spark, str(landing), root, name, ACTIVITY, "event_id", ["landed_at", "source_file"])
+    assert again.count() == 3
