@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RESCUED_COLUMN = "_rescued"
+# Whole malformed JSON or CSV records, kept as text.
+RAW_COLUMN = "_raw"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -46,9 +48,23 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_COLUMN) -> DataFrame:
-    """Fit ``df`` to ``schema`` and add the ``rescued`` JSON column."""
-    lookup = column_lookup(df.columns)
+def _convert(source: Column, source_type: T.DataType, target: T.DataType) -> Column:
+    """Convert without silent loss: atomic values go through their text form, so
+    1.5 does not become the integer 1 (it does not convert, and is rescued)."""
+    if isinstance(source_type, (T.StructType, T.ArrayType, T.MapType)) or \
+            isinstance(target, (T.StructType, T.ArrayType, T.MapType)):
+        return source.try_cast(target)
+    return source.cast("string").try_cast(target)
+
+
+def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_COLUMN,
+                   raw: str | None = None) -> DataFrame:
+    """Fit ``df`` to ``schema`` and add the ``rescued`` JSON column.
+
+    With ``raw`` set, a column of that name (a reader's corrupt-record column)
+    is carried as is, holding whole records that could not be parsed.
+    """
+    lookup = column_lookup([c for c in df.columns if raw is None or c != raw])
     known = {f.name.lower() for f in schema.fields}
     typed: list[Column] = []
     rescued_fields: list[Column] = []
@@ -61,7 +77,7 @@ def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_C
         if src_type == f.dataType:
             typed.append(_q(source).alias(f.name))
             continue
-        converted = _q(source).try_cast(f.dataType)
+        converted = _convert(_q(source), src_type, f.dataType)
         typed.append(converted.alias(f.name))
         rescued_fields.append(F.when(_q(source).isNotNull() & converted.isNull(), _q(source)).alias(f.name))
     for lower, source in lookup.items():
@@ -72,7 +88,10 @@ def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_C
         rescued_col = F.when(text != F.lit("{}"), text)
     else:
         rescued_col = F.lit(None).cast("string")
-    return df.select(*typed, rescued_col.alias(rescued))
+    extra = []
+    if raw is not None:
+        extra.append((_q(raw) if raw in df.columns else F.lit(None).cast("string")).alias(raw))
+    return df.select(*typed, rescued_col.alias(rescued), *extra)
 
 
 def conform_fixed(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.operators.conform import (
-    RESCUED_COLUMN, apply_hints, conform_fixed, conform_rescue, evolve_schema,
+    RAW_COLUMN, RESCUED_COLUMN, apply_hints, conform_fixed, conform_rescue, evolve_schema,
 )
 from lakeward.operators.rules import Rule, check_rules, pass_count_columns
 from lakeward.session import join_path
@@ -111,6 +111,11 @@ class Ingestion:
     def glob(self) -> str:
         return self.file_glob or f"*.{self.file_format}"
 
+    @property
+    def keeps_raw(self) -> bool:
+        """Rescue of text formats keeps malformed records whole in ``_raw``."""
+        return self.mode == RESCUE and self.file_format in ("json", "csv")
+
 
 @dataclass
 class RunResult:
@@ -130,6 +135,8 @@ def _reader(spark: SparkSession, ing: Ingestion, infer: bool = True):
         reader = reader.option("dropFieldIfAllNull", "true")
     if ing.file_format == "csv":
         reader = reader.option("header", ing.read_options.get("header", "true"))
+    if ing.keeps_raw:
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", RAW_COLUMN)
     return reader
 
 
@@ -158,6 +165,7 @@ def resolve_schema(spark: SparkSession, ing: Ingestion) -> T.StructType:
             raise IngestionError(f"cannot infer a schema from {ing.source_path}: {exc}") from exc
         if not inferred or not inferred.fields:
             raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
+        inferred = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
         schema = apply_hints(inferred, ing.schema_hints)
     save_schema(spark, ing, schema)
     return schema
@@ -167,6 +175,8 @@ def table_schema(ing: Ingestion, schema: T.StructType) -> T.StructType:
     fields = list(schema.fields)
     if ing.mode == RESCUE:
         fields.append(T.StructField(RESCUED_COLUMN, T.StringType(), True))
+    if ing.keeps_raw:
+        fields.append(T.StructField(RAW_COLUMN, T.StringType(), True))
     return T.StructType(fields)
 
 
@@ -188,7 +198,7 @@ def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T
 def _conform(spark: SparkSession, ing: Ingestion, data: DataFrame, state: dict) -> DataFrame:
     schema: T.StructType = state["schema"]
     if ing.mode == RESCUE:
-        return conform_rescue(data, schema)
+        return conform_rescue(data, schema, raw=RAW_COLUMN if ing.keeps_raw else None)
     if ing.mode == EVOLVE:
         seen = apply_hints(data.schema, ing.schema_hints)
         widened, added = evolve_schema(schema, seen)

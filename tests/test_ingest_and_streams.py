@@ -251,3 +251,25 @@ def test_dedupe_stream_restart_reads_only_new_files(spark, tmp_path):
         ("e1", "f1"), ("e2", "f1"), ("e3", "f2")]
     again = dedupe_stream(spark, str(landing), root, name, ACTIVITY, "event_id", ["landed_at", "source_file"])
     assert again.count() == 3
+
+
+def test_json_rescue_keeps_unfit_values_and_malformed_records(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up records; the last line is cut off on purpose
+    (landing / "f1.json").write_text(
+        '{"a": 1, "b": "x"}\n{"a": 1.5, "b": "y", "c": true}\n{"a": "z"}\n{"a": 2, "b": "w\n')
+    pinned = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    ing = ingest.Ingestion(str(landing), "json", _name(), str(tmp_path / "state"), "p_json_rescue", schema=pinned)
+    ingest.run(spark, ing)
+    rows = ingest.table_rows(spark, ing).collect()
+    assert len(rows) == 4
+    by_b = {r["b"]: r for r in rows}
+    assert (by_b["x"]["a"], by_b["x"]["_rescued"], by_b["x"]["_raw"]) == (1, None, None)
+    assert by_b["y"]["a"] is None and json.loads(by_b["y"]["_rescued"]) in (
+        {"a": "1.5", "c": True}, {"a": 1.5, "c": True})
+    other = [r for r in rows if r["b"] is None]
+    raw = [r for r in other if r["_raw"] is not None]
+    assert len(raw) == 1 and raw[0]["_raw"].startswith('{"a": 2') and raw[0]["_rescued"] is None
+    unfit = [r for r in other if r["_raw"] is None]
+    assert len(unfit) == 1 and json.loads(unfit[0]["_rescued"]) == {"a": "z"}
