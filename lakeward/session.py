@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -77,3 +78,28 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextlib.contextmanager
+def listing_parallelism(spark: SparkSession):
+    """Size the parallel listing of explicit file paths to the cluster.
+
+    Reading a micro-batch of thousands of landed files lists each path; by
+    default Spark starts up to 10,000 tiny listing tasks for that, which costs
+    more than the listing.  Within the block the task count is capped at twice
+    the default parallelism; the previous setting is restored afterwards.
+    """
+    before = spark.conf.get(LISTING_PARALLELISM, None)
+    cap = max(2 * spark.sparkContext.defaultParallelism, 8)
+    if before is None or int(before) > cap:
+        spark.conf.set(LISTING_PARALLELISM, str(cap))
+    try:
+        yield
+    finally:
+        if before is not None:
+            spark.conf.set(LISTING_PARALLELISM, before)
+        else:
+            spark.conf.unset(LISTING_PARALLELISM)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.operators.latest import earliest_by_key
-from lakeward.session import join_path
+from lakeward.session import join_path, listing_parallelism
 from lakeward.sinks import fs
 from lakeward.sinks.batches import append_batch, ensure_batch_table, table_rows
 from lakeward.sinks.tables import register_table
@@ -40,9 +40,11 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, file_fo
     return reader.load(landing)
 
 
-def _drain(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _drain(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    """Run a stream until everything available is processed, then stop."""
+    with listing_parallelism(spark):
+        query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, schema: T.StructType,
@@ -70,7 +72,7 @@ def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, sche
             fs.rename(spark, join_path(staged, part[0]), target)
 
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    _drain(stream.writeStream.foreachBatch(reduce_batch), join_path(root, "checkpoint_reduce"))
+    _drain(spark, stream.writeStream.foreachBatch(reduce_batch), join_path(root, "checkpoint_reduce"))
 
     location = join_path(root, "table")
     staging = join_path(root, "staging")
@@ -82,7 +84,7 @@ def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, sche
     if fs.exists(spark, firsts_dir):
         firsts_stream = file_stream(spark, firsts_dir, schema, max_files_per_trigger=1)
         unique = firsts_stream.dropDuplicates([key])
-        _drain(unique.writeStream.foreachBatch(append), join_path(root, "checkpoint_unique"))
+        _drain(spark, unique.writeStream.foreachBatch(append), join_path(root, "checkpoint_unique"))
     return table_rows(spark, table)
 
 
@@ -105,7 +107,7 @@ def complete_result_stream(spark: SparkSession, result: DataFrame, root: str, ta
     def process(batch: DataFrame, batch_id: int) -> None:
         _publish_version(spark, table, root, batch, batch_id, comment)
 
-    _drain(result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
+    _drain(spark, result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
     if not spark.catalog.tableExists(table):
         return result.sparkSession.createDataFrame([], result.schema)
     return spark.table(table)

@@ -36,7 +36,7 @@ from lakeward.operators.conform import (
     RAW_COLUMN, RESCUED_COLUMN, apply_hints, conform_fixed, conform_rescue, evolve_schema,
 )
 from lakeward.operators.rules import Rule, check_rules, pass_count_columns
-from lakeward.session import join_path
+from lakeward.session import join_path, listing_parallelism
 from lakeward.sinks import fs
 from lakeward.sinks.batches import (
     committed_note, ddl, ensure_batch_table, publish, register_batch, stage,
@@ -250,18 +250,8 @@ def run(spark: SparkSession, ing: Ingestion, update_id: str | None = None) -> Ru
     append_events(spark, ing.log_path, [create_update_event(flow)])
     state = {"batches": 0, "rows": 0}
     try:
-        state["schema"] = resolve_schema(spark, ing)
-        ensure_table(spark, ing, state["schema"])
-        paths = (spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
-                 .option("recursiveFileLookup", "true").option("pathGlobFilter", ing.glob))
-        if ing.max_files_per_trigger:
-            paths = paths.option("maxFilesPerTrigger", str(ing.max_files_per_trigger))
-        query = (paths.load(ing.source_path).select("path")
-                 .writeStream.foreachBatch(lambda batch, batch_id: _process(spark, ing, flow, state, batch, batch_id))
-                 .option("checkpointLocation", ing.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
+        with listing_parallelism(spark):
+            _drain_files(spark, ing, flow, state)
     except Exception as exc:
         append_events(spark, ing.log_path, closing_events(flow, failed=True, error=_error_text(exc)))
         raise
@@ -269,6 +259,22 @@ def run(spark: SparkSession, ing: Ingestion, update_id: str | None = None) -> Ru
     return RunResult(flow.update_id, state["batches"], state["rows"])
 
 
+def _drain_files(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict) -> None:
+    """Stream the paths of new files and process them batch by batch until drained."""
+    state["schema"] = resolve_schema(spark, ing)
+    ensure_table(spark, ing, state["schema"])
+    paths = (spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", ing.glob))
+    if ing.max_files_per_trigger:
+        paths = paths.option("maxFilesPerTrigger", str(ing.max_files_per_trigger))
+    query = (paths.load(ing.source_path).select("path")
+             .writeStream.foreachBatch(lambda batch, batch_id: _process(spark, ing, flow, state, batch, batch_id))
+             .option("checkpointLocation", ing.checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+
+
 def _error_text(exc: BaseException) -> str:
     return json.dumps({"exception": type(exc).__name__, "message": str(exc)[:2000],
                        "trace": traceback.format_exception_only(type(exc), exc)[-1][:2000]})

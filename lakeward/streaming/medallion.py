@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.session import join_path
+from lakeward.session import join_path, listing_parallelism
 from lakeward.sinks import fs
 from lakeward.sinks.tables import register_table, save_table
 from lakeward.streaming.events import file_stream
@@ -48,10 +48,11 @@ def _generation(spark: SparkSession, chain: Medallion, full_refresh: bool) -> st
     return generation
 
 
-def _stream_to_folder(stream: DataFrame, path: str, checkpoint: str) -> None:
-    query = (stream.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+def _stream_to_folder(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str) -> None:
+    with listing_parallelism(spark):
+        query = (stream.writeStream.format("parquet").option("path", path)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def refresh(spark: SparkSession, chain: Medallion, full_refresh: bool = False) -> DataFrame:
@@ -59,12 +60,12 @@ def refresh(spark: SparkSession, chain: Medallion, full_refresh: bool = False) -
     gen = _generation(spark, chain, full_refresh)
     bronze, silver = join_path(gen, "bronze"), join_path(gen, "silver")
     raw = file_stream(spark, chain.landing, chain.schema, max_files_per_trigger=chain.max_files_per_trigger)
-    _stream_to_folder(raw, bronze, join_path(gen, "checkpoints", "bronze"))
+    _stream_to_folder(spark, raw, bronze, join_path(gen, "checkpoints", "bronze"))
     if fs.exists(spark, bronze):
         register_table(spark, chain.bronze_table, bronze, "Landed activity rows, unchanged",
                        {"quality": "bronze"})
         bronze_stream = spark.readStream.schema(chain.schema).parquet(bronze)
-        _stream_to_folder(bronze_stream.where(F.expr(chain.silver_predicate)), silver,
+        _stream_to_folder(spark, bronze_stream.where(F.expr(chain.silver_predicate)), silver,
                           join_path(gen, "checkpoints", "silver"))
     if fs.exists(spark, silver):
         register_table(spark, chain.silver_table, silver, f"Bronze rows where {chain.silver_predicate}",

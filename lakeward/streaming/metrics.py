@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.dates import US_24H_MINUTE_FORMAT, parse_utc
 from lakeward.functions.event_log import EVENT_LOG_SCHEMA, FLOW_PROGRESS, RUNNING, with_details
-from lakeward.session import join_path
+from lakeward.session import join_path, listing_parallelism
 from lakeward.streaming.events import complete_result_stream, file_stream
 
 
@@ -50,7 +50,8 @@ def windowed_line_counts(spark: SparkSession, landing: str, root: str, schema, l
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
     out = join_path(root, "hourly_lines")
-    query = (counts.writeStream.format("parquet").outputMode("append").option("path", out)
-             .option("checkpointLocation", join_path(root, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with listing_parallelism(spark):
+        query = (counts.writeStream.format("parquet").outputMode("append").option("path", out)
+                 .option("checkpointLocation", join_path(root, "checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.schema(counts.schema).parquet(out)
