@@ -64,13 +64,13 @@ def refresh(spark: SparkSession, chain: Medallion, full_refresh: bool = False) -
     if fs.exists(spark, bronze):
         register_table(spark, chain.bronze_table, bronze, "Landed activity rows, unchanged",
                        {"quality": "bronze"})
-        bronze_stream = spark.readStream.schema(chain.schema).parquet(bronze)
+        bronze_stream = spark.readStream.table(chain.bronze_table)
         _stream_to_folder(spark, bronze_stream.where(F.expr(chain.silver_predicate)), silver,
                           join_path(gen, "checkpoints", "silver"))
     if fs.exists(spark, silver):
         register_table(spark, chain.silver_table, silver, f"Bronze rows where {chain.silver_predicate}",
                        {"quality": "silver"})
-        silver_rows = spark.read.schema(chain.schema).parquet(silver)
+        silver_rows = spark.read.table(chain.silver_table)
     else:
         silver_rows = spark.createDataFrame([], chain.schema)
     gold = silver_rows.groupBy(chain.group_by).agg(F.count(F.lit(1)).alias("count"))
