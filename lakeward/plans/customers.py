@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakeward.functions.dates import epoch_seconds_text
-from lakeward.operators.latest import latest_by_key, merge_in_portions, merge_latest
+from lakeward.operators.latest import latest_by_key, merge_in_portions, merge_latest, next_in_key
 from lakeward.sources.tables import CUSTOMER_FEED, read_table
 
 CURRENT_COLUMNS = ["customer_id", "customer_name", "state", "city", "postcode", "street", "number", "unit",
@@ -50,16 +49,16 @@ def customers_current_upsert(spark: SparkSession, tables_dir: str, table: str =
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history with validity intervals derived from the next version's start.
 
-    A window per customer orders only that customer's versions (a handful);
-    the de-duplication before it is an aggregate.
+    De-duplication is an aggregate; the next start per customer is found on
+    range-partitioned rows, so a customer with very many versions is split
+    over several tasks instead of sorted in one.
     """
     feed = _feed(spark, tables_dir).select(
         F.trim("customer_id").alias("customer_id"), epoch_seconds_text("valid_from").alias("valid_from_s"),
         "landed_at", "source_file", "customer_name", "state", "city").where(F.col("valid_from_s").isNotNull())
     versions = latest_by_key(feed, ["customer_id", "valid_from_s"], ["landed_at", "source_file"],
                              ["customer_name", "state", "city"])
-    following = F.lead("valid_from_s").over(Window.partitionBy("customer_id").orderBy("valid_from_s"))
-    return (versions.withColumn("_next", following)
+    return (next_in_key(versions, "customer_id", "valid_from_s", "_next")
             .select("customer_id", F.timestamp_seconds("valid_from_s").alias("valid_from"),
                     F.timestamp_seconds("_next").alias("valid_until"), F.col("_next").isNull().alias("is_current"),
                     "customer_name", "state", "city"))

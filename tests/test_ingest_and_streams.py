@@ -273,3 +273,14 @@ def test_json_rescue_keeps_unfit_values_and_malformed_records(spark, tmp_path):
     assert len(raw) == 1 and raw[0]["_raw"].startswith('{"a": 2') and raw[0]["_rescued"] is None
     unfit = [r for r in other if r["_raw"] is None]
     assert len(unfit) == 1 and json.loads(unfit[0]["_rescued"]) == {"a": "z"}
+
+
+def test_next_in_key_splits_hot_keys_and_matches_a_window(spark):
+    from pyspark.sql.window import Window
+    from lakeward.operators.latest import next_in_key
+    rows = [("hot", i * 3) for i in range(500)] + [(f"c{i}", v) for i in range(40) for v in (5, 1, 9)] + [("solo", 7)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = {(r["k"], r["v"]): r["n"] for r in next_in_key(df, "k", "v", "n", partitions=7).collect()}
+    want = {(r["k"], r["v"]): r["n"] for r in
+            df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("v"))).collect()}
+    assert got == want
