@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeward.functions.dates import ISO_SECONDS_FORMAT, US_24H_MINUTE_FORMAT, epoch_seconds_text, parse_utc, utc_date
+
 from lakeward.sources.tables import (
     ACTIVITY_FEED, CUSTOMER_FEED, INVOICE_LINES, LANDED_TABLES, LANDING_COLUMNS, MARKET_ROWS, ORDER_FEED,
     PIPELINE_EVENTS, TAXI_TRIPS, read_table,
@@ -78,6 +80,39 @@ def drift_by_file(df: DataFrame, table_name: str) -> DataFrame:
                            F.col("_file.first_landed_at").alias("first_landed_at"), "new_columns")
 
 
+def _event_times() -> dict[str, F.Column]:
+    """Each landed table's own event time, read from its data columns."""
+    return {
+        INVOICE_LINES: parse_utc("InvoiceDate", US_24H_MINUTE_FORMAT),
+        TAXI_TRIPS: parse_utc("tpep_pickup_datetime", ISO_SECONDS_FORMAT),
+        ACTIVITY_FEED: F.col("event_time"),
+        ORDER_FEED: F.timestamp_seconds(epoch_seconds_text("order_datetime")),
+        CUSTOMER_FEED: F.timestamp_seconds(epoch_seconds_text("valid_from")),
+    }
+
+
+def landing_delay_by_table(spark: SparkSession, tables_dir: str, late_after_seconds: int = 86_400) -> DataFrame:
+    """How long rows take to land after their own event time, per table and UTC event day.
+
+    Rows whose event time does not parse are left out.  Percentiles are
+    approximate (mergeable quantile sketches); counts and the maximum are
+    exact.  Used to size lateness watermarks for streams over landed files.
+    """
+    parts = []
+    for table, event_time in _event_times().items():
+        rows = read_table(spark, tables_dir, table).select(event_time.alias("_event"), "landed_at")
+        delay = (F.unix_micros("landed_at") - F.unix_micros("_event")) / F.lit(1_000_000)
+        rows = rows.where(F.col("_event").isNotNull()).select(utc_date("_event").alias("day"), delay.alias("_delay"))
+        q = F.percentile_approx("_delay", [0.5, 0.9, 0.99], 10_000)
+        parts.append(rows.groupBy("day").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_delay") > late_after_seconds).alias("late_rows"),
+            q.alias("_q"), F.max("_delay").alias("max_delay_seconds")).select(
+            F.lit(table).alias("table_name"), "day", "rows", "late_rows",
+            F.col("_q")[0].alias("p50_delay_seconds"), F.col("_q")[1].alias("p90_delay_seconds"),
+            F.col("_q")[2].alias("p99_delay_seconds"), "max_delay_seconds"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [drift_by_file(read_table(spark, tables_dir, t), t) for t in DRIFT_TABLES]
     return reduce(DataFrame.unionByName, parts)

@@ -86,3 +86,18 @@ def test_look_alike_taxi_rows_follow_the_fit(spark):
     assert abs(float(stats[4]) - float(vnull)) <= 0.005
     same = synthetic.generate_like_taxi(spark, tables, rows=1000, seed=5, partitions=3).collect()
     assert same == synthetic.generate_like_taxi(spark, tables, rows=1000, seed=5, partitions=1).collect()
+
+
+def test_landing_delays_count_exactly_and_bound_their_percentiles(spark):
+    from lakeward.plans import landing
+    tables = data_dir("sf0.01")
+    exact = {(d, n, late, mx) for d, n, late, mx in duck(tables).sql(
+        "SELECT CAST(timezone('UTC', event_time) AS DATE), COUNT(*), "
+        "count_if(epoch_us(landed_at) - epoch_us(event_time) > 86400000000), "
+        "MAX((epoch_us(landed_at) - epoch_us(event_time)) / 1000000.0) FROM activity_feed GROUP BY 1").fetchall()}
+    rows = landing.landing_delay_by_table(spark, tables).where("table_name = 'activity_feed'").collect()
+    got = {(r["day"], r["rows"], r["late_rows"], r["max_delay_seconds"]) for r in rows}
+    assert {(d, n, late, round(mx, 3)) for d, n, late, mx in exact} == {
+        (d, n, late, round(mx, 3)) for d, n, late, mx in got}
+    assert all(r["p50_delay_seconds"] <= r["p90_delay_seconds"] <= r["p99_delay_seconds"] <= r["max_delay_seconds"]
+               for r in rows)
