@@ -236,3 +236,17 @@ def malformed_event_details(events: DataFrame) -> DataFrame:
     parsed = with_details(dedupe_events(events, ["id", "timestamp", "event_type", "origin", "details"]))
     return parsed.where(~F.col("details_valid")).select(
         "id", "timestamp", "event_type", F.col("origin.pipeline_name").alias("pipeline_name"), "details")
+
+
+def batch_history(events: DataFrame, pipeline: str) -> DataFrame:
+    """One row per committed batch and rule of a pipeline: the batch's update,
+    event, time, flow, rows written and that rule's passed and failed counts."""
+    progress = with_details(dedupe_events(
+        of_pipeline(events, pipeline).where(F.col("event_type") == FLOW_PROGRESS),
+        ["id", "timestamp", "origin", "details"]))
+    running = progress.where(F.col("status") == RUNNING)
+    return running.select(
+        F.col("origin.update_id").alias("update_id"), F.col("id").alias("batch_event_id"), "timestamp",
+        F.col("origin.flow_name").alias("flow_name"), "num_output_rows", F.inline("expectation_items")).select(
+        "update_id", "batch_event_id", "timestamp", "flow_name", "num_output_rows",
+        F.col("name").alias("expectation"), "passed_records", "failed_records")
