@@ -89,17 +89,19 @@ def rules_for_dataset(rules: DataFrame, rule_set: str, tag: str) -> list[Rule]:
     return selected
 
 
-# Date and time parsers that throw on bad text under ANSI mode, and their
-# NULL-returning counterparts.  Rules read landed text, so they are lenient.
+# Conversions that throw on bad text under ANSI mode, and their NULL-returning
+# counterparts.  Rules read landed text, so they are lenient.
 _LENIENT_FUNCTIONS = {
     "to_date": "try_to_date",
     "to_timestamp": "try_to_timestamp",
+    "cast": "try_cast",
+    "to_number": "try_to_number",
 }
 _LENIENT_PATTERN = re.compile(r"(?<![\w.`])(" + "|".join(_LENIENT_FUNCTIONS) + r")\s*\(", re.IGNORECASE)
 
 
 def lenient(constraint: str) -> str:
-    """Rewrite date parsing calls so text that does not parse gives NULL, not an error."""
+    """Rewrite conversions so text that does not convert gives NULL, not an error."""
     return _LENIENT_PATTERN.sub(lambda m: _LENIENT_FUNCTIONS[m.group(1).lower()] + "(", constraint)
 
 

@@ -44,10 +44,18 @@ def test_freshness_rule_is_lenient_and_strict_after_cutoff(spark):
     assert [r[0] for r in df.select(is_fresh("updateTime")).collect()] == got
 
 
-def test_lenient_rewrites_only_parsing_calls():
+def test_lenient_rewrites_only_conversion_calls():
     assert lenient(FRESH).startswith("try_to_date(updateTime")
     assert lenient("my_to_date(x) > 1") == "my_to_date(x) > 1"
     assert lenient("TO_TIMESTAMP(a) IS NULL") == "try_to_timestamp(a) IS NULL"
+    assert lenient("CAST(q AS INT) > 0") == "try_cast(q AS INT) > 0"
+    assert lenient("try_cast(q AS INT) > 0") == "try_cast(q AS INT) > 0"
+
+
+def test_casting_rules_fail_rows_instead_of_the_job(spark):
+    df = _values(spark, "q", ["3", "x", None, "-1"])
+    got = [r[0] for r in df.select(rule_expr("CAST(q AS INT) > 0")).collect()]
+    assert got == [True, False, False, False]
 
 
 def test_parse_us_date_whole_pattern_only(spark):
