@@ -66,7 +66,9 @@ def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, sche
             return
         staged = join_path(firsts_staging, f"{batch_id}-{uuid.uuid4().hex}")
         firsts = earliest_by_key(batch, [key], order, payload).select(*columns)
-        firsts.coalesce(1).write.format("parquet").save(staged)
+        # One file per batch keeps the next stage to one landing batch per
+        # micro-batch; the aggregate itself still runs in parallel.
+        firsts.repartition(1).write.format("parquet").save(staged)
         part = [n for n in fs.list_names(spark, staged) if n.endswith(".parquet")]
         if part:
             fs.rename(spark, join_path(staged, part[0]), target)
