@@ -86,6 +86,7 @@ class Ingestion:
     properties: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = 10_000
     file_glob: str | None = None
+    infer_from_files: int = 1_000
 
     @property
     def table_location(self) -> str:
@@ -151,26 +152,41 @@ def save_schema(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> No
 
 def resolve_schema(spark: SparkSession, ing: Ingestion) -> T.StructType:
     """The saved schema wins; else the pinned one; else inferred once from the
-    files present now, then saved for later runs."""
+    oldest landed files, then saved for later runs."""
     schema = saved_schema(spark, ing)
     if schema is not None:
         return schema
     schema = ing.schema
     if schema is None:
-        landed = fs.exists(spark, ing.source_path)
-        try:
-            inferred = (_reader(spark, ing).option("recursiveFileLookup", "true")
-                        .option("pathGlobFilter", ing.glob).load(ing.source_path).schema) if landed else None
-        except Exception as exc:
-            raise IngestionError(f"cannot infer a schema from {ing.source_path}: {exc}") from exc
-        if not inferred or not inferred.fields:
-            raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
-        inferred = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
-        schema = apply_hints(inferred, ing.schema_hints)
+        schema = apply_hints(_infer(spark, ing), ing.schema_hints)
     save_schema(spark, ing, schema)
     return schema
 
 
+def _infer(spark: SparkSession, ing: Ingestion) -> T.StructType:
+    """Infer types from the oldest ``infer_from_files`` landed files.
+
+    Only file metadata is listed to pick them; columns that appear in later
+    files are added (evolve) or rescued (rescue) when those files arrive.
+    """
+    if not fs.exists(spark, ing.source_path):
+        raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", ing.glob).load(ing.source_path)
+               .select("path", "modificationTime"))
+    oldest = [r["path"] for r in listing.orderBy("modificationTime", "path").limit(ing.infer_from_files).collect()]
+    if not oldest:
+        raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
+    try:
+        inferred = _reader(spark, ing).load(oldest).schema
+    except Exception as exc:
+        raise IngestionError(f"cannot infer a schema from {ing.source_path}: {exc}") from exc
+    inferred = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
+    if not inferred.fields:
+        raise IngestionError(f"no columns could be inferred from {ing.source_path}")
+    return inferred
+
+
 def table_schema(ing: Ingestion, schema: T.StructType) -> T.StructType:
     fields = list(schema.fields)
     if ing.mode == RESCUE:
