@@ -116,3 +116,18 @@ def test_approximate_distinct_counts_stay_close(spark):
              for r in profile_columns(spark.read.parquet(f"{tables}/invoice_lines.parquet"), exact=True).collect()}
     for name, value in exact.items():
         assert abs(approx[name] - value) <= 0.1 * value, name
+
+
+def test_expression_columns_and_overrides(spark):
+    from lakeward.operators.generate import Expression
+    specs = [ColumnSpec("twice", T.LongType(), Expression("id * 2")),
+             ColumnSpec("today", T.DateType(), Expression("current_date()"))]
+    rows = build(spark, specs, 4, partitions=2).collect()
+    assert [r["twice"] for r in rows] == [0, 2, 4, 6] and len({r["today"] for r in rows}) == 1
+    tables = data_dir("sf0.001")
+    fake = synthetic.generate_with_overrides(spark, tables, seed=3)
+    assert fake.count() == spark.read.parquet(f"{tables}/taxi_trips.parquet").count()
+    stats = fake.selectExpr("min(PULocationID)", "max(PULocationID)", "collect_set(VendorID)",
+                            "collect_set(store_and_fwd_flag)", "min(fare_amount)", "max(fare_amount)").collect()[0]
+    assert 1 <= stats[0] and stats[1] <= 265 and set(stats[2]) <= {1, 2} and set(stats[3]) <= {"Y", "N"}
+    assert 0.0 <= stats[4] and stats[5] <= 500.0
