@@ -47,6 +47,8 @@ def make_ingestion(spark: SparkSession, flow: BronzeFlow, landing: str, root: st
                    rules: DataFrame | None = None, schema: T.StructType | None = None,
                    schema_hints: dict[str, str] | None = None, event_log: str | None = None,
                    max_files_per_trigger: int | None = 10_000) -> Ingestion:
+    """An ingestion of ``landing`` into ``flow``'s table, with its rules selected from ``rules`` and
+    state under ``root``."""
     selected = []
     if rules is not None and flow.rule_set and flow.tag:
         selected = rules_for_dataset(rules, flow.rule_set, flow.tag)

@@ -21,18 +21,25 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_progress_history(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """A pipeline's flow progress events, each once, newest first, with rows written, status,
+    dropped rows and the rule results as JSON text."""
     return ops.flow_progress_history(_events(spark, tables_dir), pipeline)
 
 
 def latest_update(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """The update id of the pipeline's newest ``create_update`` event (ties to the greater event
+    id); no row when there is none."""
     return ops.latest_update(_events(spark, tables_dir), pipeline)
 
 
 def latest_running_progress(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """The pipeline's single newest RUNNING progress event with its progress fields."""
     return ops.latest_running_progress(_events(spark, tables_dir), pipeline).drop("expectation_items")
 
 
 def latest_expectations(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """The rules of the pipeline's newest RUNNING progress event, one row each, with passed and
+    failed counts."""
     return ops.latest_expectations(_events(spark, tables_dir), pipeline)
 
 
@@ -42,6 +49,8 @@ def events_of_latest_update(spark: SparkSession, tables_dir: str, pipeline: str
 
 
 def expectation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passed and failed totals per pipeline, update, dataset and rule over the whole log, with fail
+    rates and update start times."""
     return ops.expectation_history(_events(spark, tables_dir))
 
 
@@ -61,38 +70,49 @@ def expectation_totals(spark: SparkSession, tables_dir: str, pipeline: str = DEF
 
 
 def update_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per pipeline update: start, end, final state, RUNNING batches, rows written and
+    failed flows."""
     return ops.update_outcomes(_events(spark, tables_dir))
 
 
 def flow_volume_outliers(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Batches whose rows written lie more than ``threshold`` standard deviations from their flow's
+    mean."""
     return ops.flow_volume_outliers(_events(spark, tables_dir), threshold)
 
 
 def malformed_event_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose ``details`` is not one complete JSON object, each once, for quarantine."""
     return ops.malformed_event_details(_events(spark, tables_dir))
 
 
 def dedupe_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log with each event once (delivered-twice copies removed)."""
     return ops.dedupe_events(_events(spark, tables_dir))
 
 
 def rule_failure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily passed and failed totals per dataset and rule from RUNNING progress events."""
     return ops.rule_failure_daily(_events(spark, tables_dir))
 
 
 def latest_update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pipeline: its newest update, when it started and how it ended (NULL while running)."""
     return ops.latest_update_summary(_events(spark, tables_dir))
 
 
 def event_log_scan(spark: SparkSession, tables_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
+    """Every event of the pipelines that define ``table``."""
     return ops.event_log_scan(_events(spark, tables_dir), table)
 
 
 def project_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event flattened to its origin fields and the progress fields of its ``details``."""
     return ops.project_event_fields(_events(spark, tables_dir))
 
 
 def filter_running_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow progress events whose status is RUNNING, columns unchanged."""
     return ops.running_progress(_events(spark, tables_dir))
 
 

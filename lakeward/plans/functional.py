@@ -102,9 +102,13 @@ def functional_check(spark: SparkSession, tables_dir: str, scenario: Scenario, s
 
 def market_functional_check(spark: SparkSession, tables_dir: str, seed: int = 7, fraction: float = 0.001,
                             cap: int = 10) -> DataFrame:
+    """End-to-end check of the markets flow: land a clean and a corrupted sample, ingest, report the
+    run."""
     return functional_check(spark, tables_dir, MARKETS, seed, fraction, cap)
 
 
 def retail_functional_check(spark: SparkSession, tables_dir: str, seed: int = 7, fraction: float = 0.001,
                             cap: int = 10) -> DataFrame:
+    """End-to-end check of the retail flow: land a clean and a corrupted sample, ingest, report the
+    run."""
     return functional_check(spark, tables_dir, RETAIL, seed, fraction, cap)

@@ -49,6 +49,7 @@ def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every landed table and the event log."""
     parts = [duplicate_counts(read_table(spark, tables_dir, t), t) for t in DUPLICATE_REPORT_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -114,6 +115,7 @@ def landing_delay_by_table(spark: SparkSession, tables_dir: str, late_after_seco
 
 
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For markets, retail and taxi: the landing files where a column first carries values."""
     parts = [drift_by_file(read_table(spark, tables_dir, t), t) for t in DRIFT_TABLES]
     return reduce(DataFrame.unionByName, parts)
 

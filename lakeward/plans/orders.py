@@ -49,6 +49,7 @@ def explode_lines(orders: DataFrame) -> DataFrame:
 
 
 def order_lines_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product line of each current order, with its position, currency and amount."""
     return explode_lines(current_orders(_feed(spark, tables_dir)))
 
 
