@@ -10,6 +10,7 @@ never disturbed and no earlier data is deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakeward.session import new_run_folder
 
@@ -19,10 +20,15 @@ def _quote(text: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, location: str, comment: str | None = None,
-                   properties: dict[str, str] | None = None, partitioned: bool = False) -> None:
-    """Point catalog table ``name`` at the Parquet data in ``location``."""
+                   properties: dict[str, str] | None = None, partitioned: bool = False,
+                   schema: T.StructType | None = None) -> None:
+    """Point catalog table ``name`` at the Parquet data in ``location``.
+
+    With ``schema`` given, the folder may be empty or missing (a table with no
+    rows yet); otherwise the schema is read from the files.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", description=comment)
+    spark.catalog.createTable(name, path=location, source="parquet", description=comment, schema=schema)
     if properties:
         props = ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
