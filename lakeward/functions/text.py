@@ -58,8 +58,8 @@ def only_valid_characters(c: str | Column) -> Column:
 
 
 def normalize_code(c: str | Column) -> Column:
-    """Trim, upper-case and drop every '@' (stock codes)."""
-    return F.upper(F.trim(strip_symbol(c)))
+    """Trim, upper-case, then drop every '@' (stock codes)."""
+    return strip_symbol(F.upper(F.trim(_col(c))))
 
 
 def normalize_label(c: str | Column) -> Column:

@@ -107,7 +107,7 @@ WITH d AS (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, Unit
            FROM invoice_lines
            GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country),
 s AS (SELECT trim(InvoiceNo) AS invoice_no, starts_with(trim(InvoiceNo), 'C') AS is_cancellation,
-             upper(trim(replace(StockCode, '@', ''))) AS stock_code, trim(Description) AS description,
+             replace(upper(trim(StockCode)), '@', '') AS stock_code, trim(Description) AS description,
              TRY_CAST(trim(Quantity) AS INTEGER) AS quantity, TRY_CAST(trim(UnitPrice) AS DECIMAL(12,2)) AS unit_price,
              try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS invoice_ts,
              TRY_CAST(regexp_replace(trim(CustomerID), '\.0$', '') AS BIGINT) AS customer_id,
@@ -136,7 +136,7 @@ FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 TOP_STOCK_CODES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, stock_code) AS INTEGER) AS rank, stock_code, lines
-FROM (SELECT upper(trim(replace(StockCode, '@', ''))) AS stock_code, CAST(COUNT(*) AS BIGINT) AS lines
+FROM (SELECT replace(upper(trim(StockCode)), '@', '') AS stock_code, CAST(COUNT(*) AS BIGINT) AS lines
       FROM invoice_lines WHERE StockCode IS NOT NULL GROUP BY 1)
 ORDER BY lines DESC, stock_code LIMIT 20
 """
