@@ -16,6 +16,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 # digits: every other ASCII character separates them, other scripts stay whole.
 NON_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The same words of a text whose A-Z have not been lower-cased yet.
+NON_ALPHANUMERIC_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,6 +42,15 @@ def split_words(text: Column, gap: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
 
 
+def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """A stored table marked for broadcast if it has at most ``most_rows`` rows, else as it is.
+
+    Meant for narrow tables whose rows have a bounded width; Spark picks a
+    shuffled join for the larger ones.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder in shared storage and read back.
 

@@ -3,7 +3,7 @@
 The index stores where each word of the benchmark stands in each training text.
 A window of benchmark words is looked up by its two rarest words: their lists of
 places, each moved back by the word's place in the item, must agree on where the
-item would start.  Only texts in which they do are compared word by word.
+item would start.  Where they do, the lists of all its other words are intersected too.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.columns import NON_ALPHANUMERIC, let, lower_ascii, split_words, stored
+from lakeward.llm.columns import (
+    NON_ALPHANUMERIC, NON_ALPHANUMERIC_ANY_CASE, lower_ascii, small_side, split_words, stored,
+)
 
 WINDOW = 10
 
@@ -24,69 +26,103 @@ def matching_words(text: Column) -> Column:
 def build_index(texts: DataFrame, vocabulary: DataFrame, text: str = "text") -> DataFrame:
     """Postings ``(term, text_id, place)`` of all words in ``vocabulary(term)``, stored.
 
-    ``text_id`` is a hash of the text, so copies share their postings.  Matches are
-    compared with the text itself later on, which makes a clash of hashes harmless.
+    ``text_id`` is a 64-bit hash of the text, so copies share their matches.
     """
     words = texts.select(F.xxhash64(text).alias("text_id"), F.posexplode(matching_words(F.col(text))).alias("place", "term"))
     return stored(words.join(vocabulary, "term").select("term", "text_id", "place"), "postings")
 
 
-def rare_pairs(items: DataFrame, index: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``items(item_id, item)`` with ``pairs``: the places of the two rarest words of each window.
+def count_terms(index: DataFrame) -> DataFrame:
+    """``(term, n)``: how often each word of the index stands in the training texts."""
+    return stored(index.groupBy("term").agg(F.count("*").alias("n")), "term-counts")
+
+
+def rare_pairs(items: DataFrame, counts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``items(item_no, item)`` with ``pairs``: the places of the two rarest words of each window.
 
     An item shorter than a window is one window.  Windows with a word that no
     training text has cannot occur and are left out.
     """
-    found = index.groupBy("term").agg(F.count("*").alias("n"))
-    placed = items.select("item_id", "item", F.posexplode("item").alias("at", "term"))
-    counted = placed.join(found, "term", "left").groupBy("item_id", "item").agg(
+    placed = items.select("item_no", "item", F.posexplode("item").alias("at", "term"))
+    counted = placed.join(counts, "term", "left").groupBy("item_no", "item").agg(
         F.sort_array(F.collect_set(F.struct("at", "n"))).alias("counts"))
 
-    def pair(counts: Column, start: Column) -> Column:
+    def pair(start: Column) -> Column:
         by_count = F.sort_array(F.transform(
-            F.slice(counts, start + 1, F.least(F.lit(window), F.size(counts))), lambda c: F.struct(c["n"], c["at"])))
+            F.slice("counts", start + 1, F.least(F.lit(window), F.size("counts"))), lambda c: F.struct(c["n"], c["at"])))
         first, second = F.get(by_count, F.lit(0)), F.coalesce(F.get(by_count, F.lit(1)), F.get(by_count, F.lit(0)))
         return F.when(first["n"].isNotNull(), F.struct(first["at"].alias("first"), second["at"].alias("second")))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("counts") - window, F.lit(0)))
-    pairs = F.array_distinct(F.transform(starts, lambda start: pair(F.col("counts"), start)))
-    return counted.select("item_id", "item", F.array_compact(pairs).alias("pairs")).where(F.size("pairs") > 0)
+    pairs = F.array_compact(F.array_distinct(F.transform(starts, pair)))
+    return counted.select("item_no", "item", pairs.alias("pairs")).where(F.size("pairs") > 0)
 
 
 def phrase_candidates(index: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(text_id, item_id, item, shift)``: texts where both words of a pair fit an item starting at ``shift``."""
+    """``(text_id, item_no, shift)``: texts where both words of a pair fit an item starting at ``shift``."""
     places = F.array_distinct(F.flatten(F.transform("pairs", lambda p: F.array(p["first"], p["second"]))))
-    sought = pairs.withColumn("at", F.explode(places)).withColumn("term", F.get("item", F.col("at")))
-    hits = index.join(sought, "term").groupBy("text_id", "item_id", "item", "pairs", (F.col("place") - F.col("at")).alias("shift"))
-    met = hits.agg(F.collect_set("at").alias("met"))
+    sought = pairs.select("item_no", "item", F.explode(places).alias("at")).select(
+        "item_no", "at", F.get("item", F.col("at")).alias("term"))
+    hits = index.join(small_side(stored(sought, "sought")), "term")
+    met = hits.groupBy("text_id", "item_no", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("met"))
     both = F.exists("pairs", lambda p: F.array_contains("met", p["first"]) & F.array_contains("met", p["second"]))
-    return met.where(both).select("text_id", "item_id", "item", "shift")
+    return met.join(
+        small_side(pairs.select("item_no", "pairs")), "item_no").where(both).select("text_id", "item_no", "shift")
 
 
-def near_items(index: DataFrame, items: DataFrame, words: int = 3, span: int = 20) -> DataFrame:
-    """``(text_id, item_id)`` where the ``words`` rarest different words of an item stand within ``span`` words.
+def near_items(index: DataFrame, items: DataFrame, counts: DataFrame, words: int = 3, span: int = 20) -> DataFrame:
+    """``(text_id, item_no)`` where the ``words`` rarest different words of an item stand within ``span`` words.
 
     Unlike a phrase they may come in any order with anything between them.
-    Items with fewer different words, or with a word no text has among those, match nothing.
+    Items with fewer different words in the training texts match nothing.
     """
-    found = index.groupBy("term").agg(F.count("*").alias("n"))
-    terms = items.select("item_id", "item", F.explode(F.array_distinct("item")).alias("term")).join(found, "term")
-    rarest = terms.groupBy("item_id", "item").agg(F.slice(F.sort_array(F.collect_set(F.struct("n", "term"))), 1, words).alias("t"))
-    sought = rarest.where(F.size("t") == words).select("item_id", "item", F.explode("t.term").alias("term"))
-    ahead = Window.partitionBy("text_id", "item_id", "item").orderBy("place").rangeBetween(0, span - 1)
-    return index.join(sought, "term").withColumn("near", F.size(F.collect_set("term").over(ahead))).where(
-        F.col("near") == words).select("text_id", "item_id").distinct()
-
+    terms = items.select("item_no", F.explode(F.array_distinct("item")).alias("term")).join(counts, "term")
+    rarest = terms.groupBy("item_no").agg(F.slice(F.sort_array(F.collect_set(F.struct("n", "term"))), 1, words).alias("t"))
+    sought = rarest.where(F.size("t") == words).select("item_no", F.explode("t.term").alias("term"))
+    ahead = Window.partitionBy("text_id", "item_no").orderBy("place").rangeBetween(0, span - 1)
+    hits = index.join(small_side(stored(sought, "sought")), "term")
+    return hits.withColumn("near", F.size(F.collect_set("term").over(ahead))).where(
+        F.col("near") == words).select("text_id", "item_no").distinct()
 
-def _verified(words: Column, item: Column, shift: Column, window: int) -> Column:
-    """Starts of the windows of ``item`` that stand in ``words`` when it is laid at ``shift``."""
-    length = F.least(F.lit(window), F.size(item))
-    return F.filter(F.sequence(F.lit(0), F.size(item) - length), lambda start: (shift + start >= 0) & (
-        F.slice(words, F.greatest(shift + start, F.lit(0)) + 1, length) == F.slice(item, start + 1, length)))
 
+def exact_phrases(index: DataFrame, candidates: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``(text_id, item_id, places)``: the words of a text that lie in a window of an item.
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    For each candidate all words of the item are looked up where they should
+    stand; a window occurs if none of its words is missing there.
+    """
+    words = items.select("item_no", F.posexplode("item").alias("at", "term"))
+    agreed = index.join(small_side(candidates), "text_id").withColumn("at", F.col("place") - F.col("shift")).join(
+        small_side(stored(words, "item-words")), ["item_no", "at", "term"])
+    runs = agreed.groupBy("text_id", "item_no", "shift").agg(F.sort_array(F.collect_set("at")).alias("found"))
+    sizes = items.select("item_no", "item_id", F.least(F.lit(window), F.size("item")).alias("length"))
+    last = F.col("length") - 1
+    starts = F.filter("found", lambda at, k: F.coalesce(F.get("found", k + last) == at + last, F.lit(False)))
+    places = F.array_distinct(F.flatten(F.transform(
+        starts, lambda at: F.sequence(F.col("shift") + at, F.col("shift") + at + last))))
+    return runs.join(small_side(sizes), "item_no").select("text_id", "item_id", places.alias("places")).where(F.size("places") > 0)
+
+
+def match_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    """``(text_id, n_hit, item_ids, near_item_ids)`` of every text that shares anything with the benchmark."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), matching_words(F.col(item_text)).alias("item"))
+    items = stored(items.where(F.size("item") > 0).distinct().withColumn("item_no", F.xxhash64("item_id", "item")), "items")
+    index = build_index(docs, small_side(stored(items.select(F.explode("item").alias("term")).distinct(), "vocabulary")), text)
+    counts = count_terms(index)
+    candidates = stored(phrase_candidates(index, stored(rare_pairs(items, counts, window), "rare-pairs")), "candidates")
+    phrases = exact_phrases(index, candidates, items, window).groupBy("text_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
+        F.collect_set("item_id").alias("item_ids"))
+    near = near_items(index, items, counts).join(small_side(items.select("item_no", "item_id")), "item_no").groupBy(
+        "text_id").agg(F.sort_array(F.collect_set("item_id")).alias("near_item_ids"))
+    none = F.array().cast("array<string>")
+    return stored(phrases.join(near, "text_id", "full").select(
+        "text_id", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.sort_array(F.coalesce("item_ids", none)).alias("item_ids"),
+        F.coalesce("near_item_ids", none).alias("near_item_ids")), "matches")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: str | int) -> DataFrame:
     """Add what each document shares with the benchmark, word for word.
 
     ``n_words``; ``n_hit``, words inside any occurrence of a window of ``window``
@@ -96,27 +132,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     and empty texts and items have no words and match nothing.  Repeated items
     count once, and every row of ``docs`` comes back, repeated ones included.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), matching_words(F.col(item_text)).alias("item"))
-    items = items.where(F.size("item") > 0).distinct()
-    index = build_index(docs, items.select(F.explode("item").alias("term")).distinct(), text)
-    phrases = phrase_candidates(index, stored(rare_pairs(items, index, window), "rare-pairs"))
-    candidates = phrases.groupBy("text_id").agg(F.collect_list(F.struct("item_id", "item", "shift")).alias("_laid"))
-    near = near_items(index, items).groupBy("text_id").agg(F.sort_array(F.collect_set("item_id")).alias("near_item_ids"))
-    found = stored(candidates.join(near, "text_id", "full").withColumnRenamed("text_id", "_id"), "candidates")
-
-    def hits(words: Column, laid: Column) -> Column:
-        return F.filter(F.transform(laid, lambda a: F.struct(
-            a["item_id"].alias("item_id"), F.flatten(F.transform(
-                _verified(words, a["item"], a["shift"], window), lambda start: F.sequence(
-                    a["shift"] + start, a["shift"] + start + F.least(F.lit(window), F.size(a["item"])) - 1))).alias("places"))),
-            lambda h: F.size(h["places"]) > 0)
-
-    rows = docs.drop("near_item_ids").join(found, F.xxhash64(F.col(text)) == F.col("_id"), "left")
-    rows = rows.withColumn("_words", matching_words(F.col(text)))
-    rows = rows.withColumn("_hits", F.when(F.col("_laid").isNotNull(), let(F.col("_words"), lambda w: hits(w, F.col("_laid")))))
-    rows = rows.withColumn("n_words", F.size("_words").cast("long"))
-    return rows.withColumns({
-        "n_hit": F.coalesce(F.size(F.array_distinct(F.flatten("_hits.places"))), F.lit(0)).cast("long"),
-        "item_ids": F.coalesce(F.sort_array(F.array_distinct("_hits.item_id")), F.array().cast("array<string>")),
-        "near_item_ids": F.coalesce("near_item_ids", F.array().cast("array<string>")),
-    }).drop("_id", "_laid", "_words", "_hits")
+    found = match_texts(docs, benchmark, text, **options).withColumnRenamed("text_id", "_found")
+    rows = docs.drop("n_hit", "item_ids", "near_item_ids").withColumns({
+        "n_words": F.size(split_words(F.col(text), NON_ALPHANUMERIC_ANY_CASE)).cast("long"), "_id": F.xxhash64(text)})
+    none = F.array().cast("array<string>")
+    return rows.join(found, F.col("_id") == F.col("_found"), "left").withColumns({
+        "n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", none),
+        "near_item_ids": F.coalesce("near_item_ids", none)}).drop("_id", "_found")
+
+
+def without_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: str | int) -> DataFrame:
+    """The rows of ``docs`` that hold no window of the benchmark."""
+    hit = stored(match_texts(docs, benchmark, text, **options).where("n_hit > 0").select(F.col("text_id").alias("_id")), "hit")
+    return docs.withColumn("_id", F.xxhash64(text)).join(small_side(hit), "_id", "left_anti").drop("_id")

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import SPACES, split_words
+
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i", "*": "aeiou",
 }
 # Costs, as negative log chances, of the ways in which a letter gets disguised.
-REPLACED, REPEATED, SET_APART, WORD_BREAK, DROPPED_SIGN = 2.0, 0.5, 0.3, 1.5, 5.0
+REPLACED, REPEATED, SET_APART, WORD_BREAK, DROPPED_SIGN = 2.0, 0.5, 0.3, 1.5, 12.0
 
 # Letter codes: 0 is anything between words, 1 to 26 are a to z, 27 is any other letter.
 CODES = 28
@@ -35,7 +37,7 @@ CODE_OF_BYTE = bytes(b - 96 if 97 <= b <= 122 else 27 if b >= 0xC0 or b == 63 el
 INSIDE_SIGN = re.compile(r"[^\W\d_]*[\d\W_]+[^\W\d_]|^[@$][^\W\d_]")
 LETTER_RUN = re.compile(r"([^\W\d_])\1\1")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:[ .\-_]\S){2,}(?!\S)")
-OUTER_MARKS = re.compile(r"^[^\w@$]+|[\W_]+$")
+OUTER_MARKS = re.compile(r"^[^\w@$]+|(?:[^\w$]|_|\${3,})+$")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -126,16 +128,30 @@ class ToxicityModel:
 def telling_beginnings(rows: list[tuple[str, int, int]]) -> dict[str, float]:
     """Chances by beginning from ``(beginning, toxic texts, texts)``.
 
-    A beginning goes if a longer one has nearly all of its toxic texts: then it
-    is that longer one which tells.
+    A beginning goes if it owes its toxic texts to a single longer one: then it is
+    that one which tells.  It stays if the texts without any one longer beginning
+    are still a tenth of its toxic texts at least, and most of them toxic.
     """
-    toxic = {start: bad for start, bad, _ in rows}
+    counts = {start: (bad, n) for start, bad, n in rows}
     covered = set()
-    for start, bad in toxic.items():
-        shorter = start[:-1]
-        if bad >= 0.9 * toxic.get(shorter, float("inf")):
-            covered.add(shorter)
-    return {start: (bad + 0.5) / (n + 1) for start, bad, n in rows if start not in covered}
+    for start, (bad, n) in counts.items():
+        whole_bad, whole = counts.get(start[:-1], (0, 0))
+        if whole and (whole_bad - bad < 0.1 * whole_bad or 2 * (whole_bad - bad) < whole - n):
+            covered.add(start[:-1])
+    return {start: (bad + 0.5) / (n + 1) for start, (bad, n) in counts.items() if start not in covered}
+
+
+def distinct_texts(lessons: DataFrame) -> DataFrame:
+    """``lessons`` without most near-copies, whose shared words would pass for evidence.
+
+    Texts with the same smallest, or the same largest, hash of three words in a
+    row count as one; near-copies mostly agree in both.
+    """
+    hashes = F.transform("_words", lambda w, i: F.xxhash64(
+        w, F.get("_words", i + 1), F.get("_words", i + 2)))
+    marked = lessons.withColumn("_words", split_words(F.col("text"), SPACES)).withColumn("_hashes", hashes)
+    marked = marked.select(*lessons.columns, F.array_min("_hashes").alias("_low"), F.array_max("_hashes").alias("_high"))
+    return marked.dropDuplicates(["_low"]).dropDuplicates(["_high"]).select(*lessons.columns)
 
 
 def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -153,8 +169,8 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
     known = labelled.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
         F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).dropDuplicates(["_key"])
     chosen = known.orderBy(F.xxhash64("_key"), "_key").limit(most_labelled)
-    lessons = docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
-        F.col(text), F.col("_label"))
+    lessons = distinct_texts(docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
+        F.col(text).alias("text"), F.col("_label")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
