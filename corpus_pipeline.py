@@ -37,8 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontaminate.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(F.col("n_hit") == 0).select(docs.columns)
+    return decontaminate.without_contamination(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
