@@ -1,9 +1,8 @@
 """Reading the pipeline event log: its schema and the fields held in ``details``.
 
-``details`` is JSON text.  It is parsed once per row with ``from_json`` against
-the few paths the reports need; a corrupt-record column tells complete JSON
-objects from truncated or unparseable text, so a cut-off document never yields
-half its fields.
+``details`` is JSON text.  It is parsed once per row, as a whole, so a cut-off
+document never yields half its fields; the few fields that reports need are then
+read one by one.
 """
 
 from __future__ import annotations
@@ -33,31 +32,6 @@ EVENT_LOG_SCHEMA = T.StructType([
 
 EVENT_COLUMNS = [f.name for f in EVENT_LOG_SCHEMA.fields]
 
-# One rule's outcome inside a progress event; counters are bigint so values
-# above 2^31 survive.
-EXPECTATION_TYPE = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("dataset", T.StringType()),
-    T.StructField("passed_records", T.LongType()),
-    T.StructField("failed_records", T.LongType()),
-])
-EXPECTATIONS_TYPE = T.ArrayType(EXPECTATION_TYPE)
-
-_CORRUPT = "_malformed_details"
-
-DETAILS_TYPE = T.StructType([
-    T.StructField("flow_progress", T.StructType([
-        T.StructField("status", T.StringType()),
-        T.StructField("metrics", T.StructType([T.StructField("num_output_rows", T.LongType())])),
-        T.StructField("data_quality", T.StructType([
-            T.StructField("dropped_records", T.LongType()),
-            T.StructField("expectations", EXPECTATIONS_TYPE),
-        ])),
-    ])),
-    T.StructField("update_progress", T.StructType([T.StructField("state", T.StringType())])),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
 EXPECTATIONS_PATH = "$.flow_progress.data_quality.expectations"
 
 # Event types and states named by the reports.
@@ -68,34 +42,39 @@ RUNNING = "RUNNING"
 FINAL_STATES = ("COMPLETED", "FAILED")
 
 
-def parse_details(details: str | Column = "details") -> Column:
-    col = F.col(details) if isinstance(details, str) else details
-    return F.from_json(col, DETAILS_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-
-
 def with_details(events: DataFrame) -> DataFrame:
-    """Add the parsed progress fields of ``details``.
+    """Add the progress fields of ``details``.
 
-    Added columns: ``details_valid`` (one complete JSON object),
-    ``status``, ``num_output_rows``, ``dropped_records``, ``expectations``
+    Added columns: ``details_valid`` (one complete JSON object and nothing
+    else), ``status``, ``num_output_rows``, ``dropped_records``, ``expectations``
     (JSON text of the rule array), ``expectation_items`` (the parsed array)
-    and ``update_state``.  All are NULL when ``details`` is not valid JSON.
+    and ``update_state``.  All are NULL when ``details`` is not valid JSON.  A
+    field that does not fit its type is NULL and leaves the others alone.
     """
-    parsed = parse_details()
-    valid = F.col("details").isNotNull() & F.col("_d").isNotNull() & F.col(f"_d.{_CORRUPT}").isNull()
+    # Wrapped in an array, text with anything after its first value either does
+    # not parse or has more than one element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("details"), F.lit("]"))), "$", "array<variant>")
+    valid = (F.size(values) == 1) & F.schema_of_variant(F.get(values, F.lit(0))).startswith("OBJECT")
+
+    def read(item: Column, path: str) -> Column:
+        return F.try_variant_get(item, path, "string")
+
+    def rule(item: Column) -> Column:
+        return F.struct(
+            read(item, "$.name").alias("name"), read(item, "$.dataset").alias("dataset"),
+            read(item, "$.passed_records").try_cast("bigint").alias("passed_records"),
+            read(item, "$.failed_records").try_cast("bigint").alias("failed_records"))
+
+    details = F.col("_d")
     return (
-        events.withColumn("_d", parsed)
-        .withColumn("details_valid", F.coalesce(valid, F.lit(False)))
-        .withColumn("status", F.when(F.col("details_valid"), F.col("_d.flow_progress.status")))
-        .withColumn("num_output_rows",
-                    F.when(F.col("details_valid"), F.col("_d.flow_progress.metrics.num_output_rows")))
-        .withColumn("dropped_records",
-                    F.when(F.col("details_valid"), F.col("_d.flow_progress.data_quality.dropped_records")))
-        .withColumn("expectation_items",
-                    F.when(F.col("details_valid"), F.col("_d.flow_progress.data_quality.expectations")))
-        .withColumn("expectations",
-                    F.when(F.col("details_valid"), F.get_json_object("details", EXPECTATIONS_PATH)))
-        .withColumn("update_state", F.when(F.col("details_valid"), F.col("_d.update_progress.state")))
+        events.withColumn("_d", F.when(valid, F.get(values, F.lit(0))))
+        .withColumn("details_valid", details.isNotNull())
+        .withColumn("status", read(details, "$.flow_progress.status"))
+        .withColumn("num_output_rows", read(details, "$.flow_progress.metrics.num_output_rows").try_cast("bigint"))
+        .withColumn("dropped_records", read(details, "$.flow_progress.data_quality.dropped_records").try_cast("bigint"))
+        .withColumn("expectation_items", F.transform(F.try_variant_get(details, EXPECTATIONS_PATH, "array<variant>"), rule))
+        .withColumn("expectations", F.when(F.col("details_valid"), F.get_json_object("details", EXPECTATIONS_PATH)))
+        .withColumn("update_state", read(details, "$.update_progress.state"))
         .drop("_d")
     )
 
@@ -103,8 +82,3 @@ def with_details(events: DataFrame) -> DataFrame:
 def newest_first() -> list[Column]:
     """Event order of every "latest" report: timestamp, then id, both descending."""
     return [F.col("timestamp").desc(), F.col("id").desc()]
-
-
-def newest_key() -> Column:
-    """A struct whose maximum is the newest event (timestamp, ties to the greater id)."""
-    return F.struct(F.col("timestamp"), F.col("id"))

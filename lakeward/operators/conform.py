@@ -50,7 +50,17 @@ def _q(name: str) -> Column:
 
 def _convert(source: Column, source_type: T.DataType, target: T.DataType) -> Column:
     """Convert without silent loss: atomic values go through their text form, so
-    1.5 does not become the integer 1 (it does not convert, and is rescued)."""
+    1.5 does not become the integer 1 (it does not convert, and is rescued).
+    Fields of structs, also inside arrays, are matched by name."""
+    if source_type == target:
+        return source
+    if isinstance(source_type, T.StructType) and isinstance(target, T.StructType):
+        seen = {f.name.lower(): f for f in source_type.fields}
+        fields = [_convert(source[seen[f.name.lower()].name], seen[f.name.lower()].dataType, f.dataType).alias(f.name)
+                  if f.name.lower() in seen else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
+        return F.when(source.isNotNull(), F.struct(*fields))
+    if isinstance(source_type, T.ArrayType) and isinstance(target, T.ArrayType):
+        return F.transform(source, lambda item: _convert(item, source_type.elementType, target.elementType))
     if isinstance(source_type, (T.StructType, T.ArrayType, T.MapType)) or \
             isinstance(target, (T.StructType, T.ArrayType, T.MapType)):
         return source.try_cast(target)
@@ -105,7 +115,10 @@ def conform_fixed(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif df.schema[source].dataType == f.dataType:
             cols.append(_q(source).alias(f.name))
         else:
-            cols.append(_q(source).try_cast(f.dataType).alias(f.name))
+            nested = isinstance(f.dataType, (T.StructType, T.ArrayType))
+            source_type = df.schema[source].dataType
+            cols.append((_convert(_q(source), source_type, f.dataType) if nested else _q(source).try_cast(f.dataType))
+                        .alias(f.name))
     return df.select(*cols)
 
 

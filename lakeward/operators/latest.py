@@ -116,26 +116,20 @@ def merge_in_portions(spark: SparkSession, table: str, updates: DataFrame, keys:
     return merge_latest(spark, table, rest, keys, order, purpose, comment)
 
 
-def next_in_key(df: DataFrame, key: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
+def next_in_key(df: DataFrame, key: str, order: str, out: str, span: int) -> DataFrame:
     """Add ``out``: the next greater ``order`` value within the same ``key`` (NULL for the last).
 
-    A window partitioned by ``key`` would sort a hot key's rows in one task.
-    Instead rows are range-partitioned on ``(key, order)``, which splits a hot
-    key over several partitions while keeping global order; the next value is
-    taken inside each partition, and only each partition's last row looks
-    across the boundary, using a table with one row per partition (a proven,
-    small broadcast).  ``order`` values must be distinct within a key.  Both
-    uses of the partition id read one range exchange, which Spark plans once
-    and reuses.
+    A window over a whole key would sort a hot key's rows in one task.  Each key
+    is cut into spans of ``span`` units of ``order``, a fixed function of the
+    value.  The next value lies in the same span or is the first one of the key's next
+    span, which an aggregate with one row per key and span knows.  ``order``
+    values must be distinct whole numbers within a key.
     """
-    spark = df.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, key, order).sortWithinPartitions(key, order)
-              .withColumn("__part", F.spark_partition_id()))
-    firsts = (ranged.groupBy("__part").agg(F.min(F.struct(F.col(key).alias("k"), F.col(order).alias("o"))).alias("__first"))
-              .withColumn("__following", F.lead("__first").over(Window.orderBy("__part"))))
-    inside = Window.partitionBy("__part", key).orderBy(order)
-    with_next = ranged.withColumn("__inside_next", F.lead(order).over(inside))
-    crossing = F.when(F.col("__following.k") == F.col(key), F.col("__following.o"))
-    joined = with_next.join(F.broadcast(firsts.select("__part", "__following")), "__part", "left")
-    return joined.withColumn(out, F.coalesce(F.col("__inside_next"), crossing)).drop("__part", "__inside_next", "__following")
+    spans = df.withColumn("__span", F.floor(F.col(order) / span))
+    firsts = spans.groupBy(F.col(key).alias("__key"), F.col("__span").alias("__of")).agg(F.min(order).alias("__first"))
+    firsts = firsts.withColumn("__following", F.lead("__first").over(Window.partitionBy("__key").orderBy("__of")))
+    inside = Window.partitionBy(key, "__span").orderBy(order)
+    joined = spans.withColumn("__inside", F.lead(order).over(inside)).join(
+        firsts, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__span") == F.col("__of")), "left")
+    return joined.withColumn(out, F.coalesce("__inside", "__following")).drop(
+        "__span", "__key", "__of", "__first", "__following", "__inside")

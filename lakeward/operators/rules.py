@@ -26,10 +26,6 @@ RULE_SET_TABLES = {
     "activity": "activity_feed",
 }
 
-# Rules are collected to the driver to build expressions; a rule table beyond
-# this size is a configuration error, not data.
-MAX_RULES = 10_000
-
 MISSING_COLUMN = "missing column "
 DUPLICATE_NAME = "duplicate name"
 
@@ -53,14 +49,14 @@ def rules_by_tag(rules: DataFrame, rule_set: str, tag: str) -> DataFrame:
     rules with the same name raise :class:`RuleError` naming it.
     """
     selected = rules.where((F.col("rule_set") == rule_set) & (F.col("tag") == tag)).select("name", "constraint")
-    duplicates = [r["name"] for r in selected.groupBy("name").count().where("count > 1").limit(MAX_RULES).collect()]
-    if duplicates:
-        raise RuleError(f"duplicate rule name {sorted(duplicates)[0]!r} in rule set {rule_set!r}, tag {tag!r}")
+    duplicate = selected.groupBy("name").count().where("count > 1").orderBy("name").first()
+    if duplicate:
+        raise RuleError(f"duplicate rule name {duplicate['name']!r} in rule set {rule_set!r}, tag {tag!r}")
     return selected
 
 
 def collect_rules(rules: DataFrame, rule_set: str | None = None, tag: str | None = None) -> list[Rule]:
-    """Bring the (small) rule table to the driver, checking its size.
+    """Bring the rule table, which is configuration, to the driver.
 
     Rules keep the order in which the rule table lists them (its first
     occurrence, for a rule listed twice), so per-rule columns come out in a
@@ -72,10 +68,7 @@ def collect_rules(rules: DataFrame, rule_set: str | None = None, tag: str | None
     if tag is not None:
         rules = rules.where(F.col("tag") == tag)
     unique = rules.groupBy("rule_set", "tag", "name", "constraint").agg(F.min("_pos").alias("_pos"))
-    rows = unique.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} rules selected")
-    rows = sorted(rows, key=lambda r: r["_pos"])
+    rows = sorted(unique.collect(), key=lambda r: r["_pos"])
     return [Rule(r["rule_set"], r["tag"], r["name"], r["constraint"]) for r in rows]
 
 

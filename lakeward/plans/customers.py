@@ -12,6 +12,8 @@ from lakeward.sources.tables import CUSTOMER_FEED, read_table
 CURRENT_COLUMNS = ["customer_id", "customer_name", "state", "city", "postcode", "street", "number", "unit",
                    "ship_to_address", "valid_from", "units_purchased", "loyalty_segment", "updated_at"]
 
+MONTH_SECONDS = 30 * 86_400
+
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CUSTOMER_FEED)
@@ -49,16 +51,16 @@ def customers_current_upsert(spark: SparkSession, tables_dir: str, table: str =
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history with validity intervals derived from the next version's start.
 
-    De-duplication is an aggregate; the next start per customer is found on
-    range-partitioned rows, so a customer with very many versions is split
-    over several tasks instead of sorted in one.
+    De-duplication is an aggregate; the next start per customer is found within
+    spans of a month, so a customer with very many versions is split over
+    several tasks instead of sorted in one.
     """
     feed = _feed(spark, tables_dir).select(
         F.trim("customer_id").alias("customer_id"), epoch_seconds_text("valid_from").alias("valid_from_s"),
         "landed_at", "source_file", "customer_name", "state", "city").where(F.col("valid_from_s").isNotNull())
     versions = latest_by_key(feed, ["customer_id", "valid_from_s"], ["landed_at", "source_file"],
                              ["customer_name", "state", "city"])
-    return (next_in_key(versions, "customer_id", "valid_from_s", "_next")
+    return (next_in_key(versions, "customer_id", "valid_from_s", "_next", span=MONTH_SECONDS)
             .select("customer_id", F.timestamp_seconds("valid_from_s").alias("valid_from"),
                     F.timestamp_seconds("_next").alias("valid_until"), F.col("_next").isNull().alias("is_current"),
                     "customer_name", "state", "city"))

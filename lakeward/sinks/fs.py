@@ -63,7 +63,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
-        return None
+        # write_text stopped between removing the old text and renaming the new one.
+        hpath = _fs_and_path(spark, path + ".tmp")[1]
+        if not fs.exists(hpath):
+            return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(hpath)
     try:

@@ -27,6 +27,7 @@ import json
 import traceback
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,6 @@ class Ingestion:
     properties: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = 10_000
     file_glob: str | None = None
-    infer_from_files: int = 1_000
 
     @property
     def table_location(self) -> str:
@@ -151,8 +151,8 @@ def save_schema(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> No
 
 
 def resolve_schema(spark: SparkSession, ing: Ingestion) -> T.StructType:
-    """The saved schema wins; else the pinned one; else inferred once from the
-    oldest landed files, then saved for later runs."""
+    """The saved schema wins; else the pinned one; else inferred once from
+    all landed files, then saved for later runs."""
     schema = saved_schema(spark, ing)
     if schema is not None:
         return schema
@@ -164,21 +164,17 @@ def resolve_schema(spark: SparkSession, ing: Ingestion) -> T.StructType:
 
 
 def _infer(spark: SparkSession, ing: Ingestion) -> T.StructType:
-    """Infer types from the oldest ``infer_from_files`` landed files.
-
-    Only file metadata is listed to pick them; columns that appear in later
-    files are added (evolve) or rescued (rescue) when those files arrive.
-    """
+    """Infer column names and types from all files that have landed so far."""
+    missing = IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
     if not fs.exists(spark, ing.source_path):
-        raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", ing.glob).load(ing.source_path)
-               .select("path", "modificationTime"))
-    oldest = [r["path"] for r in listing.orderBy("modificationTime", "path").limit(ing.infer_from_files).collect()]
-    if not oldest:
-        raise IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
+        raise missing
+    landed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", ing.glob).load(ing.source_path).select("path"))
+    if landed.isEmpty():
+        raise missing
     try:
-        inferred = _reader(spark, ing).load(oldest).schema
+        inferred = (_reader(spark, ing).option("recursiveFileLookup", "true").option("pathGlobFilter", ing.glob)
+                    .load(ing.source_path).schema)
     except Exception as exc:
         raise IngestionError(f"cannot infer a schema from {ing.source_path}: {exc}") from exc
     inferred = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
@@ -205,7 +201,35 @@ def ensure_table(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> N
 # ---------------------------------------------------------------------------
 # one micro-batch
 
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The CSV files of a batch by their first line."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    heads = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in heads.collect():
+        groups.setdefault(row["header"], []).append(row["path"])
+    return groups if len(groups) > 1 else {header: paths for header in groups}
+
+
+def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Files with the same columns in another order, or other columns, are read by their own header."""
+    types = {f.name.lower(): f for f in schema.fields}
+    parts = []
+    for files in _files_by_header(spark, paths).values():
+        reader = _reader(spark, ing, infer=False)
+        if ing.mode == FIXED:
+            names = reader.load(files).columns
+            reader = reader.schema(T.StructType([types.get(n.lower(), T.StructField(n, T.StringType())) for n in names]))
+        parts.append(reader.load(files))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    header = ing.read_options.get("header", "true").lower() == "true"
+    if ing.file_format == "csv" and header and schema is not None and "multiLine" not in ing.read_options:
+        return _read_csv_batch(spark, ing, paths, schema)
     if ing.mode == FIXED and schema is not None and ing.file_format != "parquet":
         return _reader(spark, ing, infer=False).schema(schema).load(paths)
     return _reader(spark, ing).load(paths)
@@ -219,7 +243,11 @@ def _conform(spark: SparkSession, ing: Ingestion, data: DataFrame, state: dict)
         seen = apply_hints(data.schema, ing.schema_hints)
         widened, added = evolve_schema(schema, seen)
         if added:
-            spark.sql(f"ALTER TABLE {ing.table} ADD COLUMNS ({ddl(T.StructType(added))})")
+            # A run that stopped before it saved the schema has added them already.
+            present = {c.lower() for c in spark.table(ing.table).columns}
+            absent = [f for f in added if f.name.lower() not in present]
+            if absent:
+                spark.sql(f"ALTER TABLE {ing.table} ADD COLUMNS ({ddl(T.StructType(absent))})")
             save_schema(spark, ing, widened)
             state["schema"] = widened
         return conform_fixed(data, widened)
@@ -292,8 +320,8 @@ def _drain_files(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict
 
 
 def _error_text(exc: BaseException) -> str:
-    return json.dumps({"exception": type(exc).__name__, "message": str(exc)[:2000],
-                       "trace": traceback.format_exception_only(type(exc), exc)[-1][:2000]})
+    return json.dumps({"exception": type(exc).__name__, "message": str(exc),
+                       "trace": traceback.format_exception_only(type(exc), exc)[-1]})
 
 
 def table_rows(spark: SparkSession, ing: Ingestion) -> DataFrame:

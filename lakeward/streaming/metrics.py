@@ -38,10 +38,10 @@ def windowed_line_counts(spark: SparkSession, landing: str, root: str, schema, l
                          window: str = "1 hour", max_files_per_trigger: int | None = 200) -> DataFrame:
     """Hourly invoice-line counts by invoice time, with a lateness watermark.
 
-    A line whose invoice time is older than the watermark (the latest invoice
-    time seen minus ``lateness``) when it arrives is dropped; a window is
-    written once, when the watermark passes its end (append mode into a
-    file sink, exactly once).
+    A line whose window had closed when it arrived (the watermark, the latest
+    invoice time seen minus ``lateness``, had passed its end) is dropped.  Each
+    batch writes the new totals of the windows it touched; a window's total only
+    grows, so its greatest one counts, and windows still open are there too.
     """
     lines = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
     timed = lines.select(parse_utc("InvoiceDate", US_24H_MINUTE_FORMAT).alias("invoice_ts")).where(
@@ -50,8 +50,13 @@ def windowed_line_counts(spark: SparkSession, landing: str, root: str, schema, l
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
     out = join_path(root, "hourly_lines")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
+
     with listing_parallelism(spark):
-        query = (counts.writeStream.format("parquet").outputMode("append").option("path", out)
+        query = (counts.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", join_path(root, "checkpoint")).trigger(availableNow=True).start())
         query.awaitTermination()
-    return spark.read.schema(counts.schema).parquet(out)
+    totals = spark.read.schema(counts.schema).option("recursiveFileLookup", "true").parquet(out)
+    return totals.groupBy("window_start", "window_end").agg(F.max("lines").alias("lines"))

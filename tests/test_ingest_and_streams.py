@@ -280,7 +280,7 @@ def test_next_in_key_splits_hot_keys_and_matches_a_window(spark):
     from lakeward.operators.latest import next_in_key
     rows = [("hot", i * 3) for i in range(500)] + [(f"c{i}", v) for i in range(40) for v in (5, 1, 9)] + [("solo", 7)]
     df = spark.createDataFrame(rows, "k string, v int")
-    got = {(r["k"], r["v"]): r["n"] for r in next_in_key(df, "k", "v", "n", partitions=7).collect()}
+    got = {(r["k"], r["v"]): r["n"] for r in next_in_key(df, "k", "v", "n", span=100).collect()}
     want = {(r["k"], r["v"]): r["n"] for r in
             df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("v"))).collect()}
     assert got == want

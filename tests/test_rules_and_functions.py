@@ -16,6 +16,7 @@ from lakeward.operators.rules import (
 
 PATTERN = "Website RLIKE '[^a-zA-Z0-9_ ]'"
 FRESH = "to_date(updateTime,'M/d/yyyy h:m:s a') > '2010-01-01'"
+from tests.conftest import data_dir
 
 
 def _values(spark, column, values):
@@ -134,3 +135,18 @@ def test_rule_flags_are_never_null_and_list_failures_sorted(spark):
     rows = rule_flags(data, rules, keep=["x"]).orderBy(F.col("x").asc_nulls_last()).collect()
     assert (rows[0]["a_rule"], rows[0]["b_rule"], rows[0]["failed_rules"]) == (True, False, ["b_rule"])
     assert (rows[1]["a_rule"], rows[1]["b_rule"], rows[1]["failed_rules"]) == (False, True, ["a_rule"])
+
+
+def test_session_rule_counts_add_up_to_the_whole_table(spark):
+    from lakeward.plans import quality
+
+    tables = data_dir("odd")
+    per_session = quality.activity_rule_counts_per_session(spark, tables).collect()
+    totals = {}
+    for row in per_session:
+        assert row.passed_records + row.failed_records == row.rows
+        counts = totals.setdefault((row.tag, row.name), [0, 0])
+        counts[0] += row.passed_records
+        counts[1] += row.failed_records
+    whole = quality.all_rule_counts(spark, tables).where("rule_set = 'activity'").collect()
+    assert totals == {(r.tag, r.name): [r.passed_records, r.failed_records] for r in whole}
