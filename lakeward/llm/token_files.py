@@ -13,9 +13,11 @@ give the offset at which each one starts.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NULL_KEY = np.iinfo("i8").min
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 
 class PieceEncoder:
@@ -38,6 +40,8 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task per core; threads inside each would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -46,7 +50,7 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if re.search(r"\s\s|^\s|\s$", text):
+        if text[:1].isspace() or text[-1:].isspace() or re.search(r"\s\s", text):
             first, *rest = re.split(r"(?<=\S) (?=\S)", text)
         else:
             first, *rest = text.split(" ")
@@ -62,6 +66,12 @@ class PieceEncoder:
         return head + b"".join(map(known.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it knows."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
@@ -85,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         part, name = task.partitionId(), f"{task.partitionId():06d}-{task.taskAttemptId()}"
         store, path = _place(folder)
         store.create_dir(path, recursive=True)
-        encoder, lengths = PieceEncoder(tokenizer_json), []
+        encoder, lengths = encoder_of(tokenizer_json), []
         with store.open_output_stream(f"{path}/{name}.ids") as ids, store.open_output_stream(f"{path}/{name}.keys") as keys:
             for batch in batches:
                 for value in batch.column(1):
