@@ -27,11 +27,6 @@ def append_symbol(c: str | Column, symbol: str = "@") -> Column:
     return F.concat(_col(c), F.lit(symbol))
 
 
-def with_symbol_removed(df: DataFrame, column: str, symbol: str = "@") -> DataFrame:
-    """DataFrame form of :func:`strip_symbol`; keeps the column's spelling."""
-    return df.withColumn(column, strip_symbol(column, symbol))
-
-
 def with_symbol_appended(df: DataFrame, column: str, symbol: str = "@") -> DataFrame:
     """DataFrame form of :func:`append_symbol`; keeps the column's spelling."""
     return df.withColumn(column, append_symbol(column, symbol))
@@ -46,11 +41,6 @@ def sanitize_identifier(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), f"[^{IDENTIFIER_CHARACTER_CLASS}]", "_")
 
 
-def has_invalid_character(c: str | Column) -> Column:
-    """TRUE when the text holds a character outside the allowed class (NULL for NULL)."""
-    return _col(c).rlike(f"[^{ALLOWED_CHARACTER_CLASS}]")
-
-
 def only_valid_characters(c: str | Column) -> Column:
     """TRUE when the text is not NULL and every character is allowed; never NULL."""
     col = _col(c)

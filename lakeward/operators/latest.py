@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lakeward.session import new_run_folder
@@ -60,12 +61,14 @@ def merge_latest(spark: SparkSession, table: str, updates: DataFrame, keys: list
     with them: the stored side is already partitioned by the key, so only the
     (small) update side is shuffled, and the result is written back bucketed
     without another exchange.  The new version is written beside the old one
-    and the name then moves to it.
+    and the table then moves to it, so its name always resolves.  ``buckets``
+    counts for a new table only.
     """
     payload = [c for c in updates.columns if c not in keys]
     winners = latest_by_key(updates, keys, list(order), payload).select(*updates.columns)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.catalog.tableExists(table):
+        buckets = int(spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()["data_type"])
         current = spark.table(table)
         joined = current.alias("c").join(winners.alias("u"), on=keys, how="full_outer")
         take = _update_wins(keys, list(order) + [c for c in payload if c not in order])
@@ -92,28 +95,42 @@ def _save_bucketed(spark: SparkSession, df: DataFrame, table: str, keys: list[st
     location = new_run_folder(spark, purpose)
     (df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", location).saveAsTable(staged))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {staged}")  # only the name: both tables are external
+    else:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     if comment:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{comment.replace(chr(39), chr(92) + chr(39))}')")
     return spark.table(table)
 
 
-def merge_in_portions(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], order: list[str],
-                      landed_at: str, purpose: str, comment: str | None = None) -> DataFrame:
-    """Rebuild ``table`` from nothing by merging ``updates`` in two portions:
-    rows landed up to the median landing time, then the rest.
+def merge_new_files(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], order: list[str],
+                    feed: str, purpose: str, comment: str | None = None, file: str = "source_file") -> DataFrame:
+    """Merge the rows of those landed files that ``table`` has not merged before.
 
-    The result equals merging everything at once; running it this way keeps
-    the incremental merge path exercised on every run.
+    ``file`` names the column with a row's landing file; ``<table>_files`` lists
+    the files merged so far.  Without new files nothing is written.  A stop
+    before the list is written only means that files are merged again, which
+    changes nothing.  ``feed`` says where the files come from: a table built
+    from another feed starts anew.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    cutoff = updates.agg(F.percentile_approx(landed_at, 0.5)).collect()[0][0]
-    if cutoff is None:
-        return merge_latest(spark, table, updates, keys, order, purpose, comment)
-    merge_latest(spark, table, updates.where(F.col(landed_at) <= F.lit(cutoff)), keys, order, purpose, comment)
-    rest = updates.where(~(F.col(landed_at) <= F.lit(cutoff)) | F.col(landed_at).isNull())
-    return merge_latest(spark, table, rest, keys, order, purpose, comment)
+    merged = f"{table}_files"
+    if not spark.catalog.tableExists(merged) or not spark.table(merged).where(F.col("feed") != feed).isEmpty():
+        for name in (merged, table):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(merged, path=new_run_folder(spark, f"{purpose}_files"), source="parquet",
+                                  schema=T.StructType.fromDDL("feed string, file string"))
+    known = spark.table(merged).select(F.col("file").alias("_known"))
+    new = updates.select(F.col(file).alias("_file")).distinct().join(
+        known, F.col("_file").eqNullSafe(F.col("_known")), "left_anti")
+    if spark.catalog.tableExists(table) and new.isEmpty():
+        return spark.table(table)
+    rows = updates.join(new, F.col(file).eqNullSafe(F.col("_file")), "left_semi")
+    result = merge_latest(spark, table, rows, keys, order, purpose, comment)
+    new.select(F.lit(feed).alias("feed"), F.col("_file").alias("file")).write.insertInto(merged)
+    return result
 
 
 def next_in_key(df: DataFrame, key: str, order: str, out: str, span: int) -> DataFrame:

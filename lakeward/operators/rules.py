@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Dataset each rule set applies to.
 RULE_SET_TABLES = {
@@ -27,6 +28,7 @@ RULE_SET_TABLES = {
 }
 
 MISSING_COLUMN = "missing column "
+UNKNOWN_RULE_SET = "unknown rule set "
 DUPLICATE_NAME = "duplicate name"
 
 
@@ -106,16 +108,18 @@ def rule_expr(constraint: str) -> Column:
 def missing_column(df: DataFrame, constraint: str) -> str | None:
     """The column a constraint names that ``df`` lacks, or None.
 
-    Resolution happens during analysis on the driver; no job runs.
+    A constraint that is not a condition raises :class:`RuleError`.  Resolution happens during analysis on the driver; no job runs.
     """
     try:
-        df.select(F.expr(lenient(constraint)))
+        outcome = df.select(F.expr(lenient(constraint))).schema[0].dataType
     except AnalysisException as exc:
         condition = exc.getCondition() or ""
         if condition.startswith("UNRESOLVED_COLUMN"):
             name = (exc.getMessageParameters() or {}).get("objectName", "")
             return name.replace("`", "").split(".")[-1]
         raise RuleError(f"constraint {constraint!r} cannot be evaluated: {exc}") from exc
+    if not isinstance(outcome, (T.BooleanType, T.NullType)):
+        raise RuleError(f"constraint {constraint!r} gives {outcome.simpleString()}, not true or false")
     return None
 
 
@@ -162,11 +166,11 @@ def rule_counts(df: DataFrame, rules: list[Rule], group_by: list[str] | None = N
             F.col("_rows").alias("rows"), F.lit(None).cast("bigint").alias("passed_records"),
             F.lit(None).cast("bigint").alias("failed_records"), F.lit(error).alias("error")))
     if not entries:
-        return summary.select(*group_by, *[F.lit(None).cast(t).alias(n) for n, t in _COUNT_COLUMNS]).where(F.lit(False))
+        return summary.select(*group_by, *[F.lit(None).cast(t).alias(n) for n, t in COUNT_COLUMNS]).where(F.lit(False))
     return summary.select(*group_by, F.inline(F.array(*entries)))
 
 
-_COUNT_COLUMNS = [("rule_set", "string"), ("tag", "string"), ("name", "string"), ("rows", "bigint"),
+COUNT_COLUMNS = [("rule_set", "string"), ("tag", "string"), ("name", "string"), ("rows", "bigint"),
                   ("passed_records", "bigint"), ("failed_records", "bigint"), ("error", "string")]
 
 

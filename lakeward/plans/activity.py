@@ -56,12 +56,6 @@ def approx_distinct_users_daily(spark: SparkSession, tables_dir: str, rsd: float
         F.approx_count_distinct("user_id", rsd).alias("users"), F.count(F.lit(1)).alias("events_rows"))
 
 
-def daily_action_counts(events: DataFrame) -> DataFrame:
-    """Distinct events and users per UTC day and normalized action (batch form)."""
-    return events.groupBy(utc_date("event_time").alias("day"), normalize_action("action").alias("action")).agg(
-        F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users"))
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import epoch_seconds_text
-from lakeward.operators.latest import latest_by_key, merge_in_portions, merge_latest, next_in_key
+from lakeward.operators.latest import latest_by_key, merge_new_files, next_in_key
 from lakeward.sources.tables import CUSTOMER_FEED, read_table
 
 CURRENT_COLUMNS = ["customer_id", "customer_name", "state", "city", "postcode", "street", "number", "unit",
@@ -27,23 +27,15 @@ def customer_updates(feed: DataFrame) -> DataFrame:
                        epoch_seconds_text("valid_from").alias("valid_from_seconds"))
 
 
-def merge_customers(spark: SparkSession, feed: DataFrame, table: str = "customers_current") -> DataFrame:
-    """Merge feed rows into the current customers table.
+def customers_current_upsert(spark: SparkSession, tables_dir: str, table: str = "customers_current") -> DataFrame:
+    """Merge newly landed files of the feed into the current customers table and return it.
 
     A version wins with the greater integer ``valid_from``, then the later
     landing, then the greater source file, so a late-landing older version
     never replaces a newer one.
     """
-    merged = merge_latest(spark, table, customer_updates(feed), keys=["customer_id"],
-                          order=["valid_from_seconds", "updated_at", "source_file"],
-                          purpose="customers_current", comment="Current version of each customer")
-    return merged
-
-
-def customers_current_upsert(spark: SparkSession, tables_dir: str, table: str = "customers_current") -> DataFrame:
-    """Build the current customers table by merging the feed in landing order."""
-    merged = merge_in_portions(spark, table, customer_updates(_feed(spark, tables_dir)), keys=["customer_id"],
-                               order=["valid_from_seconds", "updated_at", "source_file"], landed_at="updated_at",
+    merged = merge_new_files(spark, table, customer_updates(_feed(spark, tables_dir)), keys=["customer_id"],
+                               order=["valid_from_seconds", "updated_at", "source_file"], feed=tables_dir,
                                purpose="customers_current", comment="Current version of each customer")
     return merged.select(*CURRENT_COLUMNS)
 

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from lakeward.functions.text import with_symbol_appended
 from lakeward.operators.conform import resolve
 from lakeward.operators.events import expectation_totals
-from lakeward.operators.sample import sample_capped
+from lakeward.operators.sample import FILE_ROW, sample_capped
 from lakeward.plans import bronze
 from lakeward.session import join_path, new_run_folder, use_utc
 from lakeward.sinks.event_log import read_events
+from lakeward.sinks.tables import clear_table
 from lakeward.sources.tables import INVOICE_LINES, MARKET_ROWS, QUALITY_RULES, read_table
 from lakeward.streaming.ingest import run
 
@@ -50,9 +51,8 @@ RETAIL = Scenario(INVOICE_LINES, ("InvoiceNo", "StockCode", "Description", "Quan
 def fault_waves(source: DataFrame, scenario: Scenario, fraction: float, cap: int, seed: int
                 ) -> tuple[DataFrame, DataFrame]:
     """An untouched sample and a corrupted one of the scenario's data columns."""
-    data = source.select(*scenario.data_columns)
-    wave1 = sample_capped(data, fraction, cap, seed, salt="wave1")
-    wave2 = sample_capped(data, fraction, cap, seed, salt="wave2")
+    wave1, wave2 = (sample_capped(source, fraction, cap, seed, wave, FILE_ROW).select(*scenario.data_columns)
+                    for wave in ("wave1", "wave2"))
     wave2 = with_symbol_appended(wave2, resolve(wave2, scenario.corrupt_column))
     return wave1, wave2.withColumn(EXTRA_COLUMN, F.lit(EXTRA_VALUE))
 
@@ -84,7 +84,7 @@ def functional_check(spark: SparkSession, tables_dir: str, scenario: Scenario, s
     rules = read_table(spark, tables_dir, QUALITY_RULES)
     root = new_run_folder(spark, f"functional_{scenario.flow.table}")
     landing = join_path(root, "landing")
-    spark.sql(f"DROP TABLE IF EXISTS {scenario.flow.table}")
+    clear_table(spark, scenario.flow.table)
     land_fault_waves(spark, source, scenario, landing, fraction, cap, seed)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in scenario.data_columns])
     ingestion = bronze.make_ingestion(spark, scenario.flow, landing, join_path(root, "state"), rules=rules,

@@ -9,8 +9,8 @@ from lakeward.functions.dates import parse_us_date
 from lakeward.functions.text import sanitize_identifier as identifier_of
 from lakeward.functions.text import append_symbol as with_symbol
 from lakeward.functions.text import strip_symbol as without_symbol
-from lakeward.operators.latest import merge_in_portions
-from lakeward.operators.sample import sample_capped
+from lakeward.operators.latest import merge_new_files
+from lakeward.operators.sample import FILE_ROW, sample_capped
 from lakeward.sources.tables import MARKET_ROWS, read_table
 
 # Data columns of a market row, in landing order.
@@ -61,8 +61,8 @@ def market_directory_current(spark: SparkSession, tables_dir: str, table: str =
     rows = _markets(spark, tables_dir)
     updates = rows.select("FMID", "MarketName", without_symbol("Website").alias("Website"), "city", "State",
                           "updateTime", F.col("landed_at").alias("updated_at"), "source_file")
-    merged = merge_in_portions(spark, table, updates, keys=["FMID"], order=["updated_at", "source_file"],
-                               landed_at="updated_at", purpose="market_directory",
+    merged = merge_new_files(spark, table, updates, keys=["FMID"], order=["updated_at", "source_file"],
+                               feed=tables_dir, purpose="market_directory",
                                comment="Latest landed version of each market")
     return merged.select("FMID", "MarketName", "Website", "city", "State", "updateTime", "updated_at")
 
@@ -70,7 +70,7 @@ def market_directory_current(spark: SparkSession, tables_dir: str, table: str =
 def sample_capped_markets(spark: SparkSession, tables_dir: str, fraction: float = 0.001, cap: int = 10,
                           seed: int = 7) -> DataFrame:
     """A seeded Bernoulli sample of market rows, at most ``cap`` of them."""
-    return sample_capped(_markets(spark, tables_dir), fraction, cap, seed)
+    return sample_capped(_markets(spark, tables_dir), fraction, cap, seed, row_id=FILE_ROW)
 
 
 # ---------------------------------------------------------------------------

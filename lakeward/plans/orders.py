@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators.latest import latest_by_key, merge_in_portions
+from lakeward.operators.latest import latest_by_key, merge_new_files
 from lakeward.sources.tables import ORDER_FEED, read_table
 
 ORDER_COLUMNS = ["order_number", "customer_id", "customer_name", "order_datetime", "number_of_line_items",
@@ -29,8 +29,8 @@ def current_orders(feed: DataFrame) -> DataFrame:
 def orders_upsert_latest(spark: SparkSession, tables_dir: str, table: str = "sales_orders_current") -> DataFrame:
     """Merge the order feed into the current orders table and return it."""
     updates = _feed(spark, tables_dir).select(*ORDER_COLUMNS, "source_file")
-    merged = merge_in_portions(spark, table, updates, keys=["order_number"], order=["landed_at", "source_file"],
-                               landed_at="landed_at", purpose="sales_orders_current",
+    merged = merge_new_files(spark, table, updates, keys=["order_number"], order=["landed_at", "source_file"],
+                               feed=tables_dir, purpose="sales_orders_current",
                                comment="Latest version of each sales order")
     return merged.select(*ORDER_COLUMNS)
 

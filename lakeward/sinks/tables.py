@@ -9,10 +9,16 @@ never disturbed and no earlier data is deleted.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeward.session import new_run_folder
+from lakeward.sinks import fs
+
+# How the catalog lists the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _quote(text: str) -> str:
@@ -53,6 +59,27 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, purpose: str, comm
     return spark.table(name)
 
 
-def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
-    return {r["key"]: r["value"] for r in rows}
+def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create schema ``name`` if it is absent; its managed tables go below ``location``."""
+    place = f" LOCATION '{_quote(location)}'" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{place}")
+
+
+def clear_table(spark: SparkSession, name: str) -> None:
+    """Empty table ``name`` of this module, keeping its columns, comment and properties.
+
+    The table moves to a new empty folder or lets go of its partitions; files
+    stay for readers that still use them.  An absent table is left absent.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+            parts = (unquote(part).split("=", 1) for part in row[0].split("/"))
+            spec = ", ".join(f"`{k}` = " + ("NULL" if v == NULL_PARTITION else f"'{_quote(v)}'") for k, v in parts)
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})")
+    else:
+        empty = new_run_folder(spark, "cleared")
+        fs.mkdirs(spark, empty)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(empty)}'")
+    spark.catalog.refreshTable(name)

@@ -1,13 +1,10 @@
 """Streaming jobs over landed event files: de-duplication and exact counts.
 
-* :func:`dedupe_stream` appends each event once, from its earliest-landed
-  copy, in two streaming stages.  The first reduces each landing micro-batch
-  to its earliest copy per key (an aggregate) and writes that as one file per
-  batch.  The second streams those files one at a time, oldest first, through
-  Spark's state-store ``dropDuplicates``: the state holds every key seen, so
-  a copy landing in any later batch adds nothing, and each batch costs work
-  proportional to the batch, not to everything stored.  Both stages commit
-  exactly once, so a restart neither loses nor repeats an event.
+* :func:`dedupe_stream` keeps each event once, as its earliest-landed copy.
+  Every micro-batch appends the earliest copy of each of its keys, exactly
+  once; a view takes the earliest of those.  A batch costs work in proportion
+  to itself, whatever is stored, and the result depends neither on the order
+  of files nor on how they are cut into batches.
 * :func:`distinct_counts_stream` keeps exact distinct counts per group with
   Spark's state store: a streaming ``dropDuplicates`` remembers every
   (kind, key, group) pair once, and a ``complete``-mode aggregate re-emits the
@@ -17,8 +14,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +21,7 @@ from pyspark.sql import types as T
 from lakeward.operators.latest import earliest_by_key
 from lakeward.session import join_path, listing_parallelism
 from lakeward.sinks import fs
-from lakeward.sinks.batches import append_batch, ensure_batch_table, table_rows
+from lakeward.sinks.batches import append_batch, ensure_batch_table
 from lakeward.sinks.tables import register_table
 
 
@@ -52,42 +47,22 @@ def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, sche
                   comment: str | None = None) -> DataFrame:
     """Stream landed rows into ``table`` holding each ``key`` once (earliest by ``order``).
 
-    Files must land in ``order`` (a file stream takes the oldest files first).
-    For large key sets use the RocksDB state store provider.
+    Files may land in any order and overlap in time.  ``table`` is a view over
+    ``<table>_copies``, so it is current as soon as a batch is committed.
     """
     columns = [f.name for f in schema.fields]
-    payload = [c for c in columns if c != key]
-    firsts_dir = join_path(root, "batch_firsts")
-    firsts_staging = join_path(root, "batch_firsts_staging")
-
-    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
-        target = join_path(firsts_dir, f"batch-{batch_id:012d}.parquet")
-        if fs.exists(spark, target):
-            return
-        staged = join_path(firsts_staging, f"{batch_id}-{uuid.uuid4().hex}")
-        firsts = earliest_by_key(batch, [key], order, payload).select(*columns)
-        # One file per batch keeps the next stage to one landing batch per
-        # micro-batch; the aggregate itself still runs in parallel.
-        firsts.repartition(1).write.format("parquet").save(staged)
-        part = [n for n in fs.list_names(spark, staged) if n.endswith(".parquet")]
-        if part:
-            fs.rename(spark, join_path(staged, part[0]), target)
-
-    stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    _drain(spark, stream.writeStream.foreachBatch(reduce_batch), join_path(root, "checkpoint_reduce"))
-
-    location = join_path(root, "table")
-    staging = join_path(root, "staging")
-    ensure_batch_table(spark, table, location, schema, comment)
+    copies, location, staging = f"{table}_copies", join_path(root, "copies"), join_path(root, "staging")
+    ensure_batch_table(spark, copies, location, schema, comment)
+    row, rank = (", ".join(f"`{c}`" for c in names) for names in (columns, order))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT earliest.* FROM (SELECT min_by(struct({row}), struct({rank})) "
+              f"AS earliest FROM {copies} GROUP BY `{key}`)")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, table, location, staging, batch.select(*columns), batch_id)
+        append_batch(spark, copies, location, staging, earliest_by_key(batch, [key], order).select(*columns), batch_id)
 
-    if fs.exists(spark, firsts_dir):
-        firsts_stream = file_stream(spark, firsts_dir, schema, max_files_per_trigger=1)
-        unique = firsts_stream.dropDuplicates([key])
-        _drain(spark, unique.writeStream.foreachBatch(append), join_path(root, "checkpoint_unique"))
-    return table_rows(spark, table)
+    stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
+    _drain(spark, stream.writeStream.foreachBatch(append), join_path(root, "checkpoint"))
+    return spark.table(table)
 
 
 def _publish_version(spark: SparkSession, table: str, root: str, batch: DataFrame, batch_id: int,

@@ -29,6 +29,8 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -232,7 +234,36 @@ def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T
         return _read_csv_batch(spark, ing, paths, schema)
     if ing.mode == FIXED and schema is not None and ing.file_format != "parquet":
         return _reader(spark, ing, infer=False).schema(schema).load(paths)
-    return _reader(spark, ing).load(paths)
+    data = _reader(spark, ing).load(paths)
+    if ing.mode == RESCUE and ing.file_format == "json" and schema is not None:
+        # As text, a value is judged on its own, not by the type that its neighbours suggest.
+        plain = {f.name.lower() for f in schema.fields if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))}
+        seen = T.StructType([T.StructField(f.name, T.StringType()) if f.name.lower() in plain else f for f in data.schema])
+        data = _reader(spark, ing, infer=False).schema(seen).load(paths)
+    return data
+
+
+def _mergeable_files(spark: SparkSession, ing: Ingestion, paths: list[str]) -> dict[T.StructType, list[str]]:
+    """Parquet files in groups that agree on the type of every column they share, by common schema."""
+    try:
+        return {_reader(spark, ing).load(paths).schema: paths}
+    except (PySparkException, Py4JJavaError) as exc:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(exc):
+            raise
+    groups: dict[T.StructType, list[str]] = {}
+    for half in (paths[:len(paths) // 2], paths[len(paths) // 2:]):
+        for schema, files in _mergeable_files(spark, ing, half).items():
+            groups.setdefault(schema, []).extend(files)
+    return groups
+
+
+def _fitted_batch(spark: SparkSession, ing: Ingestion, paths: list[str], state: dict) -> DataFrame:
+    """The rows of a batch's files, fitted to the table."""
+    if ing.mode == RESCUE and ing.file_format == "parquet":
+        groups = _mergeable_files(spark, ing, paths)
+        return reduce(DataFrame.unionByName, [
+            _conform(spark, ing, _reader(spark, ing).schema(schema).load(files), state) for schema, files in groups.items()])
+    return _conform(spark, ing, _read_batch(spark, ing, paths, state["schema"]), state)
 
 
 def _conform(spark: SparkSession, ing: Ingestion, data: DataFrame, state: dict) -> DataFrame:
@@ -265,8 +296,7 @@ def _process(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict, ba
         if note:
             append_events(spark, ing.log_path, [note])
         return
-    data = _read_batch(spark, ing, paths, state["schema"])
-    conformed = _conform(spark, ing, data, state)
+    conformed = _fitted_batch(spark, ing, paths, state)
     check_rules(conformed, ing.rules)
     observation = Observation(f"batch_{uuid.uuid4().hex}")
     observed = conformed.observe(observation, F.count(F.lit(1)).alias("_rows"), *pass_count_columns(ing.rules))
