@@ -19,6 +19,7 @@ from lakeward.functions.event_log import (
     CREATE_UPDATE, EVENT_COLUMNS, FINAL_STATES, FLOW_PROGRESS, RUNNING, UPDATE_PROGRESS,
     newest_first, with_details,
 )
+from lakeward.operators.broadcasts import broadcast_if_small
 
 
 def of_pipeline(events: DataFrame, pipeline: str | None) -> DataFrame:
@@ -42,9 +43,13 @@ def dedupe_events(events: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def event_log_scan(events: DataFrame, table: str) -> DataFrame:
-    """All events of the pipelines that define ``table`` (flow name, exact match)."""
+    """All events of the pipelines that define ``table`` (flow name, exact match).
+
+    Few pipelines define a table, so their ids go to the log, not the log to them.
+    """
     pipelines = events.where(F.col("origin.flow_name") == table).select(
         F.col("origin.pipeline_id").alias("_pipeline_id")).distinct()
+    pipelines = broadcast_if_small(pipelines)
     return events.join(pipelines, events["origin.pipeline_id"] == pipelines["_pipeline_id"], "left_semi")
 
 
@@ -212,8 +217,8 @@ def update_outcomes(events: DataFrame) -> DataFrame:
 def flow_volume_outliers(events: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Batches whose output rows lie more than ``threshold`` deviations from their flow's mean.
 
-    Statistics come from one aggregate per flow, joined back on the flow key;
-    no window holds a whole flow in one task.
+    Statistics come from one aggregate per flow and go to the batches, so no
+    task holds all batches of a flow.
     """
     progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS),
                                           ["id", "timestamp", "origin", "details"]))
@@ -223,7 +228,7 @@ def flow_volume_outliers(events: DataFrame, threshold: float = 3.0) -> DataFrame
     stats = batches.groupBy("pipeline_name", "flow_name").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("num_output_rows").alias("_mean"),
         F.stddev_samp("num_output_rows").alias("_sd"))
-    stats = stats.where((F.col("_n") >= 2) & (F.col("_sd") > 0))
+    stats = broadcast_if_small(stats.where((F.col("_n") >= 2) & (F.col("_sd") > 0)))
     joined = batches.join(stats, ["pipeline_name", "flow_name"], "inner")
     z = (F.col("num_output_rows") - F.col("_mean")) / F.col("_sd")
     return (joined.where(F.abs(F.col("num_output_rows") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))

@@ -7,7 +7,7 @@ import io
 import re
 import uuid
 
-from lakeward.operators.events import expectation_totals
+from lakeward.operators.events import event_log_scan, expectation_totals, flow_volume_outliers
 from lakeward.operators.latest import merge_latest
 from lakeward.operators.profile import profile_columns
 from lakeward.plans import quality
@@ -55,3 +55,11 @@ def test_merge_does_not_shuffle_the_stored_table(spark):
     assert "Bucketed: true" in _plan(stored.groupBy("k").count()) or "SelectedBucketsCount" in _plan(
         stored.groupBy("k").count())
     assert "Exchange" not in _plan(stored.groupBy("k").count())
+
+
+def test_event_reports_do_not_shuffle_the_log_by_pipeline_or_flow(spark):
+    events = spark.read.parquet(f"{data_dir('sf0.001')}/pipeline_events.parquet")
+    scan = _plan(event_log_scan(events, "raw_farmers_market"))
+    assert "BroadcastHashJoin" in scan and "hashpartitioning" not in scan
+    outliers = _plan(flow_volume_outliers(events))
+    assert "BroadcastHashJoin" in outliers and "hashpartitioning(pipeline_name" not in outliers
