@@ -69,7 +69,7 @@ def _convert(source: Column, source_type: T.DataType, target: T.DataType) -> Col
 
 def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_COLUMN,
                    raw: str | None = None) -> DataFrame:
-    """Fit ``df`` to ``schema`` and add the ``rescued`` JSON column.
+    """Fit ``df`` to ``schema`` and add the ``rescued`` JSON column, its names in ascending order.
 
     With ``raw`` set, a column of that name (a reader's corrupt-record column)
     is carried as is, holding whole records that could not be parsed.
@@ -77,7 +77,7 @@ def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_C
     lookup = column_lookup([c for c in df.columns if raw is None or c != raw])
     known = {f.name.lower() for f in schema.fields}
     typed: list[Column] = []
-    rescued_fields: list[Column] = []
+    rescued_fields: dict[str, Column] = {}
     for f in schema.fields:
         source = lookup.get(f.name.lower())
         if source is None:
@@ -89,12 +89,12 @@ def conform_rescue(df: DataFrame, schema: T.StructType, rescued: str = RESCUED_C
             continue
         converted = _convert(_q(source), src_type, f.dataType)
         typed.append(converted.alias(f.name))
-        rescued_fields.append(F.when(_q(source).isNotNull() & converted.isNull(), _q(source)).alias(f.name))
+        rescued_fields[f.name] = F.when(_q(source).isNotNull() & converted.isNull(), _q(source))
     for lower, source in lookup.items():
         if lower not in known:
-            rescued_fields.append(_q(source).alias(source))
+            rescued_fields[source] = _q(source)
     if rescued_fields:
-        text = F.to_json(F.struct(*rescued_fields))
+        text = F.to_json(F.struct(*[value.alias(name) for name, value in sorted(rescued_fields.items(), key=lambda f: f[0])]))
         rescued_col = F.when(text != F.lit("{}"), text)
     else:
         rescued_col = F.lit(None).cast("string")

@@ -74,6 +74,17 @@ def read_events(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(EVENT_LOG_SCHEMA).parquet(log_path)
 
 
+def publish_event_view(spark: SparkSession, name: str, log_path: str, pipeline: str | None = None) -> DataFrame:
+    """Keep the event log, or one pipeline's part of it, as catalog view ``name`` for any session.
+
+    The view reads the log anew each time, so it shows later runs too.
+    """
+    where = "" if pipeline is None else " WHERE origin.pipeline_name = '{}'".format(
+        pipeline.replace("\\", "\\\\").replace("'", "\\'"))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{log_path}`{where}")
+    return spark.table(name)
+
+
 def create_update_event(flow: FlowRef, full_refresh: bool = False) -> dict:
     return event_row(stable_id("create_update", flow.pipeline_name, flow.update_id), "create_update", flow,
                      f"Update {flow.update_id} started.", {"create_update": {"full_refresh": full_refresh}})

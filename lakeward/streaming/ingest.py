@@ -216,7 +216,10 @@ def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[st
 
 
 def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Files with the same columns in another order, or other columns, are read by their own header."""
+    """Files with the same columns in another order, or other columns, are read by their own header.
+
+    Rescue reads text, and keeps a line with more or fewer values than its header whole in ``_raw``.
+    """
     types = {f.name.lower(): f for f in schema.fields}
     parts = []
     for files in _files_by_header(spark, paths).values():
@@ -224,6 +227,9 @@ def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schem
         if ing.mode == FIXED:
             names = reader.load(files).columns
             reader = reader.schema(T.StructType([types.get(n.lower(), T.StructField(n, T.StringType())) for n in names]))
+        elif ing.keeps_raw:
+            names = [*reader.load(files).columns, RAW_COLUMN]
+            reader = reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
         parts.append(reader.load(files))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from lakeward.functions.event_log import EVENT_LOG_SCHEMA, with_details
 from lakeward.operators.conform import conform_fixed, conform_rescue
 from lakeward.operators.latest import next_in_key
-from lakeward.streaming.ingest import EVOLVE, FIXED, Ingestion, run, table_rows
+from lakeward.sinks.event_log import publish_event_view
+from lakeward.streaming.ingest import EVOLVE, FIXED, RESCUE, Ingestion, run, table_rows
 
 
 def flow(tmp_path, file_format: str, mode: str, **options) -> Ingestion:
@@ -89,3 +90,24 @@ def test_details_are_one_json_object_and_fields_fail_alone(spark):
     rows = [(str(i), None, "flow_progress", None, None, None, text, None) for i, text in enumerate(expected)]
     found = with_details(spark.createDataFrame(rows, EVENT_LOG_SCHEMA)).orderBy(F.col("id").cast("int")).collect()
     assert {r.details: (r.details_valid, r.status, r.num_output_rows) for r in found} == expected
+
+
+def test_csv_lines_with_surplus_values_are_kept_whole(spark, tmp_path):
+    ing = flow(tmp_path, "csv", RESCUE, schema=T.StructType.fromDDL("id long, name string"))
+    (tmp_path / "in" / "0.csv").write_text("id,name\n1,ann\n2,bob,extra\nx,cid\n")
+    run(spark, ing)
+    assert {tuple(r) for r in table_rows(spark, ing).select("id", "name", "_rescued", "_raw").collect()} == {
+        (1, "ann", None, None), (2, "bob", None, "2,bob,extra"), (None, "cid", '{"id":"x"}', None)}
+
+
+def test_event_view_serves_other_sessions_and_later_runs(spark, tmp_path):
+    ing = flow(tmp_path, "json", FIXED)
+    (tmp_path / "in" / "0.json").write_text('{"a": 1}\n')
+    run(spark, ing)
+    name = f"events_{uuid.uuid4().hex[:8]}"
+    publish_event_view(spark, name, ing.log_path, pipeline="drift")
+    publish_event_view(spark, f"{name}_other", ing.log_path, pipeline="it's another")
+    run(spark, ing)
+    other = spark.newSession()
+    assert other.table(name).where("event_type = 'create_update'").count() == 2
+    assert other.table(f"{name}_other").count() == 0
