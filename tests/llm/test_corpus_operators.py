@@ -224,6 +224,38 @@ def test_license_templates_allow_only_what_they_mark(spark):
         assert [p.start for p in row.f.phrases] == [i for i in range(len(words)) if words[i:i + 2] == ["to", "all"]]
 
 
+def plain_wording(label: str, which: int) -> str:
+    """A wording of a license without its optional parts, and with a made-up name in its free parts."""
+    wording = license_templates.TEMPLATES[label].split("<<or>>")[which]
+    return re.sub(r"<<any \d+>>", "Ann Lee", re.sub(r"<<(optional|not):.*?>>", "", wording, flags=re.S))
+
+
+def test_a_license_with_a_changed_clause_is_another_license(spark):
+    mit, bsd, apache, isc = (plain_wording(label, 0) for label in ("mit", "bsd", "apache-2", "isc"))
+    gpl = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
+        Public License for more details."""
+    texts = {
+        f"Copyright Ann Lee. {mit}.": {"mit"}, bsd: {"bsd"}, plain_wording("bsd", 1): {"bsd"}, apache: {"apache-2"},
+        isc: {"isc"}, gpl: {"gpl"},
+        re.sub(r"General\s+Public", "Lesser General Public", gpl): {"lgpl"},
+        mit.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS"): set(),
+        mit.replace("OTHER DEALINGS", "SALE"): set(),
+        bsd.replace("THIS SOFTWARE IS", "All advertising materials must display a notice. THIS SOFTWARE IS"): set(),
+        apache.replace("limitations", "fees"): set(), isc.replace("PERFORMANCE", "SALE"): set(),
+        gpl.replace("for more details", "for prices"): set(),
+        "Licensed under the Apache License, Version 2.0.": {"apache-2"},
+        "This work is licensed under the GNU General Public License, version 3.": {"gpl"},
+        "Licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "Licensed under a Creative Commons Attribution-ShareAlike License": set(),
+    }
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in table.select("text", license_templates.scan_licenses(F.col("text")).alias("f")).collect():
+        assert {notice.label for notice in row.f.notices} == texts[row.text], row.text
+
+
 def test_contamination_matches_a_plain_search(spark, docs, empty):
     items = [("7", " ".join(prose(3, 60).split()[5:25])), ("8", prose(77, 30)), ("9", "Ko-n ti.n"), ("10", None), ("11", ""),
              ("7", " ".join(prose(3, 60).split()[5:25]))]
