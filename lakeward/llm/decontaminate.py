@@ -8,11 +8,11 @@ item would start.  Where they do, the lists of all its other words are intersect
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.columns import (
-    NON_ALPHANUMERIC, NON_ALPHANUMERIC_ANY_CASE, lower_ascii, small_side, split_words, stored,
+    NON_ALPHANUMERIC, NON_ALPHANUMERIC_ANY_CASE, let, lower_ascii, small_side, split_words, stored,
 )
 
 WINDOW = 10
@@ -70,19 +70,44 @@ def phrase_candidates(index: DataFrame, pairs: DataFrame) -> DataFrame:
         small_side(pairs.select("item_no", "pairs")), "item_no").where(both).select("text_id", "item_no", "shift")
 
 
+def rare_sets(items: DataFrame, counts: DataFrame, words: int, span: int) -> DataFrame:
+    """``items(item_no, item)`` with ``sets``: the ``words`` rarest different words of each ``span`` words in a row.
+
+    An item shorter than ``span`` is looked at as a whole; where there are fewer
+    different words, all of them count.  Words that no training text has are
+    passed over, and so is a stretch that is left with too few others.
+    """
+    placed = items.select("item_no", F.posexplode("item").alias("at", "term")).join(counts, "term", "left")
+    counted = placed.groupBy("item_no").agg(F.sort_array(F.collect_set(F.struct("at", "n", "term"))).alias("counts"))
+
+    def rarest(start: Column) -> Column:
+        different = F.array_distinct(F.transform(F.slice("counts", start + 1, span), lambda c: F.struct(c["n"], c["term"])))
+        known = F.slice(F.sort_array(F.filter(different, lambda c: c["n"].isNotNull())), 1, words)
+        return F.when(F.size(known) == F.least(F.lit(words), F.size(different)), F.array_sort(known["term"]))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("counts") - span, F.lit(0)))
+    sets = F.array_compact(F.array_distinct(F.transform(starts, rarest)))
+    return counted.select("item_no", sets.alias("sets")).where(F.size("sets") > 0)
+
+
 def near_items(index: DataFrame, items: DataFrame, counts: DataFrame, words: int = 3, span: int = 20) -> DataFrame:
-    """``(text_id, item_no)`` where the ``words`` rarest different words of an item stand within ``span`` words.
+    """``(text_id, item_no)`` where the ``words`` rarest words of a stretch of an item stand within ``span`` words.
 
-    Unlike a phrase they may come in any order with anything between them.
-    Items with fewer different words in the training texts match nothing.
+    Unlike a phrase they may come in any order with anything between them.  A
+    stretch is ``span`` words long, so any copy of one is a match.
     """
-    terms = items.select("item_no", F.explode(F.array_distinct("item")).alias("term")).join(counts, "term")
-    rarest = terms.groupBy("item_no").agg(F.slice(F.sort_array(F.collect_set(F.struct("n", "term"))), 1, words).alias("t"))
-    sought = rarest.where(F.size("t") == words).select("item_no", F.explode("t.term").alias("term"))
-    ahead = Window.partitionBy("text_id", "item_no").orderBy("place").rangeBetween(0, span - 1)
-    hits = index.join(small_side(stored(sought, "sought")), "term")
-    return hits.withColumn("near", F.size(F.collect_set("term").over(ahead))).where(
-        F.col("near") == words).select("text_id", "item_no").distinct()
+    sets = stored(rare_sets(items, counts, words, span), "rare-sets")
+    sought = sets.select("item_no", F.explode(F.array_distinct(F.flatten("sets"))).alias("term"))
+    hits = index.join(small_side(stored(sought, "sought")), "term").groupBy("text_id", "item_no").agg(
+        F.sort_array(F.collect_set(F.struct("place", "term"))).alias("found"))
+
+    def complete(first: Column, k: Column) -> Column:
+        # A place holds one word, so no more than ``span`` of them can be near enough.
+        near = F.filter(F.slice("found", k + 1, span), lambda f: f["place"] < first["place"] + span)
+        return let(near["term"], lambda terms: F.exists("sets", lambda wanted: F.size(F.array_except(wanted, terms)) == 0))
+
+    return hits.join(small_side(sets), "item_no").where(
+        F.exists(F.transform("found", complete), lambda met: met)).select("text_id", "item_no")
 
 
 def exact_phrases(index: DataFrame, candidates: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -127,8 +152,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     ``n_words``; ``n_hit``, words inside any occurrence of a window of ``window``
     consecutive benchmark words; ``item_ids``, the items whose windows occur,
-    sorted as text; and ``near_item_ids``, items whose rarest words stand close
-    together in any order.  An item shorter than a window is a window of its own; null
+    sorted as text; and ``near_item_ids``, items of which the rarest words of some
+    stretch stand close together in any order.  An item shorter than a window is a window of its own; null
     and empty texts and items have no words and match nothing.  Repeated items
     count once, and every row of ``docs`` comes back, repeated ones included.
     """

@@ -283,6 +283,22 @@ def test_contamination_matches_a_plain_search(spark, docs, empty):
     assert decontaminate.find_contamination(empty, benchmark).count() == 0
 
 
+def test_every_copy_of_an_item_is_a_proximity_match(spark):
+    # The rarest words of the long item, r0 to r2, stand 30 words apart.
+    long = " ".join(f"r{i // 30}" if i % 30 == 0 else VOCABULARY[i % 23] for i in range(75))
+    items = {"long": long, "short": "zig zag zug", "two": "hither thither hither", "one": "yonder"}
+    benchmark = spark.createDataFrame([*items.items()], "item_id string, text string")
+    filler = " ".join(["of"] * 25)
+    texts = {f"{filler} {text} {filler}": [name] for name, text in items.items()}
+    texts |= {"zug of zig the zag": ["short"], f"zig {filler} zag {filler} zug": [], f"hither {filler} thither": [],
+              " ".join(long.split()[31:59]): ["long"], f"r0 r1 r2 {filler}": [], filler: []}
+    # Plenty of the common words, so that r0 to r2 are rare.
+    texts |= {" ".join([word, *["of"] * 20] * 9): [] for word in VOCABULARY[:23]}
+    docs = spark.createDataFrame([(t,) for t in texts] * 2, "text string").repartition(3)
+    for row in decontaminate.find_contamination(docs, benchmark).collect():
+        assert row.near_item_ids == texts[row.text], row.text
+
+
 def test_disguised_insults_score_like_plain_ones(spark, docs, empty):
     plain = [(i, prose(i, 40) + (" you grubnik " if i % 4 == 0 else " ") + prose(i + 999, 9), "en", None) for i in range(160)]
     table = spark.createDataFrame(plain, SCHEMA)
