@@ -1,11 +1,13 @@
 """Toxicity scores of texts whose insults may be disguised.
 
-Disguises are undone first.  An odd word is read through a noisy channel: digits
-and signs may stand for letters (``1d10t``), letters may be repeated
-(``idiooot``) or set apart (``i d i o t``, ``i.d.i.o.t``).  All readings form a
-lattice, and the Viterbi algorithm finds the likeliest under a letter model of
-the corpus.  The restored words are then scored by the beginnings of words that
-labelled toxic texts have and others lack.
+Disguises are undone first.  A word is read through a noisy channel: digits and
+signs may stand for letters (``1d10t``), letters may be repeated (``idiooot``) or
+set apart (``i d i o t``, ``i.d.i.o.t``).  All readings form a lattice, and the
+Viterbi algorithm finds the likeliest under a letter model of the corpus.  Signs
+around a word may be letters or punctuation, so there is a reading for each place
+where the word may begin and end, besides the word as it stands.  All readings are
+then scored by the beginnings of words that labelled toxic texts have and others
+lack.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +31,17 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i", "*": "aeiou",
 }
 # Costs, as negative log chances, of the ways in which a letter gets disguised.
-REPLACED, REPEATED, SET_APART, WORD_BREAK, DROPPED_SIGN = 2.0, 0.5, 0.3, 1.5, 12.0
+REPLACED, REPEATED, DOUBLED, SET_APART, WORD_BREAK, DROPPED_SIGN = 2.0, 0.5, 2.0, 0.3, 1.5, 12.0
 
 # Letter codes: 0 is anything between words, 1 to 26 are a to z, 27 is any other letter.
 CODES = 28
 CODE_OF_BYTE = bytes(b - 96 if 97 <= b <= 122 else 27 if b >= 0xC0 or b == 63 else 0 for b in range(256))
 
 INSIDE_SIGN = re.compile(r"[^\W\d_]*[\d\W_]+[^\W\d_]|^[@$][^\W\d_]")
-LETTER_RUN = re.compile(r"([^\W\d_])\1\1")
+LETTER_RUN = re.compile(r"([^\W\d_])\1\1", re.I)
+LETTER_PAIR = re.compile(r"([^\W\d_])\1", re.I)
+LOOKALIKE = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
+SIGN_RUN = re.compile(r"([\W\d_])\1{2,}")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:[ .\-_]\S){2,}(?!\S)")
 OUTER_MARKS = re.compile(r"^[^\w@$]+|(?:[^\w$]|_|\${3,})+$")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -45,6 +51,11 @@ def letter_codes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("latin-1", "replace").translate(CODE_OF_BYTE), dtype=np.uint8)
 
 
+@cache
+def letter_code(letter: str) -> int:
+    return int(letter_codes(letter)[0])
+
+
 def learn_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Log chances of a letter after two others, counted over all whole texts.
 
@@ -69,16 +80,22 @@ def learn_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((three + 5.0 * shorter[None]) / (three.sum(axis=2, keepdims=True) + 5.0))
 
 
-def restore(word: str, letters: np.ndarray) -> str:
-    """The likeliest reading of a disguised ``word``; it may hold blanks between several words."""
-    word = word.lower()
+def restore_to(word: str, letters: np.ndarray, first_end: int, pairs: bool = False) -> list[str]:
+    """The likeliest reading of each beginning of ``word`` that has ``first_end`` characters or more.
+
+    With ``pairs`` a doubled letter may stand for one, else only longer runs may.
+    """
+    word, found = word.lower(), []
     # The best reading for each pair of last letters: its cost and text.
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for at, sign in enumerate(word):
         if sign.isalpha():
             readings = [(sign, 0.0)]
-            if at and word[at - 1] == sign and (word[at - 2:at] == sign * 2 or word[at:at + 2] == sign * 2):
-                readings.append(("", REPEATED))
+            if at and word[at - 1] == sign:
+                if word[at - 2:at] == sign * 2 or word[at:at + 2] == sign * 2:
+                    readings.append(("", REPEATED))
+                elif pairs:
+                    readings.append(("", DOUBLED))
         else:
             readings = [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
             readings += [("", DROPPED_SIGN if readings else SET_APART), (" ", DROPPED_SIGN if readings else WORD_BREAK)]
@@ -86,26 +103,64 @@ def restore(word: str, letters: np.ndarray) -> str:
         for (before, last), (cost, text) in paths.items():
             for reading, price in readings:
                 if reading:
-                    code = int(letter_codes(reading)[0])
+                    code = letter_code(reading)
                     state, option = (last, code), (cost + price - letters[before, last, code], text + reading)
                 else:
                     state, option = (before, last), (cost + price, text)
                 if state not in step or option < step[state]:
                     step[state] = option
         paths = step
-    return min((cost - letters[before, last, 0], text) for (before, last), (cost, text) in paths.items())[1]
+        if at + 1 >= first_end:
+            found.append(min((cost - letters[before, last, 0], text) for (before, last), (cost, text) in paths.items())[1])
+    return found
 
 
-def restored_word(word: str, letters: np.ndarray) -> str:
-    """``word`` in lower case without outer punctuation, read through the channel if it looks disguised."""
-    core = OUTER_MARKS.sub("", word)
-    return restore(core, letters) if INSIDE_SIGN.search(core) or LETTER_RUN.search(core) else core.lower()
+def restore(word: str, letters: np.ndarray) -> str:
+    """The likeliest reading of a disguised ``word``; it may hold blanks between several words."""
+    return restore_to(word, letters, len(word))[-1]
+
 
+def word_readings(word: str, letters: np.ndarray) -> list[str]:
+    """``word`` in lower case without outer punctuation, then what it may be in disguise.
 
-def restored_words(text: str, letters: np.ndarray) -> list[str]:
-    """All restored words of ``text``, those written letter by letter included."""
-    spaced = [restore(run, letters) for run in SPACED_OUT.findall(text)]
-    return LETTERS.findall(" ".join([*(restored_word(w, letters) for w in text.split()), *spaced]))
+    Only a word with letters can be in disguise: others are numbers or punctuation.
+    """
+    core = OUTER_MARKS.sub("", word)
+    pair, run = LETTER_PAIR.search(word), LETTER_RUN.search(word)
+    signs = LOOKALIKE.search(word) or INSIDE_SIGN.search(core)
+    if not (pair or signs) or not LETTERS.search(word):
+        return [core.lower()]
+    readings = {core.lower(): None}
+    # More than two equal signs say no more than two.
+    word = SIGN_RUN.sub(r"\1\1", word)
+    first, last = LETTERS.search(word).start(), max(m.end() for m in LETTERS.finditer(word))
+    begin, end = first, last
+    while begin and word[begin - 1] in LOOKALIKES:
+        begin -= 1
+    while end < len(word) and word[end] in LOOKALIKES:
+        end += 1
+    for start in range(begin, first + 1):
+        if signs or run:
+            readings.update(dict.fromkeys(restore_to(word[start:end], letters, last - start)))
+        if pair:
+            readings.update(dict.fromkeys(restore_to(word[start:end], letters, last - start, pairs=True)))
+    return [*readings]
+
+
+def restored_words(text: str, letters: np.ndarray, known: dict[str, list[str]] | None = None) -> list[str]:
+    """All readings of the words of ``text``, those written letter by letter included.
+
+    ``known`` keeps the readings of words between calls.
+    """
+    known = {} if known is None else known
+    if len(known) > 500_000:
+        known.clear()
+    words = []
+    for word in text.split():
+        if word not in known:
+            known[word] = LETTERS.findall(" ".join(word_readings(word, letters)))
+        words += known[word]
+    return words + LETTERS.findall(" ".join(restore(run, letters) for run in SPACED_OUT.findall(text)))
 
 
 def beginnings(word: str) -> list[str]:
@@ -121,7 +176,7 @@ class ToxicityModel:
     chances: dict[str, float]
 
     def word_score(self, word: str) -> float:
-        found = (self.chances.get(start, 0.0) for w in LETTERS.findall(restored_word(word, self.letters)) for start in beginnings(w))
+        found = (self.chances.get(start, 0.0) for w in restored_words(word, self.letters) for start in beginnings(w))
         return max(found, default=0.0)
 
 
@@ -174,6 +229,7 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
+        known: dict[str, list[str]] = {}
 
         def table() -> pa.RecordBatch:
             starts = [*seen[0].keys() | seen[1].keys()]
@@ -184,7 +240,7 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
 
         for batch in batches:
             for value, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = set(restored_words(value.as_py(), letters))
+                words = set(restored_words(value.as_py(), letters, known))
                 seen[toxic == 1].update({"", *(start for word in words for start in beginnings(word))})
                 if len(seen[0]) + len(seen[1]) > 500_000:
                     yield table()
@@ -233,7 +289,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def restored_text(text: Column, model: ToxicityModel) -> Column:
-    """The restored words of a text column, blank-separated; null stays null."""
+    """All readings of the words of a text column, blank-separated; null stays null."""
     @F.arrow_udf("string")
     def words(texts: pa.Array) -> pa.Array:
         return pa.array([t if t is None else " ".join(restored_words(t, model.letters)) for t in texts.to_pylist()], "string")

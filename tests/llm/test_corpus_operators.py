@@ -305,9 +305,20 @@ def test_disguised_insults_score_like_plain_ones(spark, docs, empty):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)] + [(None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.learn_toxicity(table, labels)
     texts = {"a grubnik!": True, "a gru8n1k": True, "g r u b n i k": True, "g.r.u.b.n.i.k": True, "grubniiiik": True,
+             "a 9rubnik": True, "6rubnik, so": True, "grubn!k!": True, "(6rubnik!)": True, "gruubnik": True,
+             "grubbnikk": True, "grubnik5": True, "2024 (12)!": False,
              "the of balo": False, "": False, None: False}
     scored = spark.createDataFrame([(t,) for t in texts], "text string").select(
         "text", toxicity.toxicity_score(F.col("text"), model).alias("score"), toxicity.restored_text(F.col("text"), model).alias("plain"))
     assert {row.text: row.score >= 0.5 for row in scored.collect()} == texts
     assert docs.where(toxicity.toxicity_score(F.col("text"), model) >= 0.5).count() == 0
     assert toxicity.learn_toxicity(empty, labels).chances == {}
+
+
+@pytest.mark.parametrize("word, plain", [
+    ("idio7", "idiot"), ("idio7!", "idiot"), ("!diot", "idiot"), ("(!d10t!)", "idiot"), ("worthle$$", "worthless"),
+    ("worthle55", "worthless"), ("w0rthless", "worthless"), ("stuupid", "stupid"), ("$tupid", "stupid"), ("hello!", "hello")])
+def test_disguises_at_any_letter_have_a_plain_reading(spark, word, plain):
+    text = "the idiot is a stupid worthless fellow who said hello to us all and left " * 9
+    letters = toxicity.learn_letters(spark.createDataFrame([(text,)], "text string"))
+    assert plain in toxicity.restored_words(word, letters)
