@@ -196,17 +196,27 @@ def telling_beginnings(rows: list[tuple[str, int, int]]) -> dict[str, float]:
     return {start: (bad + 0.5) / (n + 1) for start, (bad, n) in counts.items() if start not in covered}
 
 
-def distinct_texts(lessons: DataFrame) -> DataFrame:
-    """``lessons`` without most near-copies, whose shared words would pass for evidence.
+def distinct_texts(lessons: DataFrame, bands: int = 3, hashes: int = 4) -> DataFrame:
+    """``lessons(text, _label)`` without most near-copies, whose shared words would pass for evidence.
 
-    Texts with the same smallest, or the same largest, hash of three words in a
-    row count as one; near-copies mostly agree in both.
+    Texts with the same label count as one if ``hashes`` independent minimum hashes
+    of three words in a row agree in any of ``bands`` groups: that holds for 96 of 100
+    pairs that share nine tenths of these, and for fewer than 3 that share three
+    tenths.  The first in the order of their characters stays.
     """
-    hashes = F.transform("_words", lambda w, i: F.xxhash64(
-        w, F.get("_words", i + 1), F.get("_words", i + 2)))
-    marked = lessons.withColumn("_words", split_words(F.col("text"), SPACES)).withColumn("_hashes", hashes)
-    marked = marked.select(*lessons.columns, F.array_min("_hashes").alias("_low"), F.array_max("_hashes").alias("_high"))
-    return marked.dropDuplicates(["_low"]).dropDuplicates(["_high"]).select(*lessons.columns)
+    threes = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
+    marked = lessons.withColumn("_words", split_words(F.col("text"), SPACES)).withColumn("_threes", threes)
+
+    def smallest(seed: int) -> Column:
+        return F.array_min(F.transform("_threes", lambda three: F.xxhash64(three, F.lit(seed))))
+
+    names = [f"_band{i}" for i in range(bands)]
+    left = marked.select("text", "_label", *(
+        F.array(*(smallest(i * hashes + k) for k in range(hashes))).alias(name) for i, name in enumerate(names)))
+    for name in names:
+        left = left.groupBy("_label", name).agg(F.min(F.struct("text", *(n for n in names if n != name))).alias("_first")).select(
+            "_label", name, "_first.*")
+    return left.select("text", "_label")
 
 
 def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",

@@ -322,3 +322,14 @@ def test_disguises_at_any_letter_have_a_plain_reading(spark, word, plain):
     text = "the idiot is a stupid worthless fellow who said hello to us all and left " * 9
     letters = toxicity.learn_letters(spark.createDataFrame([(text,)], "text string"))
     assert plain in toxicity.restored_words(word, letters)
+
+
+def test_only_near_copies_with_one_label_are_one_lesson(spark):
+    shared = prose(5, 12)
+    different = [(f"{prose(i, 30)} {shared} {prose(i + 500, 30)}", i % 2) for i in range(60)]
+    long = prose(1000, 400)
+    copies = [(f"{long} end{i}", label) for i in range(5) for label in (0, 1)]
+    kept = [{tuple(row) for row in toxicity.distinct_texts(
+        spark.createDataFrame(rows, "text string, _label int").repartition(4)).collect()}
+        for rows in (different + copies, copies[::-1] + different[::-1])]
+    assert kept[0] == kept[1] == {*different, (f"{long} end0", 0), (f"{long} end0", 1)}
