@@ -111,9 +111,10 @@ def merge_new_files(spark: SparkSession, table: str, updates: DataFrame, keys: l
     """Merge the rows of those landed files that ``table`` has not merged before.
 
     ``file`` names the column with a row's landing file; ``<table>_files`` lists
-    the files merged so far.  Without new files nothing is written.  A stop
+    the files merged so far.  Without anything new nothing is written.  A stop
     before the list is written only means that files are merged again, which
-    changes nothing.  ``feed`` says where the files come from: a table built
+    changes nothing.  Rows without a file are compared with the table every time, as no
+    list tells whether they are new; rows added later to a listed file are not seen.  ``feed`` says where the files come from: a table built
     from another feed starts anew.
     """
     merged = f"{table}_files"
@@ -124,12 +125,15 @@ def merge_new_files(spark: SparkSession, table: str, updates: DataFrame, keys: l
                                   schema=T.StructType.fromDDL("feed string, file string"))
     known = spark.table(merged).select(F.col("file").alias("_known"))
     new = updates.select(F.col(file).alias("_file")).distinct().join(
-        known, F.col("_file").eqNullSafe(F.col("_known")), "left_anti")
-    if spark.catalog.tableExists(table) and new.isEmpty():
-        return spark.table(table)
+        known, F.col("_file") == F.col("_known"), "left_anti")
+    if spark.catalog.tableExists(table) and new.where(F.col("_file").isNotNull()).isEmpty():
+        unfiled = updates.where(F.col(file).isNull())
+        wins = _update_wins(keys, order + [c for c in updates.columns if c not in keys and c not in order])
+        if spark.table(table).alias("c").join(unfiled.alias("u"), on=keys, how="right_outer").where(wins).isEmpty():
+            return spark.table(table)
     rows = updates.join(new, F.col(file).eqNullSafe(F.col("_file")), "left_semi")
     result = merge_latest(spark, table, rows, keys, order, purpose, comment)
-    new.select(F.lit(feed).alias("feed"), F.col("_file").alias("file")).write.insertInto(merged)
+    new.where(F.col("_file").isNotNull()).select(F.lit(feed).alias("feed"), F.col("_file").alias("file")).write.insertInto(merged)
     return result
 
 

@@ -39,6 +39,7 @@ def test_only_new_files_are_merged(spark):
     late, moved = merge([*rows, (1, "late and old", 2, "b")])
     assert late == first and moved != place
     assert merge([*rows, (2, "y", 2, "c")])[0] == {**first, 2: "y"}
+    assert merge([*rows, (4, "later, no file", 1, None)])[0] == {**first, 2: "y", 4: "later, no file"}
     assert merge([(9, "z", 1, "a")], feed="other")[0] == {9: "z"}
 
 
