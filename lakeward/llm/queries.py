@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm import (
-    decontaminate, fair_mixing, jump_sharding, language_profiles, license_templates, quality_rules, simhash,
-    token_files, toxicity, url_filter,
+    decontaminate, fair_mixing, jump_sharding, language_profiles, license_templates, quality_rules, repeated_passages,
+    simhash, token_files, toxicity, url_filter,
 )
 from lakeward.session import new_run_folder
 from lakeward.sources.tables import read_table
@@ -107,3 +107,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report what is left of every document once passages of 100 bytes that came before are cut."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ends = F.transform("removed", lambda edge, i: F.when(i % 2 == 1, edge).otherwise(-edge))
+    return repeated_passages.remove_repeats(docs).select(
+        F.col("doc").alias("doc_id"), "n_bytes", F.aggregate(ends, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
