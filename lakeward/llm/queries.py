@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm import (
     decontaminate, fair_mixing, jump_sharding, language_profiles, license_templates, quality_rules, repeated_passages,
-    simhash, token_files, toxicity, url_filter,
+    simhash, source_divergence, token_files, toxicity, url_filter, whitening,
 )
 from lakeward.session import new_run_folder
 from lakeward.sources.tables import read_table
@@ -116,3 +116,23 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeated_passages.remove_repeats(docs).select(
         F.col("doc").alias("doc_id"), "n_bytes", F.aggregate(ends, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Whiten every usable embedding: one row for each vector and leading component."""
+    vectors = whitening.usable(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(vectors, components)
+    if model is None or not len(model.values):
+        return vectors.where("false").selectExpr(
+            "vec_id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error")
+    white, found = whitening.whiten(vectors, model), len(model.values)
+    explained = F.array(*[F.lit(float(value / model.trace)) for value in model.values])
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(white, found)).alias("identity_error"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank, for every source of a language, the other sources and its own terms by their difference."""
+    return source_divergence.divergence(read_table(spark, tables_dir, "documents").select("text", "lang", "source"))

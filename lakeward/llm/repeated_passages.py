@@ -29,8 +29,8 @@ from lakeward.llm.columns import stored
 
 # Bytes ranked at a time: their ranks stay in a core's cache.
 BLOCK = 1 << 16
-# Runs of bytes in a table that may be sent to every executor: 16 MB.
-MOST_SENT = 1_000_000
+# Numbers in a table that may be sent to every executor: 32 MB.
+MOST_SENT = 4_000_000
 
 # How much is known of a row before the sort: nothing, that an earlier copy exists, that
 # its half occurs elsewhere, or that the row only says so about its rank.
@@ -207,7 +207,7 @@ def find_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text:
 
     by_half = stored(_settled(texts.mapInArrow(stretches, ROWS)), "stretches")
     unclear = _beside(texts, _per_document(by_half.where("NOT copied")), "inner").select("doc", "version", "text", "runs")
-    by_length = _settled(unclear.mapInArrow(positions, ROWS)).where("copied")
+    by_length = stored(_settled(unclear.mapInArrow(positions, ROWS)).where("copied"), "positions")
     return _per_document(by_half.where("copied").union(by_length))
 
 

@@ -2,7 +2,8 @@
 
 A folder holds, for every partition ``p`` of the corpus in key order:
 
-* ``p.ids``: token ids of all its documents, unsigned 32-bit, little-endian;
+* ``p.ids``: token ids of all its documents, unsigned, little-endian, 16 bits wide where
+  the vocabulary allows it, else 32;
 * ``p.offsets``: where each document starts in the whole corpus and, last, where
   the partition ends, unsigned 64-bit, little-endian;
 * ``p.keys``: the documents' keys, signed 64-bit; a null key is the smallest number.
@@ -27,6 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.columns import shuffles_removed
+from lakeward.sinks.fs import qualified
+
 NULL_KEY = np.iinfo("i8").min
 CACHED_PIECES = 1_000_000
 
@@ -45,11 +49,15 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        ids = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+        self.width = 2 if ids < 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        """Ids of ``text`` as little-endian unsigned numbers of ``width`` bytes.
+
+        Special tokens in a text get ids of their own, as the tokenizer gives them.
+        """
         if text[:1].isspace() or text[-1:].isspace() or re.search(r"\s\s", text):
             first, *rest = re.split(r"(?<=\S) (?=\S)", text)
         else:
@@ -61,8 +69,8 @@ class PieceEncoder:
                 known.clear()
                 new = [*{*rest}]
             ids = self.tokenizer.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)
-            known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(new, ids))
-        head = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            known.update((piece, np.array(e.ids, dtype=f"<u{self.width}").tobytes()) for piece, e in zip(new, ids))
+        head = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
         return head + b"".join(map(known.__getitem__, rest))
 
 
@@ -72,8 +80,9 @@ def encoder_of(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json)
 
 
-def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+def _widened(ids: bytes | memoryview) -> bytes:
+    """16-bit ids as 32-bit ones."""
+    return np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
@@ -83,32 +92,37 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     ``folder`` is a new folder in shared storage and ``tokenizer_json`` the
     contents of a tokenizer file.  Each document ends with ``end_id``; null
     texts are empty.  Null keys come first, and rows with equal keys follow in the
-    order of their texts.  The list has one row per partition: ``part``, ``file``,
-    ``base`` (tokens before it), ``n_tokens`` and ``n_docs``.  Every attempt at a
+    order of their texts.  The list has one row per partition: ``part``, ``file``, ``width`` (bytes
+    of an id), ``base`` (tokens before it), ``n_tokens`` and ``n_docs``.  Every attempt at a
     task writes files of its own and the list names those of the attempt that
     counted, so lost executors and repeated tasks do no harm.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
+    listed = "part long, file string, width long, n_tokens long, n_docs long, base long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         part, name = task.partitionId(), f"{task.partitionId():06d}-{task.taskAttemptId()}"
-        store, path = _place(folder)
+        store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         encoder, lengths = encoder_of(tokenizer_json), []
+        width = encoder.width if end_id < 1 << 16 else 4
+        end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{path}/{name}.ids") as ids, store.open_output_stream(f"{path}/{name}.keys") as keys:
             for batch in batches:
                 for value in batch.column(1):
-                    encoded = encoder.encode(value.as_py() or "") + end
+                    encoded = encoder.encode(value.as_py() or "")
+                    encoded = (encoded if width == encoder.width else _widened(encoded)) + end
                     ids.write(encoded)
-                    lengths.append(len(encoded) // 4)
+                    lengths.append(len(encoded) // width)
                 keys.write(batch.column(0).fill_null(NULL_KEY).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
         with store.open_output_stream(f"{path}/{name}.lengths") as out:
             out.write(np.array(lengths, dtype="<u8").tobytes())
-        yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "n_tokens": sum(lengths), "n_docs": len(lengths)}])
+        yield pa.RecordBatch.from_pylist(
+            [{"part": part, "file": name, "width": width, "n_tokens": sum(lengths), "n_docs": len(lengths)}])
 
     def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _place(folder)
+        store, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_stream(f"{path}/{row['file']}.lengths") as lengths:
@@ -117,15 +131,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
                     out.write((np.append(np.uint64(0), ends) + np.uint64(row["base"])).astype("<u8").tobytes())
             yield batch
 
-    spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange(partitions, "key", F.xxhash64("text")).sortWithinPartitions("key", "text")
-    written = sorted(ordered.mapInArrow(write, "part long, file string, n_tokens long, n_docs long").collect())
+    with shuffles_removed(spark):
+        written = sorted(ordered.mapInArrow(write, listed.removesuffix(", base long")).collect())
     bases = [0, *accumulate(row.n_tokens for row in written)]
-    files = spark.createDataFrame([(*row, base) for row, base in zip(written, bases)],
-                                  "part long, file string, n_tokens long, n_docs long, base long")
-    listed = "part long, file string, n_tokens long, n_docs long, base long"
+    files = spark.createDataFrame([(*row, base) for row, base in zip(written, bases)], listed)
     spread = files.repartition(max(1, len(written)), "part")
     return spark.createDataFrame(spread.mapInArrow(offsets, listed).collect(), listed)
 
@@ -133,11 +145,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """One row per document of a token folder: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``.
 
+    The checksum is that of the ids as 32-bit numbers, whatever their width in the files.
+
     Local files are memory-mapped, so a document costs only the pages it lies
     in; other stores are read file by file.
     """
+    folder = qualified(files.sparkSession, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _place(folder)
+        store, path = fs.FileSystem.from_uri(folder)
 
         def contents(name: str) -> pa.Buffer:
             if isinstance(store, fs.LocalFileSystem) and store.get_file_info(name).size:
@@ -146,16 +162,16 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 return source.read_buffer()
 
         for batch in batches:
-            for name in batch.column("file").to_pylist():
+            for name, width in zip(batch.column("file").to_pylist(), batch.column("width").to_pylist()):
                 ids, keys, starts = (contents(f"{path}/{name}.{kind}") for kind in ("ids", "keys", "offsets"))
                 starts = np.frombuffer(starts, dtype="<u8")
-                places = ((starts - starts[0]) * np.uint64(4)).astype("i8")
+                places = ((starts - starts[0]) * np.uint64(width)).astype("i8")
                 data = memoryview(ids)
-                sums = [zlib.crc32(data[a:b]) for a, b in zip(places[:-1], places[1:])]
+                sums = [zlib.crc32(data[a:b] if width == 4 else _widened(data[a:b])) for a, b in zip(places[:-1], places[1:])]
                 keys = np.frombuffer(keys, dtype="<i8")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, mask=keys == NULL_KEY), pa.array(starts[:-1].astype("i8")),
-                     pa.array(np.diff(places) // 4), pa.array(sums, "int64")],
+                     pa.array(np.diff(places) // width), pa.array(sums, "int64")],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return files.repartition(max(1, files.count()), "part").mapInArrow(

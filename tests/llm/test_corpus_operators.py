@@ -169,8 +169,13 @@ def test_languages_of_unseen_texts(spark, docs, empty):
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, empty):
+    import zlib
+
     from tokenizers import Tokenizer
 
+    marked = [(900, "hello <|endoftext|> world", "en", "s"), (901, "a<|endoftext|>b <|endoftext|>", "en", "s")]
+    docs = docs.drop("n_words").union(spark.createDataFrame(marked, SCHEMA))
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         contents = file.read()
@@ -178,8 +183,9 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, empty):
     rows = token_files.read_token_files(token_files.write_token_files(docs, folder, contents, 2), folder)
     rows = rows.orderBy("start").collect()
     encode = Tokenizer.from_file(path).encode
-    assert Counter((r.doc_id, r.n_tokens) for r in rows) == Counter(
-        (i, len(encode(t or "", add_special_tokens=False).ids) + 1) for i, t, *_ in odd_rows())
+    ids = [(i, [*encode(t or "", add_special_tokens=False).ids, 2]) for i, t, *_ in odd_rows() + marked]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows) == Counter(
+        (i, len(own), zlib.crc32(np.array(own, dtype="<u4").tobytes())) for i, own in ids)
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
     keys = [r.doc_id for r in rows if r.doc_id is not None]
     assert keys == sorted(keys)
@@ -189,10 +195,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, empty):
 
 @pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b \n\n c", "it's  a b <|endoftext|> x", "\t", "é 12 ,,  !"])
 def test_pieces_encode_like_the_whole_text(text):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
         encoder = token_files.PieceEncoder(file.read())
-    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == whole
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), dtype="<u2").tolist() == whole
 
 
 def test_urls_are_judged_by_the_longest_rule_or_by_their_characters(spark):
