@@ -17,6 +17,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system it lies in, the default one where it names none."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
