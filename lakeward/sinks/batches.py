@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.session import join_path
@@ -22,6 +24,11 @@ from lakeward.sinks import fs
 
 BATCH_COLUMN = "_batch_id"
 BATCH_NOTE = "_lakeward_batch.json"
+# File that names a flow's current generation, and the table property that names a flow's state folder.
+GENERATION = "current_generation"
+FLOW_PROPERTY = "lakeward.flow"
+# How the catalog lists the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def quote(text: str) -> str:
@@ -44,16 +51,58 @@ def table_location(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+def current_generation(spark: SparkSession, root: str) -> str:
+    """The folder below ``root`` with the data and the checkpoint that count now.
+
+    Each time its table is cleared, a flow starts a new generation.  Its own state says
+    which one is current, so older rows stay out wherever the table is registered anew.
+    """
+    name = fs.read_text(spark, join_path(root, GENERATION))
+    return join_path(root, name) if name else root
+
+
+def start_generation(spark: SparkSession, root: str) -> str:
+    """Begin a generation without rows or files read; returns its folder."""
+    fs.write_text(spark, join_path(root, GENERATION), f"generation-{uuid.uuid4().hex}")
+    return current_generation(spark, root)
+
+
+def flow_root(spark: SparkSession, table: str) -> str | None:
+    """The state folder of the flow that fills ``table``, if one does."""
+    row = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == FLOW_PROPERTY).first()
+    return row["value"] if row else None
+
+
+def move_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point ``table`` at ``location``; its columns, comment and properties stay, and so do the old files."""
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(table))
+    if partitioned:
+        for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            parts = (unquote(part).split("=", 1) for part in row[0].split("/"))
+            spec = ", ".join(f"`{k}` = " + ("NULL" if v == NULL_PARTITION else f"'{quote(v)}'") for k, v in parts)
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
+    fs.mkdirs(spark, location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{quote(location)}'")
+    if partitioned and fs.list_names(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 def ensure_batch_table(spark: SparkSession, table: str, location: str, schema: T.StructType,
                        comment: str | None = None, properties: dict[str, str] | None = None) -> None:
     """Create ``table`` over ``location``, partitioned by batch.
 
-    A name that points elsewhere is re-pointed; batches already committed at
-    ``location`` (a restart in a new session) are registered again.
+    A name that points elsewhere is re-pointed: the table moves if it belongs to the same
+    flow, else it is defined anew.  Batches already committed at ``location`` (a restart in a
+    new session) are registered again.
     """
     if spark.catalog.tableExists(table):
         if table_location(spark, table) == _normalize(location):
             return
+        root = flow_root(spark, table)
+        if root and root == (properties or {}).get(FLOW_PROPERTY):
+            move_table(spark, table, location)
+            return
         spark.sql(f"DROP TABLE {table}")
     clauses = [f"USING parquet PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{quote(location)}'"]
     if comment:

@@ -9,16 +9,11 @@ never disturbed and no earlier data is deleted.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeward.session import new_run_folder
-from lakeward.sinks import fs
-
-# How the catalog lists the partition of rows without a value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from lakeward.session import join_path, new_run_folder
+from lakeward.sinks.batches import flow_root, move_table, start_generation
 
 
 def _quote(text: str) -> str:
@@ -66,20 +61,14 @@ def create_schema(spark: SparkSession, name: str, location: str | None = None) -
 
 
 def clear_table(spark: SparkSession, name: str) -> None:
-    """Empty table ``name`` of this module, keeping its columns, comment and properties.
+    """Empty table ``name`` of this library, keeping its columns, comment and properties.
 
-    The table moves to a new empty folder or lets go of its partitions; files
-    stay for readers that still use them.  An absent table is left absent.
+    The table moves to a new empty folder; files stay for readers that still use them.  A
+    table that an ingestion fills starts anew with it: files count as new again, whatever
+    they are called, and the cleared rows stay out in every session.  An absent table is
+    left absent.
     """
     if not spark.catalog.tableExists(name):
         return
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
-            parts = (unquote(part).split("=", 1) for part in row[0].split("/"))
-            spec = ", ".join(f"`{k}` = " + ("NULL" if v == NULL_PARTITION else f"'{_quote(v)}'") for k, v in parts)
-            spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})")
-    else:
-        empty = new_run_folder(spark, "cleared")
-        fs.mkdirs(spark, empty)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(empty)}'")
-    spark.catalog.refreshTable(name)
+    root = flow_root(spark, name)
+    move_table(spark, name, join_path(start_generation(spark, root), "table") if root else new_run_folder(spark, "cleared"))

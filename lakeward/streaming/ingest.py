@@ -26,7 +26,7 @@ from __future__ import annotations
 import json
 import traceback
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -42,12 +42,14 @@ from lakeward.operators.rules import Rule, check_rules, pass_count_columns
 from lakeward.session import join_path, listing_parallelism
 from lakeward.sinks import fs
 from lakeward.sinks.batches import (
-    committed_note, ddl, ensure_batch_table, publish, register_batch, stage,
+    FLOW_PROPERTY, committed_note, current_generation, ddl, ensure_batch_table, flow_root, move_table, publish,
+    register_batch, stage, start_generation,
 )
 from lakeward.sinks.batches import table_rows as batch_table_rows
 from lakeward.sinks.event_log import (
     FlowRef, append_events, closing_events, create_update_event, progress_event, read_events,
 )
+from lakeward.sinks.landing import current_delivery
 
 RESCUE, EVOLVE, FIXED = "rescue", "evolve", "fixed"
 
@@ -71,7 +73,8 @@ class Ingestion:
 
     ``root`` holds all of the flow's state: the table data, the streaming
     checkpoint, the saved schema and staging space.  It belongs under the
-    shared checkpoint folder of the cluster.
+    shared checkpoint folder of the cluster.  ``place`` is the part of it with the current
+    generation (see :func:`lakeward.sinks.tables.clear_table`); a run finds it by itself.
     """
 
     source_path: str
@@ -89,14 +92,15 @@ class Ingestion:
     properties: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = 10_000
     file_glob: str | None = None
+    place: str | None = None
 
     @property
     def table_location(self) -> str:
-        return join_path(self.root, "table")
+        return join_path(self.place or self.root, "table")
 
     @property
     def checkpoint(self) -> str:
-        return join_path(self.root, "checkpoint")
+        return join_path(self.place or self.root, "checkpoint")
 
     @property
     def schema_file(self) -> str:
@@ -197,7 +201,7 @@ def table_schema(ing: Ingestion, schema: T.StructType) -> T.StructType:
 def ensure_table(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> None:
     """Create the catalog table over the flow's data (and its committed batches)."""
     ensure_batch_table(spark, ing.table, ing.table_location, table_schema(ing, schema), ing.comment,
-                       ing.properties)
+                       {**ing.properties, FLOW_PROPERTY: ing.root})
 
 
 # ---------------------------------------------------------------------------
@@ -324,8 +328,10 @@ def run(spark: SparkSession, ing: Ingestion, update_id: str | None = None) -> Ru
     """Ingest every file landed since the last run, then stop.
 
     Logs one ``create_update`` event, one RUNNING progress event per non-empty
-    batch with per-rule counts, and closing COMPLETED or FAILED events.
+    batch with per-rule counts, and closing COMPLETED or FAILED events.  Where the
+    landing folder was replaced as a whole, only its current delivery counts.
     """
+    ing = replace(ing, source_path=current_delivery(spark, ing.source_path), place=current_generation(spark, ing.root))
     flow = FlowRef(ing.pipeline_name, update_id or f"u-{uuid.uuid4().hex}", ing.table)
     append_events(spark, ing.log_path, [create_update_event(flow)])
     state = {"batches": 0, "rows": 0}
@@ -339,6 +345,18 @@ def run(spark: SparkSession, ing: Ingestion, update_id: str | None = None) -> Ru
     return RunResult(flow.update_id, state["batches"], state["rows"])
 
 
+def reload(spark: SparkSession, ing: Ingestion, update_id: str | None = None) -> RunResult:
+    """Empty the flow's table and ingest everything that lies in the landing folder now.
+
+    The table stays in place for its readers, with its comment and properties; it need not
+    exist yet.  Files count as new even if files of their names were read before.
+    """
+    place = start_generation(spark, ing.root)
+    if spark.catalog.tableExists(ing.table) and flow_root(spark, ing.table) == ing.root:
+        move_table(spark, ing.table, join_path(place, "table"))
+    return run(spark, ing, update_id)
+
+
 def _drain_files(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict) -> None:
     """Stream the paths of new files and process them batch by batch until drained."""
     state["schema"] = resolve_schema(spark, ing)
@@ -369,4 +387,4 @@ def events(spark: SparkSession, ing: Ingestion) -> DataFrame:
     return read_events(spark, ing.log_path)
 
 
-__all__ = ["Ingestion", "RunResult", "run", "table_rows", "events", "IngestionError", "RESCUE", "EVOLVE", "FIXED"]
+__all__ = ["Ingestion", "RunResult", "run", "reload", "table_rows", "events", "IngestionError", "RESCUE", "EVOLVE", "FIXED"]
