@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.dates import utc_date
+from lakeward.functions.dates import utc_date, utc_month
 from lakeward.functions.event_log import (
     CREATE_UPDATE, EVENT_COLUMNS, FINAL_STATES, FLOW_PROGRESS, RUNNING, UPDATE_PROGRESS,
     newest_first, with_details,
 )
 from lakeward.operators.broadcasts import broadcast_if_small
+from lakeward.operators.latest import previous_in_key
 
 
 def of_pipeline(events: DataFrame, pipeline: str | None) -> DataFrame:
@@ -155,6 +156,46 @@ def expectation_history(events: DataFrame) -> DataFrame:
                     "update_started_at"))
 
 
+def rule_failure_changes(events: DataFrame) -> DataFrame:
+    """How each rule's failure rate moved from one update to the next in which it had records.
+
+    Updates follow each other by their earliest event, so one whose ``create_update`` event
+    is missing keeps its place, then by id.
+    """
+    rates = expectation_history(events).where(F.col("passing_records") + F.col("failing_records") > 0).drop("update_started_at")
+    times = events.where(F.col("origin.update_id").isNotNull()).groupBy(
+        F.col("origin.pipeline_name").alias("_pipeline"), F.col("origin.update_id").alias("_update")).agg(
+        F.min("timestamp").alias("updated_at"))
+    timed = rates.join(times, F.col("pipeline_name").eqNullSafe(F.col("_pipeline")) & (F.col("update_id") == F.col("_update")))
+    rules = ["pipeline_name", "dataset", "expectation"]
+    return previous_in_key(timed, rules, ["updated_at", "update_id"], ["update_id", "fail_rate"], utc_month("updated_at")).select(
+        *rules, "update_id", "updated_at", "fail_rate", F.col("previous.update_id").alias("previous_update_id"),
+        F.col("previous.fail_rate").alias("previous_fail_rate"), (F.col("fail_rate") - F.col("previous.fail_rate")).alias("change"))
+
+
+def table_load_status(events: DataFrame) -> DataFrame:
+    """When each flow's table was last loaded, last received rows and last failed, and how often it failed.
+
+    The newest event is the one with the greatest timestamp, then the greatest id.
+    """
+    flows = dedupe_events(events.where((F.col("event_type") == FLOW_PROGRESS) & F.col("origin.flow_name").isNotNull()),
+                          ["id", "timestamp", "origin", "details", "error"])
+
+    def newest(condition: F.Column, *fields: str) -> F.Column:
+        return F.max(F.when(condition, F.struct("timestamp", "id", *fields)))
+
+    completed, failed = F.col("status") == "COMPLETED", F.col("status") == "FAILED"
+    status = with_details(flows).groupBy(
+        F.col("origin.pipeline_name").alias("pipeline_name"), F.col("origin.flow_name").alias("flow_name")).agg(
+        newest(completed | failed, "status").alias("ended"), newest(completed).alias("completed"),
+        newest((F.col("status") == RUNNING) & (F.col("num_output_rows") > 0)).alias("fed"),
+        F.count_if(failed).alias("failures"), newest(failed, "error").alias("failed"))
+    return status.select(
+        "pipeline_name", "flow_name", F.col("ended.status").alias("last_status"),
+        F.col("completed.timestamp").alias("last_completed_at"), F.col("fed.timestamp").alias("last_rows_at"), "failures",
+        F.col("failed.timestamp").alias("last_failed_at"), F.col("failed.error").alias("last_error"))
+
+
 def rule_failure_daily(events: DataFrame) -> DataFrame:
     """Daily pass and fail totals per dataset and rule from RUNNING progress events."""
     progress = with_details(dedupe_events(events.where(F.col("event_type") == FLOW_PROGRESS),

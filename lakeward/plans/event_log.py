@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.operators import events as ops
+from lakeward.sinks.event_log import publish_event_view
 from lakeward.sinks.tables import save_table
-from lakeward.sources.tables import PIPELINE_EVENTS, read_table
+from lakeward.sources.tables import PIPELINE_EVENTS, read_table, table_path
 
 DEFAULT_PIPELINE = "markets_ingest"
 DEFAULT_TABLE = "raw_farmers_market"
@@ -96,6 +97,21 @@ def rule_failure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rule_failure_daily(_events(spark, tables_dir))
 
 
+def rule_failure_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rule's failure rate per update beside that of the update before, to find the load in
+    which quality broke."""
+    return ops.rule_failure_changes(_events(spark, tables_dir))
+
+
+def table_load_status(spark: SparkSession, tables_dir: str, view: str = "pipeline_event_log") -> DataFrame:
+    """For every table that a pipeline feeds: its last load, last rows and last failure.
+
+    The report reads the whole log through catalog view ``view``, which stays for other
+    sessions and shows events logged later too; each call replaces it.
+    """
+    return ops.table_load_status(publish_event_view(spark, view, table_path(tables_dir, PIPELINE_EVENTS)))
+
+
 def latest_update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every pipeline: its newest update, when it started and how it ended (NULL while running)."""
     return ops.latest_update_summary(_events(spark, tables_dir))
@@ -314,3 +330,29 @@ SELECT b.id, b.pipeline_name, b.flow_name, b.update_id, b."timestamp", b.num_out
 FROM b JOIN s ON s.pipeline_name = b.pipeline_name AND s.flow_name = b.flow_name
 WHERE b.num_output_rows IS NOT NULL AND s.n >= 2 AND s.sd > 0 AND abs(b.num_output_rows - s.mean) > 3 * s.sd
 """
+
+RULE_FAILURE_CHANGES_SQL = f"""
+WITH h AS ({EXPECTATION_HISTORY_SQL}),
+u AS (SELECT origin.pipeline_name AS pipeline_name, origin.update_id AS update_id, MIN("timestamp") AS updated_at
+      FROM pipeline_events GROUP BY 1, 2),
+r AS (SELECT h.pipeline_name, dataset, expectation, h.update_id, updated_at, fail_rate
+      FROM h JOIN u ON u.pipeline_name IS NOT DISTINCT FROM h.pipeline_name AND u.update_id = h.update_id
+      WHERE passing_records + failing_records > 0)
+SELECT *, lag(update_id) OVER w AS previous_update_id, lag(fail_rate) OVER w AS previous_fail_rate,
+       fail_rate - lag(fail_rate) OVER w AS change
+FROM r WINDOW w AS (PARTITION BY pipeline_name, dataset, expectation ORDER BY updated_at, update_id)
+"""
+
+TABLE_LOAD_STATUS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (id) id, "timestamp" AS stamp, origin.pipeline_name AS pipeline_name, origin.flow_name AS flow_name,
+                  error, CASE WHEN {_DETAILS_OK} THEN details END AS d
+           FROM pipeline_events WHERE event_type = 'flow_progress' AND origin.flow_name IS NOT NULL),
+s AS (SELECT *, json_extract_string(d, '$.flow_progress.status') AS status,
+             TRY_CAST(json_extract_string(d, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS n FROM e)
+SELECT pipeline_name, flow_name,
+       arg_max(status, row(stamp, id)) FILTER (status IN ('COMPLETED', 'FAILED')) AS last_status,
+       max(stamp) FILTER (status = 'COMPLETED') AS last_completed_at, max(stamp) FILTER (status = 'RUNNING' AND n > 0) AS last_rows_at,
+       CAST(count(*) FILTER (status = 'FAILED') AS BIGINT) AS failures, max(stamp) FILTER (status = 'FAILED') AS last_failed_at,
+       arg_max(error, row(stamp, id)) FILTER (status = 'FAILED') AS last_error
+FROM s GROUP BY pipeline_name, flow_name
+"""

@@ -5,14 +5,16 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import uuid
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeward.operators.latest import merge_new_files
+from lakeward.operators.latest import join_as_of, merge_new_files, previous_in_key
 from lakeward.operators.rules import Rule, RuleError, rule_counts
 from lakeward.operators.sample import FILE_ROW, sample_capped
 from lakeward.sinks.batches import table_location
@@ -43,6 +45,41 @@ def test_only_new_files_are_merged(spark):
     assert merge([(9, "z", 1, "a")], feed="other")[0] == {9: "z"}
 
 
+def test_restated_files_replace_what_they_said(spark):
+    name, columns = _name(), "k int, v string, at int, source_file string"
+
+    def merge(rows):
+        frame = spark.createDataFrame(rows, columns)
+        return {r.k: r.v for r in merge_new_files(spark, name, frame, ["k"], ["at", "source_file"], "feed", "restated").collect()}
+
+    assert merge([(1, "wrong", 9, "a"), (2, "gone later", 1, "a"), (3, "b", 1, "b")]) == {1: "wrong", 2: "gone later", 3: "b"}
+    assert merge([(1, "right", 2, "a"), (3, "b", 1, "b")]) == {1: "right", 3: "b"}
+    assert merge([(1, "right", 2, "a"), (3, "b", 1, "b"), (3, "c", 2, "c")]) == {1: "right", 3: "c"}
+
+
+@pytest.mark.parametrize("span", [1, 7, 10_000])
+def test_as_of_joins_match_a_plain_search(spark, span):
+    draw = random.Random(4)
+    versions = sorted({(draw.choice(["hot", "hot", "hot", "b", "c"]), draw.randrange(-50, 200)) for _ in range(60)})
+    rows = [(i, draw.choice(["hot", "hot", "b", "none", None]), draw.choice([None, *range(-60, 260)])) for i in range(300)]
+    rows += [(300 + i, key, since) for i, (key, since) in enumerate(versions)] + [(0, *rows[0][1:])]
+    found = join_as_of(spark.createDataFrame(rows, "id int, k string, t long"),
+                       spark.createDataFrame([*versions, (None, 1), ("b", None)], "k string, since long"), "k", "t", "since", span)
+    wanted = [(*row, max((since for key, since in versions if key == row[1] and row[2] is not None and since <= row[2]), default=None))
+              for row in rows]
+    assert Counter((r.id, r.k, r.t, r.version and r.version.since) for r in found.collect()) == Counter(wanted)
+
+
+@pytest.mark.parametrize("span", [1, 10, 1000])
+def test_previous_rows_by_time_and_id(spark, span):
+    draw = random.Random(5)
+    rows = [*{(draw.choice(["hot", "hot", "b", None]), draw.randrange(60), draw.choice("xyz")) for _ in range(150)}]
+    found = previous_in_key(spark.createDataFrame(rows, "k string, t long, id string"), ["k"], ["t", "id"], ["t", "id"], F.floor(F.col("t") / span))
+    for row in found.collect():
+        before = [other[1:] for other in rows if other[0] == row.k and other[1:] < (row.t, row.id)]
+        assert (tuple(row.previous) if row.previous else None) == max(before, default=None)
+
+
 def test_clearing_keeps_the_definition(spark, tmp_path):
     clear_table(spark, _name())  # absent: nothing happens
     for partition_by in (None, ["part"]):
