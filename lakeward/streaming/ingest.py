@@ -26,6 +26,7 @@ from __future__ import annotations
 import json
 import traceback
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -295,10 +296,7 @@ def _conform(spark: SparkSession, ing: Ingestion, data: DataFrame, state: dict)
     return conform_fixed(data, schema)
 
 
-def _process(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict, batch: DataFrame, batch_id: int):
-    paths = sorted(r["path"] for r in batch.select("path").collect())
-    if not paths:
-        return
+def _process(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict, paths: list[str], batch_id: int) -> None:
     done, note = committed_note(spark, ing.table_location, batch_id)
     if done:
         # Replay of a committed batch: finish its bookkeeping, write no rows.
@@ -361,16 +359,27 @@ def _drain_files(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict
     """Stream the paths of new files and process them batch by batch until drained."""
     state["schema"] = resolve_schema(spark, ing)
     ensure_table(spark, ing, state["schema"])
-    paths = (spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
-             .option("recursiveFileLookup", "true").option("pathGlobFilter", ing.glob))
-    if ing.max_files_per_trigger:
-        paths = paths.option("maxFilesPerTrigger", str(ing.max_files_per_trigger))
-    query = (paths.load(ing.source_path).select("path")
-             .writeStream.foreachBatch(lambda batch, batch_id: _process(spark, ing, flow, state, batch, batch_id))
-             .option("checkpointLocation", ing.checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    drain_new_files(spark, ing.source_path, ing.glob, ing.checkpoint, ing.max_files_per_trigger,
+                    lambda paths, batch_id: _process(spark, ing, flow, state, paths, batch_id))
+
+
+def drain_new_files(spark: SparkSession, folder: str, glob: str, checkpoint: str, max_files: int | None,
+                    process: Callable[[list[str], int], None]) -> None:
+    """Call ``process`` with the paths of new files, batch by batch, until all are done.
+
+    The checkpoint remembers which files are done.  After a stop the unfinished batch comes
+    again, with the same number and the same files.  Files are taken whole.
+    """
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if paths := sorted(row["path"] for row in batch.select("path").collect()):
+            process(paths, batch_id)
+
+    files = (spark.readStream.format("binaryFile").schema(FILE_LISTING_SCHEMA)
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if max_files:
+        files = files.option("maxFilesPerTrigger", str(max_files))
+    (files.load(folder).select("path").writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def _error_text(exc: BaseException) -> str:
