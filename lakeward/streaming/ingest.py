@@ -51,6 +51,7 @@ from lakeward.sinks.event_log import (
     FlowRef, append_events, closing_events, create_update_event, progress_event, read_events,
 )
 from lakeward.sinks.landing import current_delivery
+from lakeward.sources.peek import agreeing, column_types, first_line, group_files
 
 RESCUE, EVOLVE, FIXED = "rescue", "evolve", "fixed"
 
@@ -208,16 +209,10 @@ def ensure_table(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> N
 # ---------------------------------------------------------------------------
 # one micro-batch
 
-def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """The CSV files of a batch by their first line."""
-    lines = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("at"))
-    heads = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "at").alias("header"))
-    groups: dict[str, list[str]] = {}
-    for row in heads.collect():
-        groups.setdefault(row["header"], []).append(row["path"])
-    return groups if len(groups) > 1 else {header: paths for header in groups}
+def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The CSV files of a batch in groups with the same first line."""
+    groups = group_files(spark, paths, first_line)
+    return [files for header, files in groups.items() if header is not None] + [[path] for path in groups.get(None, [])]
 
 
 def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType) -> DataFrame:
@@ -227,7 +222,7 @@ def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schem
     """
     types = {f.name.lower(): f for f in schema.fields}
     parts = []
-    for files in _files_by_header(spark, paths).values():
+    for files in _files_by_header(spark, paths):
         reader = _reader(spark, ing, infer=False)
         if ing.mode == FIXED:
             names = reader.load(files).columns
@@ -254,18 +249,17 @@ def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T
     return data
 
 
-def _mergeable_files(spark: SparkSession, ing: Ingestion, paths: list[str]) -> dict[T.StructType, list[str]]:
-    """Parquet files in groups that agree on the type of every column they share, by common schema."""
+def _mergeable_files(spark: SparkSession, ing: Ingestion, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Parquet files in groups that agree on the type of every column they share, each with its common schema."""
     try:
-        return {_reader(spark, ing).load(paths).schema: paths}
+        return [(_reader(spark, ing).load(paths).schema, paths)]
     except (PySparkException, Py4JJavaError) as exc:
         if len(paths) == 1 or "CANNOT_MERGE" not in str(exc):
             raise
-    groups: dict[T.StructType, list[str]] = {}
-    for half in (paths[:len(paths) // 2], paths[len(paths) // 2:]):
-        for schema, files in _mergeable_files(spark, ing, half).items():
-            groups.setdefault(schema, []).extend(files)
-    return groups
+    found = group_files(spark, paths, column_types)
+    alone = [[path] for path in found.pop(None, [])]
+    groups = [[path for schema in members for path in found[schema]] for members in agreeing([*found])]
+    return [(_reader(spark, ing).load(files).schema, files) for files in groups + alone]
 
 
 def _fitted_batch(spark: SparkSession, ing: Ingestion, paths: list[str], state: dict) -> DataFrame:
@@ -273,7 +267,7 @@ def _fitted_batch(spark: SparkSession, ing: Ingestion, paths: list[str], state:
     if ing.mode == RESCUE and ing.file_format == "parquet":
         groups = _mergeable_files(spark, ing, paths)
         return reduce(DataFrame.unionByName, [
-            _conform(spark, ing, _reader(spark, ing).schema(schema).load(files), state) for schema, files in groups.items()])
+            _conform(spark, ing, _reader(spark, ing).schema(schema).load(files), state) for schema, files in groups])
     return _conform(spark, ing, _read_batch(spark, ing, paths, state["schema"]), state)
 
 

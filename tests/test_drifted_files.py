@@ -5,10 +5,13 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,8 @@ from lakeward.functions.event_log import EVENT_LOG_SCHEMA, with_details
 from lakeward.operators.conform import conform_fixed, conform_rescue
 from lakeward.operators.latest import next_in_key
 from lakeward.sinks.event_log import publish_event_view
+from lakeward.sources.peek import first_line, group_files
+from lakeward.streaming import ingest
 from lakeward.streaming.ingest import EVOLVE, FIXED, RESCUE, Ingestion, run, table_rows
 
 
@@ -111,3 +116,33 @@ def test_event_view_serves_other_sessions_and_later_runs(spark, tmp_path):
     other = spark.newSession()
     assert other.table(name).where("event_type = 'create_update'").count() == 2
     assert other.table(f"{name}_other").count() == 0
+
+
+def test_many_files_of_alternating_types_need_a_few_jobs(spark, tmp_path):
+    ing = flow(tmp_path, "parquet", RESCUE, schema=T.StructType.fromDDL("id long, day long"))
+    days = {0: pa.array([5]), 1: pa.array(["x"]), 2: pa.array([1.5])}
+    for i in range(300):
+        columns = {"id": pa.array([i]), "day": days[i % 3]} | ({"more": pa.array(["m"])} if i % 2 else {})
+        pq.write_table(pa.table(columns), tmp_path / "in" / f"{i} %.parquet")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("alternating", "types")
+    try:
+        groups = ingest._mergeable_files(spark, ing, [f"file:{tmp_path}/in/{i} %.parquet" for i in range(300)])
+        assert len(jobs.getJobIdsForGroup("alternating")) < 12
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(len(files) for _, files in groups) == [100, 100, 100]
+    run(spark, ing)
+    for row in table_rows(spark, ing).collect():
+        lost = ({"day": ["", "x", 1.5][row.id % 3]} if row.id % 3 else {}) | ({"more": "m"} if row.id % 2 else {})
+        assert (row.day, json.loads(row._rescued or "{}")) == (None if row.id % 3 else 5, lost)
+
+
+def test_first_lines_of_long_packed_and_empty_files(spark, tmp_path):
+    header = ",".join(f"column_{i}" for i in range(20_000))
+    (tmp_path / "long.csv").write_text(header + "\r\n" + "1,2\n" * 9)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((header + "\n3,4\n").encode()))
+    (tmp_path / "empty.csv").write_text("")
+    paths = [f"file:{tmp_path}/{name}" for name in ("long.csv", "packed.csv.gz", "empty.csv")]
+    assert group_files(spark, [*paths, "viewfs://elsewhere/a.csv"], first_line) == {
+        header: paths[:2], "": paths[2:], None: ["viewfs://elsewhere/a.csv"]}

@@ -41,10 +41,11 @@ def test_event_report_filters_reach_the_scan_and_broadcast_one_row(spark):
     assert "Python" not in plan
 
 
-def test_profile_reads_the_table_once(spark):
-    df = spark.read.parquet(f"{data_dir('sf0.001')}/taxi_trips.parquet")
-    plan = _plan(profile_columns(df))
-    assert _scans(plan) == 1
+def test_profiles_sort_no_values(spark):
+    for table in ("taxi_trips", "invoice_lines"):
+        plan = _plan(profile_columns(spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")))
+        assert not re.search(r"^\(\d+\) Sort\b", plan, re.M)
+        assert _scans(plan) == 2
 
 
 def test_merge_does_not_shuffle_the_stored_table(spark):
