@@ -14,15 +14,18 @@ give the offset at which each one starts.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,7 +35,12 @@ from lakeward.llm.columns import shuffles_removed
 from lakeward.sinks.fs import qualified
 
 NULL_KEY = np.iinfo("i8").min
-CACHED_PIECES = 1_000_000
+# Pieces that a worker remembers before it starts to forget older ones.
+CACHED_PIECES = 700_000
+# Bytes of text that are encoded at a time; a longer text is on its own.
+TEXT_BYTES = 1 << 24
+# Marks that may follow a word without being part of it.
+TAIL_MARKS = ".,;:!?%&()"
 
 
 class PieceEncoder:
@@ -40,7 +48,8 @@ class PieceEncoder:
 
     Byte-level vocabularies split a text before every single blank that stands
     between two other characters, and encode what lies between on its own.
-    Cutting there gives the ids of the whole text, and most pieces recur.
+    Cutting there gives the ids of the whole text, and most pieces recur.  Texts
+    with any other blank are encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,27 +60,76 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         ids = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self.width = 2 if ids < 1 << 16 else 4
+        self.kind = "H" if self.width == 2 else "I"
+        splits, model = json.loads(tokenizer_json)["pre_tokenizer"] or {}, self.tokenizer.model
+        self.by_words = splits.get("type") == "ByteLevel" and splits.get("use_regex") and self.tokenizer.normalizer is None
+        self.word_ids = lambda word: array(self.kind, [token.id for token in model.tokenize("\u0120" + word)]).tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned numbers of ``width`` bytes.
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as numbers of ``width`` bytes.
 
         Special tokens in a text get ids of their own, as the tokenizer gives them.
         """
-        if text[:1].isspace() or text[-1:].isspace() or re.search(r"\s\s", text):
-            first, *rest = re.split(r"(?<=\S) (?=\S)", text)
-        else:
-            first, *rest = text.split(" ")
-        known = self.known
-        new = [piece for piece in {*rest} if piece not in known]
-        if new:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = [*{*rest}]
-            ids = self.tokenizer.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)
-            known.update((piece, np.array(e.ids, dtype=f"<u{self.width}").tobytes()) for piece, e in zip(new, ids))
-        head = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
-        return head + b"".join(map(known.__getitem__, rest))
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.kind, e.ids).tobytes() for e in found]
+
+    def _after_blank(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a blank before it."""
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [piece for piece in pieces if piece not in known]
+        known.update((piece, older[piece]) for piece in missing if piece in older)
+        new = [piece for piece in missing if piece not in older]
+        if self.by_words:
+            new = [*itertools.filterfalse(self._learn_word, new)]
+        known.update(zip(new, self._encoded([" " + piece for piece in new])))
+        return [*map(known.__getitem__, pieces)]
+
+    def _learn_word(self, piece: str) -> bool:
+        """Remember a piece that is one plain word with marks after it, if it is one.
+
+        The usual rules of byte-level vocabularies split such a piece right behind its letters,
+        so the model can take the word as it is (with its mark for a blank), and the few
+        different tails are encoded once.
+        """
+        word = piece.rstrip(TAIL_MARKS)
+        if not (word.isascii() and word.isalpha()):
+            return False
+        tail = piece[len(word):]
+        if tail not in self.tails:
+            self.tails[tail] = self._encoded([tail])[0]
+        self.known[piece] = self.word_ids(word) + self.tails[tail]
+        return True
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, each followed by ``end_id``, and their number for each text."""
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        bounds, pieces = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        distinct, codes = pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype("i8")
+        odd = np.array([not piece or piece[0].isspace() or piece[-1].isspace() for piece in distinct])
+        first, sizes = bounds[:-1], np.diff(bounds)
+        whole = np.logical_or.reduceat(odd[codes], first)
+        heads = [text if entire else distinct[code] for text, entire, code in zip(texts.to_pylist(), whole, codes[first])]
+        kind = np.dtype("<u2" if self.width == 2 and end_id < 1 << 16 else "<u4")
+        parts = self._after_blank(distinct) + self._encoded(heads)
+        table = np.frombuffer(b"".join(parts), f"<u{self.width}").astype(kind)
+        lengths = np.array([*map(len, parts), self.width]) // self.width
+        table, begins = np.append(table, kind.type(end_id)), np.cumsum(lengths) - lengths
+
+        # What each text consists of: its head, its other pieces unless the head is all of it, the end.
+        codes[first] = len(distinct) + np.arange(len(texts))
+        kept = ~np.repeat(whole, sizes)
+        kept[first] = True
+        ends = np.cumsum(np.where(whole, 1, sizes))
+        codes = np.insert(codes[kept], ends, len(parts))
+        counts = lengths[codes]
+        places = np.arange(counts.sum()) + np.repeat(begins[codes] - np.cumsum(counts) + counts, counts)
+        return table[places], np.add.reduceat(counts, np.append(0, ends + np.arange(1, len(texts) + 1))[:-1])
 
 
 @lru_cache(maxsize=1)
@@ -106,16 +164,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         encoder, lengths = encoder_of(tokenizer_json), []
-        width = encoder.width if end_id < 1 << 16 else 4
-        end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{path}/{name}.ids") as ids, store.open_output_stream(f"{path}/{name}.keys") as keys:
             for batch in batches:
-                for value in batch.column(1):
-                    encoded = encoder.encode(value.as_py() or "")
-                    encoded = (encoded if width == encoder.width else _widened(encoded)) + end
-                    ids.write(encoded)
-                    lengths.append(len(encoded) // width)
+                texts = batch.column(1)
+                sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+                for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1):
+                    if len(rows):
+                        found, counts = encoder.encode(texts.slice(rows[0], len(rows)), end_id)
+                        ids.write(found.tobytes())
+                        lengths += counts.tolist()
                 keys.write(batch.column(0).fill_null(NULL_KEY).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
+        width = 2 if encoder.width == 2 and end_id < 1 << 16 else 4
         with store.open_output_stream(f"{path}/{name}.lengths") as out:
             out.write(np.array(lengths, dtype="<u8").tobytes())
         yield pa.RecordBatch.from_pylist(

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,15 +194,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, empty):
     assert token_files.read_token_files(token_files.write_token_files(empty, folder, contents, 2), folder).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", " a", "a ", "a\n b \n\n c", "it's  a b <|endoftext|> x", "\t", "é 12 ,,  !"])
+@pytest.mark.parametrize("text", ["word, word! (a) don't. U.S. x%%% é, (b, %a", "a  b", " a", "a ", "a\n b \n\n c", "it's  a b <|endoftext|> x", "\t", "é 12 ,,  !"])
 def test_pieces_encode_like_the_whole_text(text):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         encoder = token_files.PieceEncoder(file.read())
-    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), dtype="<u2").tolist() == whole
+    own = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in ("a b", text, "", text, "b a")]
+    for end in (2, 70_000):
+        ids, lengths = encoder.encode(pa.array(["a b", text, None, text, "b a"]), end)
+        assert ids.tolist() == [i for ids in own for i in [*ids, end]] and lengths.tolist() == [len(ids) + 1 for ids in own]
 
 
 def test_urls_are_judged_by_the_longest_rule_or_by_their_characters(spark):
