@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,14 @@ def period(weights: dict[str, int]) -> dict[str, list[int]]:
     """The slots of each source in one period of ``sum(weights)`` slots."""
     total = sum(weights.values())
     slots: dict[str, list[int]] = {name: [] for name in weights}
+    waiting, released = [(0, name) for name in sorted(weights)], []
     for slot in range(total):
-        released = [(-(-(len(taken) + 1) * total // weights[name]), name) for name, taken in slots.items()
-                    if len(taken) * total // weights[name] <= slot]
-        slots[min(released)[1]].append(slot)
+        while waiting and waiting[0][0] <= slot:
+            name = heappop(waiting)[1]
+            heappush(released, (-(-(len(slots[name]) + 1) * total // weights[name]), name))
+        name = heappop(released)[1]
+        slots[name].append(slot)
+        heappush(waiting, (len(slots[name]) * total // weights[name], name))
     return slots
 
 
@@ -51,6 +56,9 @@ def plan(weights: dict[str, int], blocks: dict[str, int]) -> list[Stretch]:
     """Stretches of all sources: a new one each time that some source runs out."""
     done, start, stretches = dict.fromkeys(blocks, 0), 0, []
     while left := {name: n - done[name] for name, n in blocks.items() if n > done[name]}:
+        # Sources without weight follow when all others have run out, in equal parts.
+        weighted = {name: n for name, n in left.items() if weights[name]}
+        left, weights = (weighted, weights) if weighted else (left, dict.fromkeys(left, 1))
         divisor = gcd(*(weights[name] for name in left))
         places = period({name: weights[name] // divisor for name in left})
         length = sum(map(len, places.values()))
@@ -78,29 +86,37 @@ def mix(rows: DataFrame, weights: dict[str, int] | None = None, source: str = "s
         block_rows: int = 1, seed: int = 0) -> DataFrame:
     """Add ``position``, the place of each row in the mix, and ``block_slot``.
 
-    ``weights`` maps source names to whole numbers; without it they come from the
+    ``weights`` maps source names to whole numbers of 0 or more; a source of weight 0 comes
+    after all others.  Without it they come from the
     sources' row counts by ``tempered_weights``.  Sources missing from it get
     weight 1; null counts as a source named ``""`` and shares its weight.  A
     source's rows are taken in a repeatable shuffled order, ``block_rows`` at a
     time.  The plan holds one row per source and stretch and one number per slot
     of a period, whatever the number of rows.  An empty table stays empty.
+    Input columns of the two added names are replaced; all others stay, whatever they are called.
     """
-    named = rows.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
-    counts = {name: n for name, n in named.groupBy("_source").count().collect()}
+    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
+    counts = {row.name: row["count"] for row in rows.groupBy(name.alias("name")).count().collect()}
     given = tempered_weights(counts) if weights is None else {name: weights.get(name, 1) for name in counts}
     stretches = plan(given, {name: -(-n // block_rows) for name, n in counts.items()})
     table = rows.sparkSession.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps([s.__dict__ for s in stretches])),
         "array<struct<name string, first long, last long, start long, length long, places array<int>>>")))
-    table = table.select([F.col(c).alias(f"_{c}") for c in table.columns])
 
     bucket, order = scattered(rows, seed)
-    ranked = number_rows(named.withColumn("_order", order), "_source", bucket, [F.col("_order")], "_rank")
-    block = (F.col("_rank") / block_rows).cast("long") if block_rows > 1 else F.col("_rank")
-    ranked = ranked.withColumn("_block", block)
-    here = (F.col("_source") == F.col("_name")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_last"))
-    since, each = F.col("_block") - F.col("_first"), F.size("_places")
-    slot: Column = F.col("_start") + F.floor(since / each) * F.col("_length") + F.get("_places", (since % each).cast("int"))
-    mixed = ranked.join(F.broadcast(table), here).withColumn("block_slot", slot.cast("long"))
-    return mixed.withColumn("position", F.col("block_slot") * block_rows + F.col("_rank") % block_rows).drop(
-        "_source", "_order", "_rank", "_block", *table.columns)
+    packed = rows.select(F.struct("*").alias("row"), name.alias("of"), bucket.alias("bucket"), order.alias("order"))
+    ranked = number_rows(packed, F.col("of"), F.col("bucket"), [F.col("order")], "at")
+    block = F.floor(F.col("at") / block_rows) if block_rows > 1 else F.col("at")
+    ranked = ranked.withColumn("block", block)
+    here = (F.col("of") == F.col("name")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last"))
+    since, each = F.col("block") - F.col("first"), F.size("places")
+    slot: Column = F.col("start") + F.floor(since / each) * F.col("length") + F.get("places", (since % each).cast("int"))
+    mixed = ranked.join(F.broadcast(table), here).withColumn("slot", slot.cast("long"))
+    if block_rows > 1:  # the last block of a source may be short, so slots alone leave gaps
+        buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        width = max(1, -(-sum(-(-n // block_rows) for n in counts.values()) // buckets))
+        mixed = number_rows(mixed, F.lit(0), F.floor(F.col("slot") / width), [F.col("slot"), F.col("at")], "position")
+    else:
+        mixed = mixed.withColumn("position", F.col("slot"))
+    kept = [F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("position", "block_slot")]
+    return mixed.select(*kept, F.col("slot").alias("block_slot"), "position")

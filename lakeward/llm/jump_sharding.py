@@ -58,7 +58,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id",
     if bucket is None or order is None:
         bucket, by = scattered(rows)
         order = [by]
-    placed = rows.withColumns({"_at": bucket, **{f"_by{i}": by for i, by in enumerate(order)}})
-    placed = placed.withColumns({"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + 1)})
-    return number_rows(placed, "shard", F.col("_at"), [F.col(f"_by{i}") for i in range(len(order))], "slot").drop(
-        "_at", *[f"_by{i}" for i in range(len(order))])
+    chosen = rows.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard"),
+                         shard_of(F.col(key), shards + 1).alias("grown"), bucket.alias("bucket"), F.struct(*order).alias("order"))
+    placed = number_rows(chosen, F.col("shard"), F.col("bucket"), [F.col("order")], "slot")
+    given = [F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot", "grown_shard")]
+    return placed.select(*given, "shard", "slot", F.col("grown").alias("grown_shard"))

@@ -33,17 +33,21 @@ LOOKALIKES = {
 # Costs, as negative log chances, of the ways in which a letter gets disguised.
 REPLACED, REPEATED, DOUBLED, SET_APART, WORD_BREAK, DROPPED_SIGN = 2.0, 0.5, 2.0, 0.3, 1.5, 12.0
 
+# So many signs before the first letter of a word, or after its last, may stand for letters.
+OUTER_SIGNS = 8
+# Beginnings of words count as evidence up to this length, and so do whole words.
+LONGEST_BEGINNING = 40
+
 # Letter codes: 0 is anything between words, 1 to 26 are a to z, 27 is any other letter.
 CODES = 28
 CODE_OF_BYTE = bytes(b - 96 if 97 <= b <= 122 else 27 if b >= 0xC0 or b == 63 else 0 for b in range(256))
 
-INSIDE_SIGN = re.compile(r"[^\W\d_]*[\d\W_]+[^\W\d_]|^[@$][^\W\d_]")
+INSIDE_SIGN = re.compile(r"[\d\W_][^\W\d_]")
 LETTER_RUN = re.compile(r"([^\W\d_])\1\1", re.I)
 LETTER_PAIR = re.compile(r"([^\W\d_])\1", re.I)
 LOOKALIKE = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 SIGN_RUN = re.compile(r"([\W\d_])\1{2,}")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?:[ .\-_]\S){2,}(?!\S)")
-OUTER_MARKS = re.compile(r"^[^\w@$]+|(?:[^\w$]|_|\${3,})+$")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -80,38 +84,58 @@ def learn_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((three + 5.0 * shorter[None]) / (three.sum(axis=2, keepdims=True) + 5.0))
 
 
+def without_outer_marks(word: str) -> str:
+    """``word`` without punctuation around it; ``@`` and ``$`` may begin it, and up to two ``$`` may end it."""
+    start, end = 0, len(word)
+    while start < end and not (word[start].isalnum() or word[start] in "_@$"):
+        start += 1
+    while end > start and not word[end - 1].isalnum():
+        run = end - len(word[start:end].rstrip("$")) - start if word[end - 1] == "$" else 1
+        if word[end - 1] == "$" and run < 3:
+            break
+        end -= run
+    return word[start:end]
+
+
 def restore_to(word: str, letters: np.ndarray, first_end: int, pairs: bool = False) -> list[str]:
     """The likeliest reading of each beginning of ``word`` that has ``first_end`` characters or more.
 
-    With ``pairs`` a doubled letter may stand for one, else only longer runs may.
+    With ``pairs`` a doubled letter may stand for one, else only longer runs may.  The work
+    grows with the length of the word: each path only knows its last step and the path before.
     """
     word, found = word.lower(), []
-    # The best reading for each pair of last letters: its cost and text.
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # The best reading for each pair of last letters: its cost and steps.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for at, sign in enumerate(word):
         if sign.isalpha():
             readings = [(sign, 0.0)]
             if at and word[at - 1] == sign:
-                if word[at - 2:at] == sign * 2 or word[at:at + 2] == sign * 2:
+                if word[max(0, at - 2):at] == sign * 2 or word[at:at + 2] == sign * 2:
                     readings.append(("", REPEATED))
                 elif pairs:
                     readings.append(("", DOUBLED))
         else:
             readings = [(letter, REPLACED) for letter in LOOKALIKES.get(sign, "")]
             readings += [("", DROPPED_SIGN if readings else SET_APART), (" ", DROPPED_SIGN if readings else WORD_BREAK)]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for (before, last), (cost, text) in paths.items():
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (before, last), (cost, steps) in paths.items():
             for reading, price in readings:
                 if reading:
                     code = letter_code(reading)
-                    state, option = (last, code), (cost + price - letters[before, last, code], text + reading)
+                    state, total, taken = (last, code), cost + price - letters[before, last, code], (steps, reading)
                 else:
-                    state, option = (before, last), (cost + price, text)
-                if state not in step or option < step[state]:
-                    step[state] = option
+                    state, total, taken = (before, last), cost + price, steps
+                if state not in step or total < step[state][0]:
+                    step[state] = (total, taken)
         paths = step
         if at + 1 >= first_end:
-            found.append(min((cost - letters[before, last, 0], text) for (before, last), (cost, text) in paths.items())[1])
+            steps = min(((cost - letters[before, last, 0], steps) for (before, last), (cost, steps) in paths.items()),
+                        key=lambda path: path[0])[1]
+            taken = []
+            while steps:
+                steps, reading = steps
+                taken.append(reading)
+            found.append("".join(reversed(taken)))
     return found
 
 
@@ -125,7 +149,7 @@ def word_readings(word: str, letters: np.ndarray) -> list[str]:
 
     Only a word with letters can be in disguise: others are numbers or punctuation.
     """
-    core = OUTER_MARKS.sub("", word)
+    core = without_outer_marks(word)
     pair, run = LETTER_PAIR.search(word), LETTER_RUN.search(word)
     signs = LOOKALIKE.search(word) or INSIDE_SIGN.search(core)
     if not (pair or signs) or not LETTERS.search(word):
@@ -135,9 +159,9 @@ def word_readings(word: str, letters: np.ndarray) -> list[str]:
     word = SIGN_RUN.sub(r"\1\1", word)
     first, last = LETTERS.search(word).start(), max(m.end() for m in LETTERS.finditer(word))
     begin, end = first, last
-    while begin and word[begin - 1] in LOOKALIKES:
+    while begin and first - begin < OUTER_SIGNS and word[begin - 1] in LOOKALIKES:
         begin -= 1
-    while end < len(word) and word[end] in LOOKALIKES:
+    while end < len(word) and end - last < OUTER_SIGNS and word[end] in LOOKALIKES:
         end += 1
     for start in range(begin, first + 1):
         if signs or run:
@@ -164,8 +188,9 @@ def restored_words(text: str, letters: np.ndarray, known: dict[str, list[str]] |
 
 
 def beginnings(word: str) -> list[str]:
-    """Beginnings of three letters or more, and the whole word marked by ``$``."""
-    return [*(word[:n] for n in range(3, len(word) + 1)), word + "$"]
+    """Beginnings of 3 to ``LONGEST_BEGINNING`` letters, and the whole word marked by ``$`` if it is no longer."""
+    whole = [word + "$"] if len(word) <= LONGEST_BEGINNING else []
+    return [*(word[:n] for n in range(3, min(len(word), LONGEST_BEGINNING) + 1)), *whole]
 
 
 @dataclass(frozen=True)
@@ -220,12 +245,11 @@ def distinct_texts(lessons: DataFrame, bands: int = 3, hashes: int = 4) -> DataF
 
 
 def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   most_labelled: int = 20_000, most_beginnings: int = 50_000) -> ToxicityModel:
+                   most_labelled: int = 20_000) -> ToxicityModel:
     """Learn from ``docs`` and ``labelled(key, label)``, whose label is 1 for toxic texts.
 
     The letter model counts all texts.  The classifier is fitted to at most
-    ``most_labelled`` labelled rows, chosen by a hash of their key, and keeps at
-    most ``most_beginnings`` beginnings, those with most evidence first.  One is
+    ``most_labelled`` labelled rows, chosen by a hash of their key.  A beginning is
     kept if texts with it are toxic more often than chance explains given how many
     were tried.  Null keys, labels and texts teach nothing; without labels every
     text scores 0.
@@ -268,13 +292,16 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", te
         F.col("bad") < F.col("n"), (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     telling = counts.where((F.col("start") != "") & (share >= 0.5)).withColumn("surprise", surprise).where(
         F.col("surprise") > float(np.log(counts.count())) + 1)
-    rows = telling.orderBy(F.desc("surprise"), "start").limit(most_beginnings).select("start", "bad", "n").collect()
+    rows = telling.select("start", "bad", "n").orderBy("start").collect()
     counts.unpersist()
     return ToxicityModel(letters, telling_beginnings([tuple(row) for row in rows]))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """The chance from 0 to 1 that a text is toxic: that of its most telling word; 0 for null and empty texts."""
+    """The chance from 0 to 1 that a text is toxic: that of its most telling word; 0 for null and empty texts.
+
+    Texts and words of any length count as a whole, in time that grows with their length.
+    """
     class Known(dict):
         def __missing__(self, word: str) -> float:
             if len(self) > 500_000:
