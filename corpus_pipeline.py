@@ -10,6 +10,11 @@ and returns those it keeps.  The stages are:
   sources at any point;
 * sharding: every document gets a shard that follows from its id, and a slot in it
   that keeps the mixed order.
+
+Null texts count as empty, documents without an id are judged like any others, and repeated
+rows are near-copies of which one stays.  An empty table gives an empty corpus.  Further
+columns of the documents stay as they are, whatever they are called; only ``shard``, ``slot``
+and ``grown_shard`` are replaced.
 """
 
 from __future__ import annotations
@@ -42,13 +47,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, sorted by their place in the mix of sources."""
-    return fair_mixing.mix(docs).orderBy("position").select(docs.columns)
+    packed = docs.select("source", F.struct(*docs.columns).alias("document"))
+    return fair_mixing.mix(packed).orderBy("position").select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with shard and slot; slots follow the order in which ``docs`` was written."""
-    placed = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
-    return jump_sharding.assign_shards(placed, SHARDS, bucket=F.col("_file"), order=[F.col("_row")]).drop("_file", "_row")
+    return jump_sharding.assign_shards(docs, SHARDS, bucket=F.col("_metadata.file_name"), order=[F.col("_metadata.row_index")])
 
 
 STAGES = [
