@@ -36,9 +36,9 @@ from lakeward.sinks.fs import qualified
 
 NULL_KEY = np.iinfo("i8").min
 # Pieces that a worker remembers before it starts to forget older ones.
-CACHED_PIECES = 700_000
+CACHED_PIECES = 500_000
 # Bytes of text that are encoded at a time; a longer text is on its own.
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 23
 # Marks that may follow a word without being part of it.
 TAIL_MARKS = ".,;:!?%&()"
 
