@@ -123,8 +123,8 @@ def eigenpairs(matrix: np.ndarray, low: float, high: float, inside: int, shifts:
     space = np.random.default_rng(0).standard_normal((size, min(size, 2 * inside + 4)))
     nodes, weights = np.polynomial.legendre.leggauss(shifts)
     centre, radius = (low + high) / 2, (high - low) / 2
-    before = np.inf
-    for _ in range(40):
+    best = (np.inf, np.zeros(0), space[:, :0])
+    for _ in range(60):
         projected = np.zeros_like(space)
         for node, weight in zip(nodes, weights):
             # Half a circle is enough: the other half adds the complex conjugate.
@@ -135,11 +135,15 @@ def eigenpairs(matrix: np.ndarray, low: float, high: float, inside: int, shifts:
         basis = basis[:, sizes > 1e-14 * sizes[0]]
         values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
         space = basis @ turned
-        nearest = np.argsort(np.abs(values - centre), kind="stable")[:inside]
-        errors = np.abs(matrix @ space[:, nearest] - space[:, nearest] * values[nearest]).max(initial=0)
-        if len(nearest) == inside and before / 2 < errors <= 1e-13 * scale * size:
-            return values[nearest], space[:, nearest]
-        before = errors
+        # A mixture of eigenvectors from both sides may seem to lie inside, but leaves a residual.
+        residuals = np.abs(matrix @ space - space * values).max(axis=0)
+        residuals[np.abs(values - centre) > radius + 1e-12 * scale] = np.inf
+        chosen = np.argsort(residuals, kind="stable")[:inside]
+        error = residuals[chosen].max() if len(chosen) == inside else np.inf
+        if error < best[0]:
+            best = error, values[chosen], space[:, chosen]
+        elif best[0] <= 1e-13 * scale * size:  # rounding is all that is left
+            return best[1:]
     raise ArithmeticError(f"the eigenvalues between {low} and {high} did not settle")
 
 

@@ -150,3 +150,16 @@ def test_inertia_counts_every_eigenvalue():
         values = np.linalg.eigvalsh(matrix)
         for bound in (values[:-1] + values[1:]) / 2:
             assert whitening.beyond(matrix, bound) == (values > bound).sum()
+
+
+def test_intervals_inside_a_dense_spectrum_settle():
+    numbers = np.random.default_rng(8)
+    for trial in range(40):
+        sample = numbers.normal(size=(200 + 50 * trial, 64)) * numbers.uniform(1, 1 + trial / 5, 64)
+        matrix = np.cov(sample.T)
+        values = np.linalg.eigvalsh(matrix)[::-1]
+        pairs = [whitening.eigenpairs(matrix, *piece) for piece in whitening.intervals(matrix, 32)]
+        found = np.sort(np.concatenate([own for own, _ in pairs]))[::-1]
+        vectors = np.concatenate([own for _, own in pairs], axis=1)
+        assert np.allclose(found, values[:len(found)], rtol=1e-12) and len(found) >= 32
+        assert np.allclose(vectors.T @ vectors, np.eye(len(found)), atol=1e-9)
