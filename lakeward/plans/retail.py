@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 
 from lakeward.functions.dates import US_24H_MINUTE_FORMAT, parse_utc, utc_month
 from lakeward.functions.text import integer_id, normalize_code, normalize_label
+from lakeward.operators.broadcasts import broadcast_if_small
+from lakeward.session import checkpoint_root
 from lakeward.sinks.tables import save_table
 from lakeward.sources.tables import INVOICE_LINES, read_table
 
@@ -98,6 +100,30 @@ def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str, r
             .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct(customer, rsd).alias("customers")))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str, support: float = 1) -> DataFrame:
+    """Pairs of stock codes that stand together on at least ``support`` percent of all invoices.
+
+    A pair can't be more frequent than its codes, so codes below that share go first.  Few are
+    left, whatever an invoice lists: on average no more than 100 / ``support`` times the
+    codes of an invoice.  ``lift`` is how much more often a pair occurs than if its codes had
+    nothing to do with each other.
+    """
+    listed = silver_lines(_lines(spark, tables_dir)).where(~F.col("is_cancellation") & F.col("stock_code").isNotNull())
+    checkpoint_root(spark)
+    baskets = listed.select("invoice_no", "stock_code").distinct().checkpoint()
+    n = baskets.select("invoice_no").distinct().count()
+    frequent = baskets.groupBy("stock_code").agg(F.count("*").alias("baskets")).where(F.col("baskets") * 100 >= support * n)
+    frequent = broadcast_if_small(frequent)
+    codes = F.sort_array(F.collect_list(F.struct(F.col("stock_code").alias("code"), "baskets")))
+    lists = baskets.join(frequent, "stock_code").groupBy("invoice_no").agg(codes.alias("codes"))
+    pairs = lists.select("codes", F.posexplode("codes").alias("at", "a")).select(
+        "a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
+    together = pairs.groupBy(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).agg(
+        F.count("*").alias("baskets"), F.first("a.baskets").alias("baskets_a"), F.first("b.baskets").alias("baskets_b"))
+    lift = F.col("baskets").cast("double") * n / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return together.where(F.col("baskets") * 100 >= support * n).withColumn("lift", lift)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 
@@ -140,3 +166,14 @@ FROM (SELECT replace(upper(trim(StockCode)), '@', '') AS stock_code, CAST(COUNT(
       FROM invoice_lines WHERE StockCode IS NOT NULL GROUP BY 1)
 ORDER BY lines DESC, stock_code LIMIT 20
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _SILVER_SQL + """,
+b AS (SELECT DISTINCT invoice_no, stock_code AS code FROM silver WHERE NOT is_cancellation AND stock_code IS NOT NULL),
+c AS (SELECT code, COUNT(*) AS baskets FROM b GROUP BY code),
+n AS (SELECT COUNT(DISTINCT invoice_no) AS n FROM b),
+p AS (SELECT x.code AS code_a, y.code AS code_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.code < y.code GROUP BY x.code, y.code)
+SELECT code_a, code_b, p.baskets, ca.baskets AS baskets_a, cb.baskets AS baskets_b,
+       CAST(p.baskets AS DOUBLE) * n / (CAST(ca.baskets AS DOUBLE) * cb.baskets) AS lift
+FROM p JOIN c ca ON ca.code = code_a JOIN c cb ON cb.code = code_b, n WHERE p.baskets * 100 >= n
+"""

@@ -1,6 +1,6 @@
-"""Taxi trip jobs: daily zone statistics, anomaly checks, fare quantiles and profiles.
+"""Taxi trip jobs: daily zone statistics, anomaly checks, fare quantiles, profiles and drift.
 
-Every job is one scan and one aggregate keyed by pickup zone; the hot zone is
+Every job but the last is one scan and one aggregate keyed by pickup zone; the hot zone is
 absorbed by partial aggregation (sums, counts and quantile sketches all merge
 per partition before the shuffle).
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.dates import ISO_SECONDS_FORMAT, parse_utc, utc_date
+from lakeward.functions.dates import ISO_SECONDS_FORMAT, parse_utc, utc_date, utc_month
+from lakeward.operators.drift import column_drift
 from lakeward.operators.profile import profile_columns
 from lakeward.sources.tables import INVOICE_LINES, TAXI_TRIPS, read_table
 
@@ -18,6 +19,9 @@ from lakeward.sources.tables import INVOICE_LINES, TAXI_TRIPS, read_table
 TOTAL_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
                "congestion_surcharge"]
 
+DRIFT_COLUMNS = ["VendorID", "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID",
+                 "DOLocationID", "payment_type", *TOTAL_PARTS, "total_amount", "airport_fee"]
+
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TAXI_TRIPS)
@@ -80,6 +84,16 @@ def profile_invoice_columns(spark: SparkSession, tables_dir: str, exact: bool =
     return profile_columns(read_table(spark, tables_dir, INVOICE_LINES), exact=exact)
 
 
+def taxi_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values moved from one landing month to the next.
+
+    Shows a feed that changes without breaking any rule: a unit that was switched, a code that
+    took over, a column that went quiet.
+    """
+    drift = column_drift(_trips(spark, tables_dir), utc_month("landed_at"), DRIFT_COLUMNS)
+    return drift.withColumnRenamed("period", "month")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 
@@ -106,3 +120,18 @@ WITH t AS (SELECT PULocationID,
     f"SELECT '{c}' AS check_name, PULocationID, CAST(count_if({c}) AS BIGINT) AS rows FROM t "
     f"GROUP BY PULocationID HAVING count_if({c}) > 0"
     for c in ("negative_amount", "negative_distance", "reversed_times", "total_mismatch"))
+
+TAXI_COLUMN_DRIFT_SQL = """
+WITH t AS (SELECT CAST(date_trunc('month', landed_at) AS DATE) AS month, * FROM taxi_trips WHERE landed_at IS NOT NULL),
+months AS (SELECT month, COUNT(*) AS rows, lag(month) OVER (ORDER BY month) AS previous FROM t GROUP BY month)
+""" + "\nUNION ALL\n".join(f"""
+SELECT m.month, '{c}' AS column_name, CAST(m.rows AS BIGINT) AS rows,
+       (SELECT COUNT(*) - COUNT({c}) FROM t WHERE t.month = m.month) / m.rows AS null_share, d.drift
+FROM months m LEFT JOIN (
+    SELECT month, MAX(abs(now / all_now - before / all_before)) AS drift
+    FROM (SELECT month, SUM(now) OVER upto AS now, SUM(1 - now) OVER upto AS before,
+                 SUM(now) OVER whole AS all_now, SUM(1 - now) OVER whole AS all_before
+          FROM (SELECT m.month, CAST(t.month = m.month AS INTEGER) AS now, {c} AS v
+                FROM months m JOIN t ON t.month IN (m.month, m.previous) WHERE {c} IS NOT NULL)
+          WINDOW upto AS (PARTITION BY month ORDER BY v), whole AS (PARTITION BY month))
+    WHERE all_now > 0 AND all_before > 0 GROUP BY month) d ON d.month = m.month""" for c in DRIFT_COLUMNS)
