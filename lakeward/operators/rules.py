@@ -92,12 +92,14 @@ _LENIENT_FUNCTIONS = {
     "cast": "try_cast",
     "to_number": "try_to_number",
 }
-_LENIENT_PATTERN = re.compile(r"(?<![\w.`])(" + "|".join(_LENIENT_FUNCTIONS) + r")\s*\(", re.IGNORECASE)
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_LENIENT_PATTERN = re.compile(
+    _QUOTED + r"|(?<![\w.`])(" + "|".join(_LENIENT_FUNCTIONS) + r")\s*\(", re.IGNORECASE | re.DOTALL)
 
 
 def lenient(constraint: str) -> str:
-    """Rewrite conversions so text that does not convert gives NULL, not an error."""
-    return _LENIENT_PATTERN.sub(lambda m: _LENIENT_FUNCTIONS[m.group(1).lower()] + "(", constraint)
+    """Rewrite conversions so text that does not convert gives NULL, not an error; quoted text stays."""
+    return _LENIENT_PATTERN.sub(lambda m: _LENIENT_FUNCTIONS[m[1].lower()] + "(" if m[1] else m[0], constraint)
 
 
 def rule_expr(constraint: str) -> Column:
