@@ -45,13 +45,16 @@ def split_words(text: Column, gap: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
 
 
-def small_side(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
-    """A stored table marked for broadcast if it has at most ``most_rows`` rows, else as it is.
+def small_side(df: DataFrame, most_rows: int = 200_000, most_bytes: int = 32_000_000) -> DataFrame:
+    """A stored table marked for broadcast if it is small, else as it is.
 
-    Meant for narrow tables whose rows have a bounded width; Spark picks a
-    shuffled join for the larger ones.
+    Rows may hold arrays of any length, so their size as text counts too.  Spark picks a
+    shuffled join for larger tables.
     """
-    return F.broadcast(df) if df.count() <= most_rows else df
+    if df.count() > most_rows:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.columns import lower_ascii, stored
+from lakeward.llm.columns import let, lower_ascii, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,11 +43,20 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _url_id(url: Column) -> Column:
+    """Two hashes that stand for a URL, so that its characters need not carry it along."""
+    return F.struct(F.xxhash64(url).alias("a"), F.xxhash64(url, F.lit(1)).alias("b"))
+
+
 def _characters(urls: DataFrame, order: int) -> DataFrame:
-    """One row per character of each URL: ``gram`` holds it and the ``order`` before it."""
-    line = F.concat(F.lit("\x02" * order), F.col("url"), F.lit("\x03"))
-    grams = F.transform(F.sequence(F.lit(1), F.length("url") + 1), lambda i: F.substr(line, i, F.lit(order + 1)))
-    return urls.withColumn("gram", F.explode(grams))
+    """``(id, verdict, gram)`` for each character of each URL: ``gram`` holds it and the ``order`` before it.
+
+    The work grows with the length of a URL, not with its square.
+    """
+    line = F.split(F.concat(F.lit("\x02" * order), F.col("url"), F.lit("\x03")), "")
+    grams = let(line, lambda signs: F.transform(
+        F.sequence(F.lit(0), F.length("url")), lambda i: F.concat(*[F.get(signs, i + k) for k in range(order + 1)])))
+    return urls.select(_url_id(F.col("url")).alias("id"), "verdict", F.explode(grams).alias("gram"))
 
 
 def character_ratios(judged: DataFrame, grams: DataFrame, order: int = ORDER) -> DataFrame:
@@ -117,13 +126,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, url: str =
 
     urls = rows.where(F.col("host") != "").select(F.col(url).alias("url"), "verdict").distinct()
     characters = stored(_characters(urls, order), "url-characters")
-    unseen = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    unseen = F.pmod("id.a", F.lit(5)) == 0
     ratios = character_ratios(characters.where(F.col("verdict").isNotNull() & ~unseen), characters, order)
-    scores = stored(characters.join(ratios, "gram").groupBy("url", "verdict").agg(F.avg("ratio").alias("score")), "url-scores")
+    scores = stored(characters.join(ratios, "gram").groupBy("id", "verdict").agg(F.avg("ratio").alias("score")), "url-scores")
     threshold = calibrated_threshold(scores.where(F.col("verdict").isNotNull() & unseen))
 
-    judged = rows.drop("url_score").join(
-        scores.select(F.col("url").alias("_url"), F.col("score").alias("url_score")), F.col(url) == F.col("_url"), "left")
-    judged = judged.drop("_url").withColumn("url_score", F.coalesce("url_score", F.lit(0.0)))
+    packed = rows.drop("url_score").select(F.struct("*").alias("row"), _url_id(F.col(url)).alias("id"))
+    judged = packed.join(scores.select("id", "score"), "id", "left").select(
+        "row.*", F.when(F.col("row.host") != "", F.col("score")).alias("url_score"))
+    judged = judged.withColumn("url_score", F.coalesce("url_score", F.lit(0.0)))
     by_model = F.when((F.col("url_score") >= threshold) | (F.col("host") == ""), ALLOW).otherwise(BLOCK)
     return judged.withColumn("verdict", F.coalesce("verdict", by_model))
