@@ -35,7 +35,7 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, file_fo
     return reader.load(landing)
 
 
-def _drain(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+def drain(spark: SparkSession, stream_writer, checkpoint: str) -> None:
     """Run a stream until everything available is processed, then stop."""
     with listing_parallelism(spark):
         query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -61,7 +61,7 @@ def dedupe_stream(spark: SparkSession, landing: str, root: str, table: str, sche
         append_batch(spark, copies, location, staging, earliest_by_key(batch, [key], order).select(*columns), batch_id)
 
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    _drain(spark, stream.writeStream.foreachBatch(append), join_path(root, "checkpoint"))
+    drain(spark, stream.writeStream.foreachBatch(append), join_path(root, "checkpoint"))
     return spark.table(table)
 
 
@@ -84,7 +84,7 @@ def complete_result_stream(spark: SparkSession, result: DataFrame, root: str, ta
     def process(batch: DataFrame, batch_id: int) -> None:
         _publish_version(spark, table, root, batch, batch_id, comment)
 
-    _drain(spark, result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
+    drain(spark, result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
     if not spark.catalog.tableExists(table):
         return result.sparkSession.createDataFrame([], result.schema)
     return spark.table(table)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.dates import US_24H_MINUTE_FORMAT, parse_utc
 from lakeward.functions.event_log import EVENT_LOG_SCHEMA, FLOW_PROGRESS, RUNNING, with_details
-from lakeward.session import join_path, listing_parallelism
-from lakeward.streaming.events import complete_result_stream, file_stream
+from lakeward.session import join_path, state_partitions
+from lakeward.streaming.events import complete_result_stream, drain, file_stream
 
 
 def quality_metrics_stream(spark: SparkSession, log_landing: str, root: str, table: str = "quality_metrics_live",
@@ -69,9 +69,7 @@ def windowed_line_counts(spark: SparkSession, landing: str, root: str, schema, l
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))
 
-    with listing_parallelism(spark):
-        query = (counts.writeStream.outputMode("update").foreachBatch(write)
-                 .option("checkpointLocation", join_path(root, "checkpoint")).trigger(availableNow=True).start())
-        query.awaitTermination()
+    with state_partitions(spark):
+        drain(spark, counts.writeStream.outputMode("update").foreachBatch(write), join_path(root, "checkpoint"))
     totals = spark.read.schema(counts.schema).option("recursiveFileLookup", "true").parquet(out)
     return totals.groupBy("window_start", "window_end").agg(F.max("lines").alias("lines"))

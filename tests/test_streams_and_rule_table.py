@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.event_log import EVENT_LOG_SCHEMA
 from lakeward.operators.rules import RULE_SET_TABLES
 from lakeward.plans import functional, quality
+from lakeward.session import SHUFFLE_PARTITIONS
 from lakeward.streaming.metrics import quality_metrics_stream, windowed_line_counts
 
 from .conftest import data_dir
@@ -47,6 +48,24 @@ def test_lines_later_than_the_watermark_are_dropped(spark, tmp_path):
     assert {tuple(r) for r in hours} == {("10", "11", 2), ("15", "16", 1), ("19", "20", 1), ("20", "21", 2)}
 
 
+def _state_partitions(root) -> int:
+    return sum(name.isdigit() for name in os.listdir(root / "checkpoint" / "state" / "0"))
+
+
+def test_window_state_has_as_many_partitions_as_the_cluster_has_cores(spark, tmp_path):
+    lines = spark.createDataFrame([("8/1/2023 10:15",), ("8/1/2023 10:45",)], "InvoiceDate string")
+    lines.coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "40")
+    try:
+        found = windowed_line_counts(spark, str(tmp_path / "in"), str(tmp_path / "state"), lines.schema)
+        assert [r.lines for r in found.collect()] == [2]
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    assert _state_partitions(tmp_path / "state") == max(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_rule_table_problems(spark, tmp_path):
     for table in RULE_SET_TABLES.values():
         spark.createDataFrame([], "q int, Name string").write.parquet(str(tmp_path / f"{table}.parquet"))
