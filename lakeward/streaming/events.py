@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeward.operators.latest import earliest_by_key
-from lakeward.session import join_path, listing_parallelism
+from lakeward.session import join_path, listing_parallelism, state_partitions
 from lakeward.sinks import fs
 from lakeward.sinks.batches import append_batch, ensure_batch_table
 from lakeward.sinks.tables import register_table
@@ -84,7 +84,8 @@ def complete_result_stream(spark: SparkSession, result: DataFrame, root: str, ta
     def process(batch: DataFrame, batch_id: int) -> None:
         _publish_version(spark, table, root, batch, batch_id, comment)
 
-    drain(spark, result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
+    with state_partitions(spark):
+        drain(spark, result.writeStream.outputMode("complete").foreachBatch(process), join_path(root, "checkpoint"))
     if not spark.catalog.tableExists(table):
         return result.sparkSession.createDataFrame([], result.schema)
     return spark.table(table)

@@ -15,6 +15,7 @@ from lakeward.functions.event_log import EVENT_LOG_SCHEMA
 from lakeward.operators.rules import RULE_SET_TABLES
 from lakeward.plans import functional, quality
 from lakeward.session import SHUFFLE_PARTITIONS
+from lakeward.streaming.events import distinct_counts_stream, file_stream
 from lakeward.streaming.metrics import quality_metrics_stream, windowed_line_counts
 
 from .conftest import data_dir
@@ -66,6 +67,20 @@ def test_window_state_has_as_many_partitions_as_the_cluster_has_cores(spark, tmp
     assert _state_partitions(tmp_path / "state") == max(spark.sparkContext.defaultParallelism, 8)
 
 
+def test_distinct_count_state_has_as_many_partitions_as_the_cluster_has_cores(spark, tmp_path):
+    events = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1)], "kind string, id int")
+    events.coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "40")
+    try:
+        found = distinct_counts_stream(spark, file_stream(spark, str(tmp_path / "in"), events.schema), {"kind": F.col("kind")},
+                                       {"ids": F.col("id")}, str(tmp_path / "state"), "ids_by_kind")
+        assert {tuple(r) for r in found.collect()} == {("a", 2), ("b", 1)}
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    assert _state_partitions(tmp_path / "state") == max(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_rule_table_problems(spark, tmp_path):
     for table in RULE_SET_TABLES.values():
         spark.createDataFrame([], "q int, Name string").write.parquet(str(tmp_path / f"{table}.parquet"))
