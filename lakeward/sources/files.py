@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,8 +17,25 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 def scan_json_multiline(spark: SparkSession, path: str) -> DataFrame:
     """Whole-file JSON documents (an object or an array of objects per file), with
     the schema inferred: whole numbers bigint, fractions double, nested values
-    as structs and arrays."""
-    return spark.read.option("multiLine", "true").option("recursiveFileLookup", "true").json(path)
+    as structs and arrays.
+
+    Types are inferred from the files' texts.  Spark's own inference over multi-line
+    files hands the list of all paths to each file, so its time grows with the square
+    of the number of files, and few tasks share it.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    texts = files.select(files["value"].cast("binary")).rdd.map(lambda row: _json_text(bytes(row[0])))
+    schema = spark.read.json(texts).schema
+    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+    return (reader.schema(schema) if schema.fields else reader).json(path)
+
+
+def _json_text(content: bytes) -> str:
+    """A JSON file as text, in whichever Unicode encoding it is; wrong bytes make the whole file malformed."""
+    try:
+        return content.decode(json.detect_encoding(content))
+    except UnicodeDecodeError:
+        return "\ufffd"
 
 
 def scan_parquet_merged(spark: SparkSession, path: str) -> DataFrame:
