@@ -63,7 +63,8 @@ def append_events(spark: SparkSession, log_path: str, events: list[dict]) -> Non
     rows = [Row(id=e["id"], timestamp=datetime.fromisoformat(e["timestamp"]), event_type=e["event_type"],
                 level=e["level"], message=e["message"], origin=Row(**e["origin"]), details=e["details"],
                 error=e["error"]) for e in events]
-    spark.createDataFrame(rows, EVENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    # One slice: spread over the cluster's cores, a handful of rows costs a Python call for each core.
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), EVENT_LOG_SCHEMA).write.mode("append").parquet(log_path)
 
 
 def read_events(spark: SparkSession, log_path: str) -> DataFrame:

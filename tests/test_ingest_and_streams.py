@@ -129,6 +129,17 @@ def test_schema_conflict_type_is_raised_directly():
     assert [f.name for f in widened.fields] == ["a", "b"] and [f.name for f in added] == ["b"]
 
 
+def test_files_that_agree_are_opened_once_for_a_batch(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "in")
+    spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string").repartition(2).write.parquet(landing)
+    opened, reader = [], ingest._reader
+    monkeypatch.setattr(ingest, "_reader", lambda *args, **options: opened.append(1) or reader(*args, **options))
+    ing = ingest.Ingestion(landing, "parquet", _name(), str(tmp_path / "root"), "p",
+                           schema=T.StructType([T.StructField("n", T.IntegerType()), T.StructField("s", T.StringType())]))
+    assert ingest.run(spark, ing).rows == 2
+    assert len(opened) == 1
+
+
 def test_replayed_batch_is_written_once(spark, tmp_path):
     name = _name()
     location, staging = str(tmp_path / "table"), str(tmp_path / "staging")
