@@ -249,24 +249,24 @@ def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T
     return data
 
 
-def _mergeable_files(spark: SparkSession, ing: Ingestion, paths: list[str]) -> list[DataFrame]:
-    """Parquet files, read in groups that agree on the type of every column they share."""
+def _mergeable_files(spark: SparkSession, ing: Ingestion, paths: list[str]) -> list[tuple[DataFrame, list[str]]]:
+    """Parquet files in groups that agree on the type of every column they share, each with its rows."""
     try:
-        return [_reader(spark, ing).load(paths)]
+        return [(_reader(spark, ing).load(paths), paths)]
     except (PySparkException, Py4JJavaError) as exc:
         if len(paths) == 1 or "CANNOT_MERGE" not in str(exc):
             raise
     found = group_files(spark, paths, column_types)
     alone = [[path] for path in found.pop(None, [])]
     groups = [[path for schema in members for path in found[schema]] for members in agreeing([*found])]
-    return [_reader(spark, ing).load(files) for files in groups + alone]
+    return [(_reader(spark, ing).load(files), files) for files in groups + alone]
 
 
 def _fitted_batch(spark: SparkSession, ing: Ingestion, paths: list[str], state: dict) -> DataFrame:
     """The rows of a batch's files, fitted to the table."""
     if ing.mode == RESCUE and ing.file_format == "parquet":
         return reduce(DataFrame.unionByName, [
-            _conform(spark, ing, data, state) for data in _mergeable_files(spark, ing, paths)])
+            _conform(spark, ing, data, state) for data, _ in _mergeable_files(spark, ing, paths)])
     return _conform(spark, ing, _read_batch(spark, ing, paths, state["schema"]), state)
 
 
