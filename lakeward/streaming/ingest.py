@@ -126,6 +126,15 @@ class Ingestion:
         return self.mode == RESCUE and self.file_format in ("json", "csv")
 
 
+@dataclass
+class LandedTypes:
+    """The columns inferred from all files that had landed when a run began, and these files' paths
+    (up to one more than a batch takes)."""
+
+    schema: T.StructType
+    paths: list[str]
+
+
 @dataclass
 class RunResult:
     update_id: str
@@ -158,37 +167,40 @@ def save_schema(spark: SparkSession, ing: Ingestion, schema: T.StructType) -> No
     fs.write_text(spark, ing.schema_file, schema.json())
 
 
-def resolve_schema(spark: SparkSession, ing: Ingestion) -> T.StructType:
+def resolve_schema(spark: SparkSession, ing: Ingestion) -> tuple[T.StructType, LandedTypes | None]:
     """The saved schema wins; else the pinned one; else inferred once from
-    all landed files, then saved for later runs."""
+    all landed files, then saved for later runs.  What was inferred comes with it."""
     schema = saved_schema(spark, ing)
     if schema is not None:
-        return schema
-    schema = ing.schema
+        return schema, None
+    schema, landed = ing.schema, None
     if schema is None:
-        schema = apply_hints(_infer(spark, ing), ing.schema_hints)
+        inferred, landed = _infer(spark, ing)
+        schema = apply_hints(inferred, ing.schema_hints)
     save_schema(spark, ing, schema)
-    return schema
+    return schema, landed
 
 
-def _infer(spark: SparkSession, ing: Ingestion) -> T.StructType:
+def _infer(spark: SparkSession, ing: Ingestion) -> tuple[T.StructType, LandedTypes]:
     """Infer column names and types from all files that have landed so far."""
     missing = IngestionError(f"no files to infer a schema from in {ing.source_path} and no saved schema")
     if not fs.exists(spark, ing.source_path):
         raise missing
     landed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", ing.glob).load(ing.source_path).select("path"))
-    if landed.isEmpty():
+    most = ing.max_files_per_trigger
+    paths = sorted(row["path"] for row in (landed.head(most + 1) if most else landed.collect()))
+    if not paths:
         raise missing
     try:
         inferred = (_reader(spark, ing).option("recursiveFileLookup", "true").option("pathGlobFilter", ing.glob)
                     .load(ing.source_path).schema)
     except Exception as exc:
         raise IngestionError(f"cannot infer a schema from {ing.source_path}: {exc}") from exc
-    inferred = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
-    if not inferred.fields:
+    columns = T.StructType([f for f in inferred.fields if f.name != RAW_COLUMN])
+    if not columns.fields:
         raise IngestionError(f"no columns could be inferred from {ing.source_path}")
-    return inferred
+    return columns, LandedTypes(inferred, paths)
 
 
 def table_schema(ing: Ingestion, schema: T.StructType) -> T.StructType:
@@ -234,13 +246,18 @@ def _read_csv_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schem
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType | None) -> DataFrame:
+def _read_batch(spark: SparkSession, ing: Ingestion, paths: list[str], schema: T.StructType | None,
+                landed: LandedTypes | None = None) -> DataFrame:
     header = ing.read_options.get("header", "true").lower() == "true"
     if ing.file_format == "csv" and header and schema is not None and "multiLine" not in ing.read_options:
         return _read_csv_batch(spark, ing, paths, schema)
     if ing.mode == FIXED and schema is not None and ing.file_format != "parquet":
         return _reader(spark, ing, infer=False).schema(schema).load(paths)
-    data = _reader(spark, ing).load(paths)
+    if ing.file_format == "json" and landed is not None and landed.paths == paths:
+        # Inferring reads every record, and would find the same again.
+        data = _reader(spark, ing, infer=False).schema(landed.schema).load(paths)
+    else:
+        data = _reader(spark, ing).load(paths)
     if ing.mode == RESCUE and ing.file_format == "json" and schema is not None:
         # As text, a value is judged on its own, not by the type that its neighbours suggest.
         plain = {f.name.lower() for f in schema.fields if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))}
@@ -267,7 +284,7 @@ def _fitted_batch(spark: SparkSession, ing: Ingestion, paths: list[str], state:
     if ing.mode == RESCUE and ing.file_format == "parquet":
         return reduce(DataFrame.unionByName, [
             _conform(spark, ing, data, state) for data, _ in _mergeable_files(spark, ing, paths)])
-    return _conform(spark, ing, _read_batch(spark, ing, paths, state["schema"]), state)
+    return _conform(spark, ing, _read_batch(spark, ing, paths, state["schema"], state["landed"]), state)
 
 
 def _conform(spark: SparkSession, ing: Ingestion, data: DataFrame, state: dict) -> DataFrame:
@@ -350,7 +367,7 @@ def reload(spark: SparkSession, ing: Ingestion, update_id: str | None = None) ->
 
 def _drain_files(spark: SparkSession, ing: Ingestion, flow: FlowRef, state: dict) -> None:
     """Stream the paths of new files and process them batch by batch until drained."""
-    state["schema"] = resolve_schema(spark, ing)
+    state["schema"], state["landed"] = resolve_schema(spark, ing)
     ensure_table(spark, ing, state["schema"])
     drain_new_files(spark, ing.source_path, ing.glob, ing.checkpoint, ing.max_files_per_trigger,
                     lambda paths, batch_id: _process(spark, ing, flow, state, paths, batch_id))

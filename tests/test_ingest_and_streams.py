@@ -119,6 +119,35 @@ def test_evolving_json_ingestion_widens_and_rejects_conflicts(spark, tmp_path):
     assert sorted(states) == ["COMPLETED", "COMPLETED", "FAILED"]
 
 
+def test_types_of_landed_json_are_inferred_once_for_a_first_batch(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "f 1.json").write_text('{"a": 1, "b": null}\n\n{"a": null, "b": "x"}\n{"a": 1, "b": null}\n')
+    (landing / "f2.json").write_text('{"a": 2.5}\n')
+    inferred, reader = [], ingest._reader
+    monkeypatch.setattr(ingest, "_reader", lambda spark_, ing_, infer=True: inferred.append(infer) or reader(spark_, ing_, infer))
+    ing = ingest.Ingestion(str(landing), "json", _name(), str(tmp_path / "state"), "p_once", mode=ingest.EVOLVE)
+    assert ingest.run(spark, ing).rows == 4
+    assert inferred.count(True) == 1
+    (landing / "f3.json").write_text('{"a": 3, "c": true}\n')
+    ingest.run(spark, ing)
+    assert inferred.count(True) == 2
+    rows = [tuple(r) for r in ingest.table_rows(spark, ing).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [(1.0, None, None), (None, "x", None), (1.0, None, None), (2.5, None, None), (3.0, None, True)], key=str)
+
+
+def test_batches_of_some_landed_json_files_have_types_of_their_own(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "f1.json").write_text('{"a": 1.50}\n')
+    (landing / "f2.json").write_text('{"a": "x"}\n')
+    ing = ingest.Ingestion(str(landing), "json", _name(), str(tmp_path / "state"), "p_cut", mode=ingest.RESCUE,
+                           max_files_per_trigger=1)
+    assert ingest.run(spark, ing).batches == 2
+    assert sorted(r["a"] for r in ingest.table_rows(spark, ing).collect()) == ["1.50", "x"]
+
+
 def test_schema_conflict_type_is_raised_directly():
     from lakeward.operators.conform import evolve_schema
     saved = T.StructType([T.StructField("a", T.LongType())])
