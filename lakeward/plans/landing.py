Repeated rows: group by a 128-bit key, not by whole rows

Symptom: duplicate_rows_report shuffled every row of seven tables in full to count how many are equal, 3.4 times the bytes it reads.
Evidence: on 0.10 GB the grouping by all columns wrote 343 MB of shuffle and took 22.6 CPU seconds; invoice lines alone wrote 160 MB.
Fix: rows are grouped by two 64-bit hashes of their plain columns and of where these are NULL; nested columns are compared as before. Different rows would count as repeats only if both hashes agree, which no real table is expected to hold.
Effect: at 1 GB of input CPU 504 -> 331 s, shuffle 3.71 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 1797 -> 919 s, shuffle 22.43 -> 5.89 GB, spill 7.46 -> 0.00 GB, read 6.01 -> 6.01 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 454 -> 353 s, shuffle 3.72 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeward.functions.dates import ISO_SECONDS_FORMAT, US_24H_MINUTE_FORMAT, epoch_seconds_text, parse_utc, utc_date
-
+from lakeward.functions.keys import plain_columns, row_key
 from lakeward.sources.tables import (
     ACTIVITY_FEED, CUSTOMER_FEED, INVOICE_LINES, LANDED_TABLES, LANDING_COLUMNS, MARKET_ROWS, ORDER_FEED,
     PIPELINE_EVENTS, TAXI_TRIPS, read_table,
@@ -37,11 +37,14 @@ def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows and exact repeats of one table.
 
-    Grouping on every column compares NULL with NULL as equal and nested
-    values element by element; partial aggregation folds repeats on each
-    partition before the shuffle.
+    Rows are grouped by a short key in place of their plain columns, so that the
+    shuffle doesn't carry whole rows; nested values are compared as they are,
+    element by element, and NULL with NULL as equal.  Partial aggregation
+    folds repeats on each partition before the shuffle.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    plain = plain_columns(df)
+    keys = [*row_key(*plain), *[c for c in df.columns if c not in plain]]
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(F.sum("_copies").cast("bigint").alias("rows"),
                       F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(table_name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",

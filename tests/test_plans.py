@@ -11,6 +11,7 @@ from lakeward.operators.events import event_log_scan, expectation_totals, flow_v
 from lakeward.operators.latest import merge_latest
 from lakeward.operators.profile import profile_columns
 from lakeward.plans import quality
+from lakeward.plans.landing import duplicate_counts
 
 from .conftest import data_dir
 
@@ -64,3 +65,22 @@ def test_event_reports_do_not_shuffle_the_log_by_pipeline_or_flow(spark):
     assert "BroadcastHashJoin" in scan and "hashpartitioning" not in scan
     outliers = _plan(flow_volume_outliers(events))
     assert "BroadcastHashJoin" in outliers and "hashpartitioning(pipeline_name" not in outliers
+
+
+def test_repeated_rows_are_counted_without_shuffling_whole_rows(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/order_feed.parquet")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", _plan(duplicate_counts(feed, "order_feed")))
+    assert "ordered_products" in shuffled[0]
+    assert not any(name in columns for columns in shuffled for name in ("order_number", "customer_name", "source_file"))
+
+
+def test_repeats_of_nested_and_binary_values(spark):
+    rows = spark.sql("""
+        SELECT * FROM VALUES (array(named_struct('a', 'x', 'b', NULL)), X'FF', 'x'), (array(named_struct('a', NULL, 'b', 'x')), X'FF', 'x'),
+                             (array(named_struct('a', 'x', 'b', NULL)), X'FF', 'x'), (NULL, NULL, NULL), (NULL, NULL, NULL) AS t(l, d, s)""")
+    assert tuple(duplicate_counts(rows, "t").first()) == ("t", 5, 3, 2)
+    assert tuple(duplicate_counts(rows.select("d"), "t").first()) == ("t", 5, 2, 3)
+    assert tuple(duplicate_counts(rows.select("l"), "t").first()) == ("t", 5, 3, 2)
+    assert tuple(duplicate_counts(rows.where("false"), "t").first()) == ("t", 0, 0, 0)
+    collated = spark.sql("SELECT s COLLATE UTF8_LCASE AS s, n FROM VALUES ('a', 1), ('A', 1), ('b', 1) AS t(s, n)")
+    assert tuple(duplicate_counts(collated, "t").first()) == ("t", 3, 2, 1)

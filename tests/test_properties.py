@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from lakeward.functions.text import only_valid_characters, sanitize_identifier, strip_symbol
 from lakeward.operators.rules import Rule, rule_counts
+from lakeward.plans.landing import duplicate_counts
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8", exclude_categories=["Cs"]), max_size=12))
@@ -65,3 +66,11 @@ def brute_force_latest(df):
         if k not in best or (at, v) > best[k][1:]:
             best[k] = (k, at, v)
     return [tuple(r) for r in best.values()]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(*[st.sampled_from([None, "", "-", "a", "1:a", "a1:b", "é"])] * 3,
+                               st.sampled_from([None, 0.0, -0.0, 1.5])), max_size=40))
+def test_repeats_are_rows_equal_in_every_column(spark, rows):
+    found = duplicate_counts(spark.createDataFrame(rows, "a string, b string, c string, n double"), "t").first()
+    assert tuple(found) == ("t", len(rows), len(set(rows)), len(rows) - len(set(rows)))
