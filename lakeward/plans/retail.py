Retail revenue: copies of a line are found by key, without its texts

Symptom: retail_revenue_by_country_month shuffled all eight texts of every invoice line, product descriptions too, only to drop exact copies before it sums up.
Evidence: on 2,020,000 lines the grouping by texts wrote 119 of the report's 156 MB of shuffle.
Fix: silver lines can be folded by their typed invoice columns and a 64-bit hash of the whole line; the result has the same rows and columns, but columns that a report doesn't read stay out of the shuffle. Two lines that agree in number, time, customer, country and amount would have to share the hash to be taken for copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 346 s, shuffle 1.86 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 1645 -> 1470 s, shuffle 12.34 -> 8.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 388 -> 383 s, shuffle 1.85 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakeward.functions.dates import US_24H_MINUTE_FORMAT, parse_utc, utc_month
+from lakeward.functions.keys import row_key
 from lakeward.functions.text import integer_id, normalize_code, normalize_label
 from lakeward.operators.broadcasts import broadcast_if_small
 from lakeward.session import checkpoint_root
@@ -23,6 +24,8 @@ from lakeward.sources.tables import INVOICE_LINES, read_table
 
 INVOICE_DATA_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
                         "CustomerID", "Country"]
+# Typed columns that reports on invoices read.
+INVOICE_COLUMNS = ("invoice_no", "invoice_ts", "customer_id", "country", "amount")
 MONEY = "decimal(20,2)"
 
 
@@ -30,13 +33,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, INVOICE_LINES)
 
 
-def silver_lines(lines: DataFrame) -> DataFrame:
-    """Typed, de-duplicated invoice lines."""
-    distinct = lines.groupBy(*INVOICE_DATA_COLUMNS).agg(F.min("landed_at").alias("first_landed_at"))
+def silver_lines(lines: DataFrame, by_key: bool = False) -> DataFrame:
+    """Typed, de-duplicated invoice lines.
+
+    The result is the same with ``by_key``, which suits reports that read no more than
+    ``INVOICE_COLUMNS``: lines that agree in these are told apart by a hash of the whole line, and
+    columns that nobody reads don't reach the shuffle.  Where all are read, the line's own texts are shorter.
+    """
     invoice_no = F.trim("InvoiceNo")
     quantity = F.trim("Quantity").try_cast("int")
     unit_price = F.trim("UnitPrice").try_cast("decimal(12,2)")
-    return distinct.select(
+    typed = [
         invoice_no.alias("invoice_no"),
         invoice_no.startswith("C").alias("is_cancellation"),
         normalize_code("StockCode").alias("stock_code"),
@@ -46,8 +53,15 @@ def silver_lines(lines: DataFrame) -> DataFrame:
         parse_utc("InvoiceDate", US_24H_MINUTE_FORMAT).alias("invoice_ts"),
         integer_id("CustomerID").alias("customer_id"),
         normalize_label("Country").alias("country"),
-        (quantity.cast("decimal(10,0)") * unit_price).try_cast("decimal(18,2)").alias("amount"),
-        "first_landed_at")
+        (quantity.cast("decimal(10,0)") * unit_price).try_cast("decimal(18,2)").alias("amount")]
+    first_landed_at = F.min("landed_at").alias("first_landed_at")
+    if not by_key:
+        return lines.groupBy(*INVOICE_DATA_COLUMNS).agg(first_landed_at).select(*typed, "first_landed_at")
+    names = lines.select(*typed).columns
+    rows = lines.select(row_key(*INVOICE_DATA_COLUMNS)[0].alias("_line"), *typed, "landed_at")
+    # Copies are equal in every typed column, so the largest value is the value of each.
+    values = [F.max(name).alias(name) for name in names if name not in INVOICE_COLUMNS]
+    return rows.groupBy("_line", *INVOICE_COLUMNS).agg(*values, first_landed_at).select(*names, "first_landed_at")
 
 
 def retail_silver_typed(spark: SparkSession, tables_dir: str, table: str = "retail_silver") -> DataFrame:
@@ -62,7 +76,7 @@ def _revenue(amount: str = "amount") -> F.Column:
 
 def retail_revenue_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, lines, invoices and customers per country and UTC month."""
-    silver = silver_lines(_lines(spark, tables_dir)).where(F.col("invoice_ts").isNotNull())
+    silver = silver_lines(_lines(spark, tables_dir), by_key=True).where(F.col("invoice_ts").isNotNull())
     return (silver.groupBy("country", utc_month("invoice_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
                  F.count_distinct("customer_id").alias("customers"), _revenue().alias("revenue")))

@@ -10,7 +10,7 @@ import uuid
 from lakeward.operators.events import event_log_scan, expectation_totals, flow_volume_outliers
 from lakeward.operators.latest import merge_latest
 from lakeward.operators.profile import profile_columns
-from lakeward.plans import quality
+from lakeward.plans import quality, retail
 from lakeward.plans.landing import duplicate_counts
 
 from .conftest import data_dir
@@ -84,3 +84,24 @@ def test_repeats_of_nested_and_binary_values(spark):
     assert tuple(duplicate_counts(rows.where("false"), "t").first()) == ("t", 0, 0, 0)
     collated = spark.sql("SELECT s COLLATE UTF8_LCASE AS s, n FROM VALUES ('a', 1), ('A', 1), ('b', 1) AS t(s, n)")
     assert tuple(duplicate_counts(collated, "t").first()) == ("t", 3, 2, 1)
+
+
+def test_revenue_shuffles_no_product_texts(spark):
+    plan = _plan(retail.retail_revenue_by_country_month(spark, data_dir("sf0.001")))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "invoice_no" in shuffled[0]
+    assert not any(name in columns for columns in shuffled for name in ("Description", "description", "StockCode", "stock_code"))
+    assert not re.search(r"^\(\d+\) Sort", plan, re.M)
+
+
+def test_silver_lines_found_by_key_are_the_same(spark):
+    line = ("536365", "85123A", "HEART HOLDER", "6", "12/1/2010 8:26", "2.55", "17850.0", "United Kingdom")
+    changed = [line[:i] + (value,) + line[i + 1:] for i in range(8) for value in (None, "", f"{line[i]} ", "x")]
+    blank = (None,) * 8
+    swapped = [("1", None, "a") + blank[3:], ("1", "a", None) + blank[3:]]
+    rows = [(*row, f"2024-01-0{day}") for row in [line, *changed, blank, *swapped] for day in (3, 1, 2)]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*retail.INVOICE_DATA_COLUMNS, "landed_at"]))
+    plain, by_key = retail.silver_lines(lines), retail.silver_lines(lines, by_key=True)
+    assert by_key.schema == plain.schema
+    assert plain.count() == by_key.count() == 36
+    assert plain.exceptAll(by_key).isEmpty() and by_key.exceptAll(plain).isEmpty()
